@@ -159,3 +159,46 @@ def stitch_history_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """National history stitched to the national forecast, history winning."""
     return build_stitched(national_weather_history(spark, folder),
                           national_weather_forecast(spark, folder))
+
+
+# --- payload decoding --------------------------------------------------------------
+
+DECODED_HISTORY = ["fetch_id", "pos", "site_id", "fetched_at", "ts", "temperature", "wind_speed",
+                   "sunshine_s", "gti"]
+DECODED_FORECAST = ["fetch_id", "pos", "site_id", "fetched_at", "ts", "temperature",
+                    "wind_speed_80m", "wind_speed_120m", "wind_speed", "sunshine_s", "gti"]
+
+
+def _decoded(spark: SparkSession, folder: str, endpoint: str) -> DataFrame:
+    payloads = (read_table(spark, folder, "weather_payloads")
+                .where(F.col("endpoint") == endpoint)
+                .dropDuplicates(["fetch_id"]))
+    return explode_weather(classify_weather_payloads(payloads), endpoint)
+
+
+def decode_history_payloads(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw history responses as one row per fetched site hour."""
+    return _decoded(spark, folder, "archive").select(*DECODED_HISTORY)
+
+
+def decode_forecast_payloads(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw forecast responses as one row per forecast site hour, with hub-height wind."""
+    rows = _decoded(spark, folder, "forecast").withColumn(
+        "wind_speed", hub_height_wind(F.col("wind_speed_80m"), F.col("wind_speed_120m")))
+    return rows.select(*DECODED_FORECAST)
+
+
+def build_archive_rows(history_rows: DataFrame, sites: DataFrame) -> DataFrame:
+    """Decoded history rows in the archive's shape, with provenance."""
+    return (history_rows.join(sites.select("site_id", "region"), "site_id", "left")
+            .select("fetch_id", "pos", "site_id", "region",
+                    F.col("requested_lat").alias("lat"), F.col("requested_lon").alias("lon"),
+                    "ts", "temperature", "wind_speed", "sunshine_s", "gti", "lat_api", "lon_api",
+                    "elevation", "generationtime_ms", F.col("fetched_at").alias("api_call_ts")))
+
+
+def decode_archive_payloads(spark: SparkSession, folder: str) -> DataFrame:
+    """History responses with region, requested and served coordinates,
+    elevation, service time and call time: the rows an archive refresh merges."""
+    return build_archive_rows(_decoded(spark, folder, "archive"),
+                              read_table(spark, folder, "weather_sites"))

@@ -16,3 +16,28 @@ JOBS = {
     "price_resample": market.price_resample,
     "daily_price_report": market.daily_price_report,
 }
+
+from gridcast.plans import audits  # noqa: E402
+
+JOBS.update({
+    "site_high_water": audits.site_high_water,
+    "backfill_plan": audits.backfill_plan,
+    "archive_duplicate_report": audits.archive_duplicate_report,
+    "archive_gap_report": audits.archive_gap_report,
+    "missing_site_hours": audits.missing_site_hours,
+    "coordinate_drift_report": audits.coordinate_drift_report,
+    "fetch_status_report": audits.fetch_status_report,
+    "weight_audit": audits.weight_audit,
+})
+
+JOBS.update({
+    "decode_history_payloads": weather.decode_history_payloads,
+    "decode_forecast_payloads": weather.decode_forecast_payloads,
+    "decode_archive_payloads": weather.decode_archive_payloads,
+    "national_weather_forecast": weather.national_weather_forecast,
+    "stitch_history_forecast": weather.stitch_history_forecast,
+    "payload_rejects": market.payload_rejects,
+    "region_hourly_means": weather.region_hourly_means_job,
+    "regional_weighted_features": weather.regional_weighted_features,
+    "regional_weather_daily": weather.regional_weather_daily,
+})
