@@ -66,6 +66,15 @@ def default_zone(spark: SparkSession, folder: str) -> str:
     return row["zone"]
 
 
+def bidding_zone_codes(spark: SparkSession, folder: str, limit: int = 1000) -> list[str]:
+    """Codes of the known bidding zones (a fixed, small dimension table)."""
+    rows = (read_table(spark, folder, "market_areas").where(F.col("kind") == "bidding_zone")
+            .select("area_code").distinct().limit(limit + 1).collect())
+    if len(rows) > limit:
+        raise ValueError(f"more than {limit} bidding zones; expected a small dimension")
+    return sorted(r["area_code"] for r in rows)
+
+
 def build_hourly_generation(classified: DataFrame) -> DataFrame:
     kept = latest_values(generation_points(classified).withColumnRenamed("area_code", "country"),
                          ["country", "production_type"], "value")

@@ -41,3 +41,18 @@ JOBS.update({
     "regional_weighted_features": weather.regional_weighted_features,
     "regional_weather_daily": weather.regional_weather_daily,
 })
+
+from gridcast.plans import features  # noqa: E402
+
+JOBS.update({
+    "build_feature_table": features.build_feature_table,
+    "feature_freshness": features.feature_freshness,
+    "zone_weather_price_hourly": features.zone_weather_price_hourly,
+    "transition_window": features.transition_window,
+    "prepare_model_table": features.prepare_model_table,
+    "winsorize_prices": features.winsorize_prices,
+    "peak_profile_monthly": features.peak_profile_monthly,
+    "peak_profile_weekly": features.peak_profile_weekly,
+    "wind_band": features.wind_band_job,
+    "scenario_feature_grid": features.scenario_feature_grid,
+})
