@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 def parse_decimal(text: Column) -> Column:
     """Text as a number with '.' as decimal separator, surrounding blanks ignored;
     anything else gives NULL."""
-    return F.try_cast(F.regexp_replace(text, r"^\s+|\s+$", ""), "double")
+    return F.regexp_replace(text, r"^\s+|\s+$", "").try_cast("double")
 
 
 def german_money(value: Column) -> Column:

@@ -202,3 +202,45 @@ def decode_archive_payloads(spark: SparkSession, folder: str) -> DataFrame:
     elevation, service time and call time: the rows an archive refresh merges."""
     return build_archive_rows(_decoded(spark, folder, "archive"),
                               read_table(spark, folder, "weather_sites"))
+
+
+# --- compaction ---------------------------------------------------------------------
+
+COMPACT_COLUMNS = ["site_id", "ts", "region", "temperature", "wind_speed", "sunshine_s", "gti",
+                   "api_call_ts", "batch_id", "month"]
+
+
+def build_compact_archive(archive: DataFrame) -> DataFrame:
+    """Deduplicated archive rows with their UTC month (first day) as partition column."""
+    return (build_archive_snapshot(archive)
+            .withColumn("month", F.trunc(F.to_date("ts"), "month"))
+            .select(*COMPACT_COLUMNS))
+
+
+def compact_archive(spark: SparkSession, folder: str, output: str | None = None,
+                    archive_path: str | None = None) -> DataFrame:
+    """Rewrite the appended archive as one deduplicated copy partitioned by month.
+
+    The copy goes to ``output`` (a new folder; by default a fresh folder under
+    the session's checkpoint folder) and the written copy is returned. A
+    missing archive path gives an empty table of the archive schema.
+    """
+    from gridcast.session import scratch_path
+    from gridcast.sources.tables import read_archive, table_path
+    archive = read_archive(spark, archive_path or table_path(folder, "weather_archive"))
+    output = output or scratch_path(spark, "compact-archive")
+    (build_compact_archive(archive)
+     .repartition("month")
+     .sortWithinPartitions("site_id", "ts")
+     .write.mode("errorifexists").partitionBy("month").parquet(output))
+    written = spark.read.parquet(output) if _has_data(spark, output) else None
+    if written is None:
+        return build_compact_archive(archive)
+    return written.select(*COMPACT_COLUMNS)
+
+
+def _has_data(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return any(not s.getPath().getName().startswith(("_", ".")) for s in fs.listStatus(p))

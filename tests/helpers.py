@@ -28,7 +28,7 @@ def _norm(value):
         except (ValueError, AttributeError):
             return value
     if isinstance(value, dict):
-        return tuple(sorted((k, _norm(v)) for k, v in value.items()))
+        return tuple(_norm(v) for v in value.values())
     if isinstance(value, (list, tuple)):
         return tuple(_norm(v) for v in value)
     return value

@@ -56,3 +56,35 @@ JOBS.update({
     "wind_band": features.wind_band_job,
     "scenario_feature_grid": features.scenario_feature_grid,
 })
+
+from gridcast.plans import evaluation  # noqa: E402
+
+JOBS.update({
+    "error_metrics": evaluation.error_metrics,
+    "model_scorecard": evaluation.model_scorecard,
+    "loss_summary": evaluation.loss_summary,
+    "comparison_table": evaluation.comparison_table,
+})
+
+JOBS.update({
+    "minmax_scaler": features.minmax_scaler,
+    "standard_scaler": features.standard_scaler,
+    "training_window": features.training_window,
+    "training_samples": features.training_samples,
+    "inference_windows": features.inference_windows,
+    "forecast_result_frame": features.forecast_result_frame,
+    "block_plan": features.block_plan,
+    "evaluation_window": features.evaluation_window,
+    "feature_audit": features.feature_audit,
+})
+
+from gridcast.plans import workbooks  # noqa: E402
+
+JOBS.update({
+    "annual_shares": workbooks.annual_shares,
+    "generation_mix": workbooks.generation_mix,
+    "generation_wide": market.generation_wide,
+    "market_table": market.market_table,
+    "market_request_plan": market.market_request_plan,
+    "compact_archive": weather.compact_archive,
+})
