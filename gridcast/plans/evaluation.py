@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from gridcast.operators import metrics
 from gridcast.plans import market
+from gridcast.session import materialize
 from gridcast.plans.features import default_origin, first_rows_of_local_day
 
 # Stand-in models: name and how many hours earlier the copied price lies.
@@ -22,7 +23,12 @@ EVALUATION_HOURS = 168
 
 
 def with_naive_forecasts(prices: DataFrame) -> DataFrame:
-    """Add one column per stand-in: the zone's price that many hours earlier."""
+    """Add one column per stand-in: the zone's price that many hours earlier.
+
+    The hourly prices are read once per model and once as actuals, so they
+    are materialized first.
+    """
+    prices = materialize(prices)
     out = prices
     for name, lag_hours in NAIVE_MODELS:
         earlier = prices.select("zone", (F.col("ts") + F.expr(f"INTERVAL {lag_hours} HOURS"))

@@ -22,6 +22,7 @@ from gridcast.operators.scaling import MODEL_COLUMNS, apply_scaler, fit_scaler
 from gridcast.operators.sequences import TARGET, last_rows_before, preceding_windows, sequence_samples
 from gridcast.operators.winsorize import winsorize
 from gridcast.plans import market, weather
+from gridcast.session import materialize
 from gridcast.sources.tables import read_table
 
 FEATURE_COLUMNS = ["ts", "source", "temperature", "wind_speed", "wind_speed_80m",
@@ -111,9 +112,9 @@ def _audit_row(df: DataFrame, name: str) -> DataFrame:
 def feature_audit(spark: SparkSession, folder: str, zone: str | None = None) -> DataFrame:
     """Size, repeated hours, span and missing hours of each feature-table input."""
     zone = zone or market.default_zone(spark, folder)
-    history = weather.national_weather_history(spark, folder)
-    forecast = weather.national_weather_forecast(spark, folder)
-    prices = market.zone_prices(spark, folder, zone)
+    history = materialize(weather.national_weather_history(spark, folder))
+    forecast = materialize(weather.national_weather_forecast(spark, folder))
+    prices = materialize(market.zone_prices(spark, folder, zone))
     table = build_features(weather.build_stitched(history, forecast), prices)
     overlap = (forecast.select("ts").distinct()
                .join(history.select("ts").distinct(), "ts")
@@ -137,7 +138,7 @@ def zone_weather_price_hourly(spark: SparkSession, folder: str) -> DataFrame:
     """
     history = weather.national_weather_history(spark, folder).select(
         "ts", "gti_weighted", "wind_weighted", "sunshine_weighted", "temperature")
-    prices = market.hourly_prices(spark, folder).select("zone", "ts", "price")
+    prices = materialize(market.hourly_prices(spark, folder).select("zone", "ts", "price"))
     zones = market.bidding_zone_codes(spark, folder)
     weather_rows = history.withColumn("zone", F.explode(F.array(*[F.lit(z) for z in zones])))
     return (weather_rows.join(prices, ["zone", "ts"], "full")
@@ -183,7 +184,12 @@ def first_rows_of_local_day(df: DataFrame, day: dt.date, rows: int, keys=()) ->
 
 def build_model_table(features: DataFrame, sun_scale: float = DEFAULT_SUN_SCALE,
                       wind_factor: float = DEFAULT_WIND_FACTOR) -> DataFrame:
-    """Calendar flags, winsorized target and default envelopes on the feature table."""
+    """Calendar flags, winsorized target and default envelopes on the feature table.
+
+    The feature table (one row per hour) is read by four branches, so it is
+    materialized once first.
+    """
+    features = materialize(features)
     base = features.select(
         "ts", "source", "gti_weighted", "wind_weighted", "sunshine_weighted", "price",
         day_name(F.col("ts")).alias("weekday"), is_weekend(F.col("ts")).alias("is_weekend"),
@@ -253,6 +259,7 @@ def build_scenario_grid(stitched: DataFrame, scenarios: DataFrame, as_of) -> Dat
     equi-joining it to the series on ts, so no row pairing is left to a cross
     product; the envelopes are joined by calendar slot.
     """
+    stitched = materialize(stitched)
     profile = peak_profile(stitched, "month").select("month", "hour", "gti_peak")
     band = wind_band(stitched).select("hour", "wind_min", "wind_max")
     series = (stitched.select("ts", "gti_weighted", "wind_weighted", "sunshine_weighted",
@@ -290,7 +297,7 @@ def scenario_feature_grid(spark: SparkSession, folder: str, as_of=None) -> DataF
 # --- scaling and row windows -------------------------------------------------------------
 
 def _model_rows(spark, folder, zone):
-    return build_model_table(build_feature_table(spark, folder, zone))
+    return materialize(build_model_table(build_feature_table(spark, folder, zone)))
 
 
 def _scaled(spark, folder, zone, origin, kind):

@@ -73,3 +73,14 @@ def _count():
 
 
 _counter = _count()
+
+
+def materialize(df):
+    """Write ``df`` to the checkpoint folder and continue from the written copy.
+
+    Used on small intermediate results (hourly series) that several branches
+    of one job read: the expensive upstream reductions then run once, and the
+    lineage is cut so a lost executor recomputes from the written copy.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

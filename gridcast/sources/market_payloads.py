@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridcast.sources.schemas import GENERATION_BODY, PRICE_BODY
+from gridcast.sources.tables import keep_rows
 
 
 def trimmed(text: Column) -> Column:
@@ -70,7 +71,7 @@ def classify_market_payloads(payloads: DataFrame) -> DataFrame:
 
 
 def market_rejects(classified: DataFrame) -> DataFrame:
-    return (classified.where(F.col("reason").isNotNull())
+    return (keep_rows(classified, F.col("reason").isNotNull())
             .select("fetch_id", "endpoint", "status", "fetched_at", "reason")
             .dropDuplicates(["fetch_id"]))
 
@@ -78,7 +79,7 @@ def market_rejects(classified: DataFrame) -> DataFrame:
 def price_points(classified: DataFrame) -> DataFrame:
     """One row per decodable price position: fetch_id, fetched_at, area_code,
     instant (UTC), price (NULL elements kept)."""
-    rows = (classified.where((F.col("endpoint") == "price") & F.col("reason").isNull())
+    rows = (keep_rows(classified.where(F.col("endpoint") == "price"), F.col("reason").isNull())
             .select("fetch_id", "fetched_at", "area_code",
                     F.inline(F.arrays_zip(F.col("price_body.unix_seconds").alias("epoch"),
                                           F.col("price_body.price").alias("price")))))
@@ -90,7 +91,8 @@ def price_points(classified: DataFrame) -> DataFrame:
 def generation_points(classified: DataFrame) -> DataFrame:
     """One row per decodable generation value: fetch_id, fetched_at, area_code,
     production_type, instant (UTC), value."""
-    types = (classified.where((F.col("endpoint") == "public_power") & F.col("reason").isNull())
+    types = (keep_rows(classified.where(F.col("endpoint") == "public_power"),
+                       F.col("reason").isNull())
              .select("fetch_id", "fetched_at", "area_code",
                      F.col("power_body.unix_seconds").alias("epochs"),
                      F.explode("power_body.production_types").alias("pt")))

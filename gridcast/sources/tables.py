@@ -54,3 +54,17 @@ def _exists(spark: SparkSession, path: str) -> bool:
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(hadoop_path)
+
+
+def keep_rows(df: DataFrame, condition: Column) -> DataFrame:
+    """Rows of ``df`` where ``condition`` is true, decided after ``df``'s own columns.
+
+    A plain ``where`` on a column derived from a parsed payload is pushed below
+    the projection that parses it, and the optimizer then copies the parse
+    into every reference of the predicate. Keeping rows through a generator
+    (one output row when true, none otherwise) holds the predicate above the
+    parse, so each body is parsed once.
+    """
+    flag = "_keep_row"
+    return (df.select("*", F.explode(F.when(condition, F.array(F.lit(True)))).alias(flag))
+              .drop(flag))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from gridcast.functions.timefmt import parse_hour_text
 from gridcast.sources.schemas import WEATHER_BODY, WEATHER_REQUIRED
+from gridcast.sources.tables import keep_rows
 
 # Output names of the hourly arrays of a weather body.
 HOURLY_FIELDS = {
@@ -78,8 +79,7 @@ def explode_weather(classified: DataFrame, endpoint: str) -> DataFrame:
     arrays = [F.sequence(F.lit(0), F.size("parsed.hourly.time") - 1).alias("pos"),
               F.col("parsed.hourly.time").alias("time_text")]
     arrays += [F.col(f"parsed.hourly.{name}").alias(HOURLY_FIELDS[name]) for name in required]
-    rows = (classified
-            .where((F.col("endpoint") == endpoint) & F.col("reason").isNull())
+    rows = (keep_rows(classified.where(F.col("endpoint") == endpoint), F.col("reason").isNull())
             .select("fetch_id", "site_id", "requested_lat", "requested_lon", "fetched_at",
                     F.col("parsed.latitude").alias("lat_api"),
                     F.col("parsed.longitude").alias("lon_api"),
@@ -101,6 +101,6 @@ def hub_height_wind(w80: Column, w120: Column) -> Column:
 
 def weather_rejects(classified: DataFrame) -> DataFrame:
     """One row per rejected (fetch_id) with its reason."""
-    return (classified.where(F.col("reason").isNotNull())
+    return (keep_rows(classified, F.col("reason").isNotNull())
             .select("fetch_id", "endpoint", "status", "fetched_at", "reason")
             .dropDuplicates(["fetch_id"]))
