@@ -88,3 +88,9 @@ JOBS.update({
     "market_request_plan": market.market_request_plan,
     "compact_archive": weather.compact_archive,
 })
+
+from gridcast.streaming import archive_refresh as refresh  # noqa: E402
+
+JOBS.update({
+    "archive_refresh": refresh.archive_refresh,
+})
