@@ -1,0 +1,6 @@
+"""Forecasting networks and their training, run inside Spark tasks.
+
+Each fit is one group of an ``applyInPandas`` job (one series, scenario and
+origin, at most a year of hourly rows), so the kernels below are small NumPy
+code: forward pass, backward pass and Adam updates for four network options.
+"""

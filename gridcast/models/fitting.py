@@ -1,0 +1,232 @@
+"""Per-group forecasting: scale, cut samples, fit, predict, assemble the result.
+
+:func:`forecast_group` is the body of one ``applyInPandas`` group: the model
+rows of one series, scenario and origin (the training window and the horizon,
+at most a year of hourly rows) plus that group's fitted scaler. It returns the
+result frame, the model row and the loss per epoch as rows of one table
+(``kind`` tells them apart), so one Spark job trains every group once.
+"""
+
+from __future__ import annotations
+
+import json
+from dataclasses import asdict, dataclass, replace
+
+import numpy as np
+import pandas as pd
+from numpy.lib.stride_tricks import sliding_window_view
+
+from gridcast.models import networks as nn
+
+FEATURES = ("gti_weighted", "wind_weighted", "is_weekend")
+TARGET = "price_winsorized"
+
+
+@dataclass(frozen=True)
+class ForecastSettings:
+    """Settings of one forecaster. ``lead`` is the label lead h of training
+    samples; ``blockwise`` switches to block-by-block refitting."""
+    model: str = "lstm"
+    hidden_size: int = 192
+    num_layers: int = 2
+    dropout: float = 0.2
+    learning_rate: float = 0.00642
+    batch_size: int = 256
+    epochs: int = 25
+    loss: str = "mse"
+    window: int = 24
+    lead: int = 168
+    horizon: int = 168
+    train_weeks: int = 52
+    seed: int = 0
+    blockwise: bool = False
+    first_block: int = 24
+    block: int = 24
+    initial_epochs: int = 50
+    decay: int = 10
+    floor_epochs: int = 20
+
+    def spec(self) -> nn.NetworkSpec:
+        return nn.NetworkSpec(self.model, self.window, len(FEATURES), self.hidden_size,
+                              self.num_layers, self.dropout)
+
+    def checked(self) -> "ForecastSettings":
+        self.spec()
+        if self.loss not in nn.LOSS_NAMES:
+            raise ValueError(f"unknown loss {self.loss!r}; choose one of {nn.LOSS_NAMES}")
+        return self
+
+
+# Default settings of the direct model (168-hour label lead) ...
+DIRECT = ForecastSettings()
+# ... of the blockwise model (one-step model refitted after each block) ...
+BLOCKWISE = ForecastSettings(model="mlp", hidden_size=128, num_layers=2, dropout=0.0,
+                             learning_rate=0.00244, epochs=50, lead=1, blockwise=True)
+# ... and of scenario runs (blockwise with fewer initial epochs).
+SCENARIO = replace(BLOCKWISE, initial_epochs=40)
+
+
+def block_epochs(settings: ForecastSettings, block_no: int) -> int:
+    return max(settings.floor_epochs, settings.initial_epochs - (block_no - 1) * settings.decay)
+
+
+def block_bounds(settings: ForecastSettings, horizon: int) -> list[tuple[int, int]]:
+    bounds, start, size = [], 0, settings.first_block
+    while start < horizon:
+        end = min(start + size, horizon)
+        bounds.append((start, end))
+        start, size = end, settings.block
+    return bounds
+
+
+def _scaled(values: np.ndarray, offset: float, scale: float) -> np.ndarray:
+    if not np.isfinite(scale) or scale == 0:
+        return np.where(np.isnan(values), np.nan, 0.0)
+    return (values - offset) / scale
+
+
+def _samples(x: np.ndarray, y: np.ndarray, window: int, lead: int):
+    """Windows x[i:i+L] with label y[i+L+h-1]; NULL labels dropped."""
+    n = len(y) - window - lead + 1
+    if n <= 0:
+        return np.empty((0, window, x.shape[1]), np.float32), np.empty(0, np.float32)
+    windows = sliding_window_view(x, (window, x.shape[1]))[:n, 0]
+    labels = y[window + lead - 1: window + lead - 1 + n]
+    keep = ~np.isnan(labels)
+    return windows[keep], labels[keep]
+
+
+def group_scaler(pdf: pd.DataFrame) -> dict[str, tuple[float, float]]:
+    first = pdf.iloc[0]
+    return {c: (float(first[f"{c}_offset"]) if pd.notna(first[f"{c}_offset"]) else 0.0,
+                float(first[f"{c}_scale"]) if pd.notna(first[f"{c}_scale"]) else 0.0)
+            for c in (*FEATURES, TARGET)}
+
+
+def prepared_arrays(pdf: pd.DataFrame, scaler):
+    """Scaled feature matrix (NULL features as 0 before scaling) and scaled target."""
+    x = np.column_stack([
+        _scaled(pdf[c].astype("float64").fillna(0.0).to_numpy(), *scaler[c]) for c in FEATURES])
+    y = _scaled(pdf[TARGET].astype("float64").to_numpy(), *scaler[TARGET])
+    return x.astype(np.float32), y
+
+
+def _unscale(pred: np.ndarray, scaler) -> np.ndarray:
+    offset, scale = scaler[TARGET]
+    return pred.astype(np.float64) * (scale if np.isfinite(scale) else 0.0) + offset
+
+
+def _result_rows(pdf, n_train, horizon_n, predictions, window):
+    context = pdf.iloc[max(0, n_train - window):n_train]
+    horizon = pdf.iloc[n_train:n_train + horizon_n]
+    frame = pd.concat([context, horizon])
+    offsets = np.concatenate([np.arange(-len(context), 0), np.arange(len(horizon))])
+    pred = np.full(len(frame), np.nan)
+    pred[len(context):] = predictions
+    return pd.DataFrame({
+        "kind": "result", "ts": frame["ts"].to_numpy(), "offset": offsets.astype("int32"),
+        "gti_weighted": frame["gti_weighted"].to_numpy(dtype="float64"),
+        "wind_weighted": frame["wind_weighted"].to_numpy(dtype="float64"),
+        "is_weekend": frame["is_weekend"].astype("Int32"),
+        "real": frame[TARGET].to_numpy(dtype="float64"), "prediction": pred})
+
+
+def _horizon_windows(x, n_train, horizon_n, window):
+    """Indices of horizon rows with a full window before them, and the windows."""
+    rows = np.arange(n_train, n_train + horizon_n)
+    ok = rows >= window
+    if not ok.any():
+        return ok, np.empty((0, window, x.shape[1]), np.float32)
+    windows = np.stack([x[r - window:r] for r in rows[ok]])
+    return ok, windows
+
+
+def forecast_group(pdf: pd.DataFrame, settings: ForecastSettings) -> pd.DataFrame:
+    """Fit and forecast one group; see the module docstring for the output."""
+    pdf = pdf.sort_values("ts").reset_index(drop=True)
+    origin = pdf["origin"].iloc[0]
+    if not (pdf["ts"] == origin).any():
+        raise ValueError(f"no feature row at the forecast origin {origin}")
+    scaler = group_scaler(pdf)
+    x, y = prepared_arrays(pdf, scaler)
+    is_train = (pdf["ts"] < origin).to_numpy()
+    n_train = int(is_train.sum())
+    horizon_n = min(settings.horizon, len(pdf) - n_train)
+    spec = settings.spec()
+    losses = []
+    if settings.blockwise:
+        labels = y.copy()
+        labels[n_train:] = np.nan
+        sx, sy = _samples(x[:n_train], labels[:n_train], settings.window, settings.lead)
+        params, hist = nn.train(spec, sx, sy, epochs=settings.initial_epochs,
+                                lr=settings.learning_rate, batch_size=settings.batch_size,
+                                loss=settings.loss, seed=settings.seed)
+        losses += [(0, e + 1, v) for e, v in enumerate(hist)]
+        preds = np.full(horizon_n, np.nan)
+        for block_no, (start, end) in enumerate(block_bounds(settings, horizon_n), start=1):
+            rows = np.arange(n_train + start, n_train + end)
+            ok = rows >= settings.window
+            if ok.any():
+                windows = np.stack([x[r - settings.window:r] for r in rows[ok]])
+                block_pred = nn.predict(spec, params, windows)
+                preds[start:end][ok] = block_pred
+                labels[rows[ok]] = block_pred
+            upto = n_train + end
+            sx, sy = _samples(x[:upto], labels[:upto], settings.window, settings.lead)
+            params, hist = nn.train(spec, sx, sy, epochs=block_epochs(settings, block_no),
+                                    lr=settings.learning_rate, batch_size=settings.batch_size,
+                                    loss=settings.loss, seed=settings.seed + block_no)
+            losses += [(block_no, e + 1, v) for e, v in enumerate(hist)]
+        predictions = _unscale(preds, scaler)
+        n_samples = len(sy)
+    else:
+        sx, sy = _samples(x[:n_train], y[:n_train], settings.window, settings.lead)
+        params, hist = nn.train(spec, sx, sy, epochs=settings.epochs, lr=settings.learning_rate,
+                                batch_size=settings.batch_size, loss=settings.loss,
+                                seed=settings.seed)
+        losses += [(0, e + 1, v) for e, v in enumerate(hist)]
+        ok, windows = _horizon_windows(x, n_train, horizon_n, settings.window)
+        preds = np.full(horizon_n, np.nan)
+        if len(windows):
+            preds[ok] = nn.predict(spec, params, windows)
+        predictions = _unscale(preds, scaler)
+        n_samples = len(sy)
+    result = _result_rows(pdf, n_train, horizon_n, predictions, settings.window)
+    info = json.dumps({"settings": asdict(settings), "scaler": scaler, "n_samples": n_samples,
+                       "features": list(FEATURES), "target": TARGET})
+    model = pd.DataFrame({"kind": ["model"], "info": [info],
+                          "weights": [nn.flatten(params).tolist()]})
+    loss_rows = pd.DataFrame({"kind": "loss", "block": [b for b, _, _ in losses],
+                              "epoch": [e for _, e, _ in losses],
+                              "loss": [v for _, _, v in losses]})
+    return tidy(pd.concat([result, model, loss_rows], ignore_index=True))
+
+
+def tidy(out: pd.DataFrame) -> pd.DataFrame:
+    """Missing cells as real nulls: nullable integers, None for absent texts and arrays."""
+    for column in ("offset", "is_weekend", "block", "epoch"):
+        if column in out:
+            out[column] = out[column].astype("Int32")
+    for column in ("info", "weights"):
+        if column in out:
+            out[column] = [v if isinstance(v, (list, str)) else None for v in out[column]]
+    return out
+
+
+def score_group(pdf: pd.DataFrame, model_info: str, weights) -> pd.DataFrame:
+    """Predict one group's horizon from a stored model row (dropout off, no refit)."""
+    info = json.loads(model_info)
+    settings = ForecastSettings(**info["settings"])
+    scaler = {k: tuple(v) for k, v in info["scaler"].items()}
+    pdf = pdf.sort_values("ts").reset_index(drop=True)
+    origin = pdf["origin"].iloc[0]
+    x, _ = prepared_arrays(pdf, scaler)
+    n_train = int((pdf["ts"] < origin).sum())
+    horizon_n = min(settings.horizon, len(pdf) - n_train)
+    spec = settings.spec()
+    params = nn.unflatten(spec, weights)
+    ok, windows = _horizon_windows(x, n_train, horizon_n, settings.window)
+    preds = np.full(horizon_n, np.nan)
+    if len(windows):
+        preds[ok] = nn.predict(spec, params, windows)
+    return tidy(_result_rows(pdf, n_train, horizon_n, _unscale(preds, scaler), settings.window))

@@ -1,0 +1,395 @@
+"""Small NumPy networks for sequence-to-one regression.
+
+Inputs are windows ``x`` of shape (batch, steps, features); outputs are one
+value per window. Parameters live in a dict of float32 arrays; ``flatten`` /
+``unflatten`` turn them into one vector for storage in a model table.
+Options: ``mlp`` (flattened window, (Linear, ReLU, Dropout) x layers, Linear),
+``lstm`` and ``gru`` (stacked recurrent layers with dropout between layers,
+last step to Linear), ``attention_lstm`` (stacked LSTM, one linear score per
+step, softmax over steps, weighted sum to Linear).
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+import numpy as np
+
+MODEL_NAMES = ("mlp", "lstm", "gru", "attention_lstm")
+DTYPE = np.float32
+
+
+def _sigmoid(z):
+    return 0.5 * (1.0 + np.tanh(0.5 * z))
+
+
+def _uniform(rng, bound, shape):
+    return rng.uniform(-bound, bound, size=shape).astype(DTYPE)
+
+
+@dataclass(frozen=True)
+class NetworkSpec:
+    model: str
+    steps: int
+    features: int
+    hidden_size: int
+    num_layers: int
+    dropout: float
+
+    def __post_init__(self):
+        if self.model not in MODEL_NAMES:
+            raise ValueError(f"unknown model {self.model!r}; choose one of {MODEL_NAMES}")
+        if self.num_layers < 1 or self.hidden_size < 1:
+            raise ValueError("hidden_size and num_layers must be positive")
+
+
+# --- parameters ----------------------------------------------------------------------
+
+def init_params(spec: NetworkSpec, rng: np.random.Generator) -> dict[str, np.ndarray]:
+    """Uniform initialisation scaled by fan-in (as common deep-learning defaults)."""
+    p: dict[str, np.ndarray] = {}
+    h = spec.hidden_size
+    if spec.model == "mlp":
+        fan_in = spec.steps * spec.features
+        for layer in range(spec.num_layers):
+            bound = 1.0 / np.sqrt(fan_in)
+            p[f"W{layer}"] = _uniform(rng, bound, (fan_in, h))
+            p[f"b{layer}"] = _uniform(rng, bound, (h,))
+            fan_in = h
+    else:
+        gates = 3 if spec.model == "gru" else 4
+        bound = 1.0 / np.sqrt(h)
+        fan_in = spec.features
+        for layer in range(spec.num_layers):
+            p[f"Wx{layer}"] = _uniform(rng, bound, (fan_in, gates * h))
+            p[f"Wh{layer}"] = _uniform(rng, bound, (h, gates * h))
+            p[f"bx{layer}"] = _uniform(rng, bound, (gates * h,))
+            p[f"bh{layer}"] = _uniform(rng, bound, (gates * h,))
+            fan_in = h
+        if spec.model == "attention_lstm":
+            p["Wa"] = _uniform(rng, bound, (h, 1))
+            p["ba"] = _uniform(rng, bound, (1,))
+    bound = 1.0 / np.sqrt(h)
+    p["Wo"] = _uniform(rng, bound, (h, 1))
+    p["bo"] = _uniform(rng, bound, (1,))
+    return p
+
+
+def param_names(spec: NetworkSpec) -> list[str]:
+    return list(init_params(spec, np.random.default_rng(0)).keys())
+
+
+def flatten(params: dict[str, np.ndarray]) -> np.ndarray:
+    return np.concatenate([params[k].ravel() for k in params]).astype(np.float64)
+
+
+def unflatten(spec: NetworkSpec, vector) -> dict[str, np.ndarray]:
+    template = init_params(spec, np.random.default_rng(0))
+    out, pos = {}, 0
+    vector = np.asarray(vector, dtype=DTYPE)
+    for k, v in template.items():
+        out[k] = vector[pos:pos + v.size].reshape(v.shape).copy()
+        pos += v.size
+    if pos != vector.size:
+        raise ValueError("weight vector does not match the network settings")
+    return out
+
+
+# --- forward and backward -----------------------------------------------------------------
+
+def _dropout_mask(rng, shape, rate, train):
+    if not train or rate <= 0 or rng is None:
+        return None
+    keep = 1.0 - rate
+    return (rng.random(shape) < keep).astype(DTYPE) / DTYPE(keep)
+
+
+def forward(spec: NetworkSpec, p, x, train: bool = False, rng=None):
+    """Predictions of shape (batch,) and a cache for :func:`backward`."""
+    x = np.asarray(x, dtype=DTYPE)
+    if spec.model == "mlp":
+        return _mlp_forward(spec, p, x, train, rng)
+    return _rnn_forward(spec, p, x, train, rng)
+
+
+def backward(spec: NetworkSpec, p, cache, dy):
+    """Gradients of the loss for every parameter, given d loss / d prediction."""
+    dy = np.asarray(dy, dtype=DTYPE).reshape(-1, 1)
+    if spec.model == "mlp":
+        return _mlp_backward(spec, p, cache, dy)
+    return _rnn_backward(spec, p, cache, dy)
+
+
+def _mlp_forward(spec, p, x, train, rng):
+    a = x.reshape(x.shape[0], -1)
+    cache = {"inputs": [], "masks": [], "pre": []}
+    for layer in range(spec.num_layers):
+        cache["inputs"].append(a)
+        z = a @ p[f"W{layer}"] + p[f"b{layer}"]
+        cache["pre"].append(z)
+        a = np.maximum(z, 0)
+        mask = _dropout_mask(rng, a.shape, spec.dropout, train)
+        cache["masks"].append(mask)
+        if mask is not None:
+            a = a * mask
+    cache["last"] = a
+    y = a @ p["Wo"] + p["bo"]
+    return y[:, 0], cache
+
+
+def _mlp_backward(spec, p, cache, dy):
+    g = {"Wo": cache["last"].T @ dy, "bo": dy.sum(0)}
+    da = dy @ p["Wo"].T
+    for layer in reversed(range(spec.num_layers)):
+        mask = cache["masks"][layer]
+        if mask is not None:
+            da = da * mask
+        dz = da * (cache["pre"][layer] > 0)
+        g[f"W{layer}"] = cache["inputs"][layer].T @ dz
+        g[f"b{layer}"] = dz.sum(0)
+        da = dz @ p[f"W{layer}"].T
+    return g
+
+
+def _input_gates(p, layer, xs, bias):
+    """x @ Wx + bias for all steps at once; ``xs`` is time-major (steps, batch, in)."""
+    steps, batch, _ = xs.shape
+    gx = xs.reshape(steps * batch, -1) @ p[f"Wx{layer}"]
+    gx += bias
+    return gx.reshape(steps, batch, -1)
+
+
+def _lstm_layer_forward(p, layer, xs, h_size):
+    """Time-major LSTM layer: ``xs`` (steps, batch, in) -> hs (steps, batch, hidden)."""
+    steps, batch, _ = xs.shape
+    h = np.zeros((batch, h_size), DTYPE)
+    c = np.zeros((batch, h_size), DTYPE)
+    gx = _input_gates(p, layer, xs, p[f"bx{layer}"] + p[f"bh{layer}"])
+    Wh = p[f"Wh{layer}"]
+    hs, cache = np.empty((steps, batch, h_size), DTYPE), []
+    for t in range(steps):
+        z = h @ Wh
+        z += gx[t]
+        i = _sigmoid(z[:, :h_size])
+        f = _sigmoid(z[:, h_size:2 * h_size])
+        gg = np.tanh(z[:, 2 * h_size:3 * h_size])
+        o = _sigmoid(z[:, 3 * h_size:])
+        c_prev, h_prev = c, h
+        c = f * c
+        c += i * gg
+        tc = np.tanh(c)
+        h = o * tc
+        hs[t] = h
+        cache.append((i, f, gg, o, c_prev, h_prev, tc))
+    return hs, cache
+
+
+def _lstm_layer_backward(p, layer, xs, cache, dhs, h_size):
+    steps, batch, _ = xs.shape
+    Wh = p[f"Wh{layer}"]
+    dWh = np.zeros_like(Wh)
+    dz_all = np.empty((steps, batch, 4 * h_size), DTYPE)
+    dh_next = np.zeros((batch, h_size), DTYPE)
+    dc_next = np.zeros((batch, h_size), DTYPE)
+    for t in reversed(range(steps)):
+        i, f, gg, o, c_prev, h_prev, tc = cache[t]
+        dh = dhs[t] + dh_next
+        dc = dh * o
+        dc *= 1 - tc * tc
+        dc += dc_next
+        dz = dz_all[t]
+        dz[:, :h_size] = dc * gg * i * (1 - i)
+        dz[:, h_size:2 * h_size] = dc * c_prev * f * (1 - f)
+        dz[:, 2 * h_size:3 * h_size] = dc * i * (1 - gg * gg)
+        dz[:, 3 * h_size:] = dh * tc * o * (1 - o)
+        dc_next = dc * f
+        dWh += h_prev.T @ dz
+        dh_next = dz @ Wh.T
+    flat = dz_all.reshape(steps * batch, -1)
+    bias = flat.sum(0)
+    grads = {f"Wx{layer}": xs.reshape(steps * batch, -1).T @ flat, f"Wh{layer}": dWh,
+             f"bx{layer}": bias, f"bh{layer}": bias.copy()}
+    dxs = (flat @ p[f"Wx{layer}"].T).reshape(steps, batch, -1)
+    return grads, dxs
+
+
+def _gru_layer_forward(p, layer, xs, h_size):
+    """Time-major GRU layer: ``xs`` (steps, batch, in) -> hs (steps, batch, hidden)."""
+    steps, batch, _ = xs.shape
+    h = np.zeros((batch, h_size), DTYPE)
+    gx = _input_gates(p, layer, xs, p[f"bx{layer}"])
+    Wh, bh = p[f"Wh{layer}"], p[f"bh{layer}"]
+    hs, cache = np.empty((steps, batch, h_size), DTYPE), []
+    for t in range(steps):
+        gh = h @ Wh
+        gh += bh
+        r = _sigmoid(gx[t, :, :h_size] + gh[:, :h_size])
+        z = _sigmoid(gx[t, :, h_size:2 * h_size] + gh[:, h_size:2 * h_size])
+        hn = gh[:, 2 * h_size:]
+        n = np.tanh(gx[t, :, 2 * h_size:] + r * hn)
+        h_prev = h
+        h = (1 - z) * n
+        h += z * h_prev
+        hs[t] = h
+        cache.append((r, z, n, hn, h_prev))
+    return hs, cache
+
+
+def _gru_layer_backward(p, layer, xs, cache, dhs, h_size):
+    steps, batch, _ = xs.shape
+    Wh = p[f"Wh{layer}"]
+    dWh = np.zeros_like(Wh)
+    dbh = np.zeros(3 * h_size, DTYPE)
+    dgx_all = np.empty((steps, batch, 3 * h_size), DTYPE)
+    dgh = np.empty((batch, 3 * h_size), DTYPE)
+    dh_next = np.zeros((batch, h_size), DTYPE)
+    for t in reversed(range(steps)):
+        r, z, n, hn, h_prev = cache[t]
+        dh = dhs[t] + dh_next
+        dn_pre = dh * (1 - z) * (1 - n * n)
+        dr_pre = dn_pre * hn * r * (1 - r)
+        dz_pre = dh * (h_prev - n) * z * (1 - z)
+        dgx = dgx_all[t]
+        dgx[:, :h_size] = dr_pre
+        dgx[:, h_size:2 * h_size] = dz_pre
+        dgx[:, 2 * h_size:] = dn_pre
+        dgh[:, :2 * h_size] = dgx[:, :2 * h_size]
+        dgh[:, 2 * h_size:] = dn_pre * r
+        dWh += h_prev.T @ dgh
+        dbh += dgh.sum(0)
+        dh_next = dh * z + dgh @ Wh.T
+    flat = dgx_all.reshape(steps * batch, -1)
+    grads = {f"Wx{layer}": xs.reshape(steps * batch, -1).T @ flat, f"Wh{layer}": dWh,
+             f"bx{layer}": flat.sum(0), f"bh{layer}": dbh}
+    dxs = (flat @ p[f"Wx{layer}"].T).reshape(steps, batch, -1)
+    return grads, dxs
+
+
+def _rnn_forward(spec, p, x, train, rng):
+    h_size = spec.hidden_size
+    layer_fwd = _gru_layer_forward if spec.model == "gru" else _lstm_layer_forward
+    inputs, caches, masks = [], [], []
+    hs = np.ascontiguousarray(x.transpose(1, 0, 2))
+    for layer in range(spec.num_layers):
+        inputs.append(hs)
+        hs, cache = layer_fwd(p, layer, hs, h_size)
+        caches.append(cache)
+        mask = None
+        if layer < spec.num_layers - 1:
+            mask = _dropout_mask(rng, hs.shape, spec.dropout, train)
+            if mask is not None:
+                hs = hs * mask
+        masks.append(mask)
+    out = {"inputs": inputs, "caches": caches, "masks": masks, "top": hs}
+    if spec.model == "attention_lstm":
+        steps, batch = hs.shape[0], hs.shape[1]
+        scores = (hs.reshape(-1, h_size) @ p["Wa"]).reshape(steps, batch) + p["ba"][0]
+        scores = scores - scores.max(axis=0, keepdims=True)
+        weights = np.exp(scores)
+        weights /= weights.sum(axis=0, keepdims=True)
+        context = (hs * weights[:, :, None]).sum(axis=0)
+        out["weights"] = weights
+    else:
+        context = hs[-1]
+    out["context"] = context
+    y = context @ p["Wo"] + p["bo"]
+    return y[:, 0], out
+
+
+def _rnn_backward(spec, p, cache, dy):
+    h_size = spec.hidden_size
+    layer_bwd = _gru_layer_backward if spec.model == "gru" else _lstm_layer_backward
+    context, hs = cache["context"], cache["top"]
+    g = {"Wo": context.T @ dy, "bo": dy.sum(0)}
+    dcontext = dy @ p["Wo"].T
+    if spec.model == "attention_lstm":
+        w = cache["weights"]
+        dhs = w[:, :, None] * dcontext[None, :, :]
+        dw = (hs * dcontext[None, :, :]).sum(axis=2)
+        dscores = w * (dw - (dw * w).sum(axis=0, keepdims=True))
+        g["Wa"] = hs.reshape(-1, h_size).T @ dscores.reshape(-1, 1)
+        g["ba"] = np.array([dscores.sum()], DTYPE)
+        dhs = dhs + dscores[:, :, None] * p["Wa"][:, 0][None, None, :]
+    else:
+        dhs = np.zeros_like(hs)
+        dhs[-1] = dcontext
+    for layer in reversed(range(spec.num_layers)):
+        mask = cache["masks"][layer]
+        if mask is not None:
+            dhs = dhs * mask
+        grads, dhs = layer_bwd(p, layer, cache["inputs"][layer], cache["caches"][layer], dhs, h_size)
+        g.update(grads)
+    return g
+
+
+# --- losses and optimiser ---------------------------------------------------------------------
+
+LOSS_NAMES = ("mse", "mae", "huber")
+
+
+def loss_and_grad(name: str, pred, target):
+    """Mean loss over the batch and its gradient with respect to the predictions."""
+    e = pred - target
+    n = e.size
+    if name == "mse":
+        return float(np.mean(e * e)), 2.0 * e / n
+    if name == "mae":
+        return float(np.mean(np.abs(e))), np.sign(e) / n
+    if name == "huber":
+        a = np.abs(e)
+        small = a < 1.0
+        loss = np.where(small, 0.5 * e * e, a - 0.5)
+        return float(np.mean(loss)), np.where(small, e, np.sign(e)) / n
+    raise ValueError(f"unknown loss {name!r}; choose one of {LOSS_NAMES}")
+
+
+class Adam:
+    def __init__(self, params, lr: float, b1: float = 0.9, b2: float = 0.999, eps: float = 1e-8):
+        self.lr, self.b1, self.b2, self.eps, self.t = lr, b1, b2, eps, 0
+        self.m = {k: np.zeros_like(v) for k, v in params.items()}
+        self.v = {k: np.zeros_like(v) for k, v in params.items()}
+
+    def step(self, params, grads):
+        self.t += 1
+        c1 = 1 - self.b1 ** self.t
+        c2 = 1 - self.b2 ** self.t
+        for k, g in grads.items():
+            self.m[k] = self.b1 * self.m[k] + (1 - self.b1) * g
+            self.v[k] = self.b2 * self.v[k] + (1 - self.b2) * g * g
+            params[k] -= (self.lr * (self.m[k] / c1) / (np.sqrt(self.v[k] / c2) + self.eps)).astype(DTYPE)
+
+
+def train(spec: NetworkSpec, x, y, *, epochs: int, lr: float, batch_size: int, loss: str,
+          seed: int, params=None):
+    """Shuffled mini-batch Adam for a fixed number of epochs; no validation split.
+
+    Returns the parameters and the sample-weighted mean loss of each epoch.
+    The same seed and data give the same parameters.
+    """
+    if loss not in LOSS_NAMES:
+        raise ValueError(f"unknown loss {loss!r}; choose one of {LOSS_NAMES}")
+    rng = np.random.default_rng(seed)
+    params = params if params is not None else init_params(spec, rng)
+    opt = Adam(params, lr)
+    x = np.asarray(x, DTYPE)
+    y = np.asarray(y, DTYPE)
+    history = []
+    n = len(y)
+    for _ in range(epochs):
+        order = rng.permutation(n)
+        total = 0.0
+        for start in range(0, n, batch_size):
+            idx = order[start:start + batch_size]
+            pred, cache = forward(spec, params, x[idx], train=True, rng=rng)
+            value, dpred = loss_and_grad(loss, pred, y[idx])
+            opt.step(params, backward(spec, params, cache, dpred))
+            total += value * len(idx)
+        history.append(total / n if n else float("nan"))
+    return params, history
+
+
+def predict(spec: NetworkSpec, params, x, batch_size: int = 1024) -> np.ndarray:
+    """Predictions with dropout off."""
+    x = np.asarray(x, DTYPE)
+    out = [forward(spec, params, x[s:s + batch_size])[0] for s in range(0, len(x), batch_size)]
+    return np.concatenate(out) if out else np.empty(0, DTYPE)

@@ -183,27 +183,63 @@ def first_rows_of_local_day(df: DataFrame, day: dt.date, rows: int, keys=()) ->
 # --- model table ---------------------------------------------------------------------
 
 def build_model_table(features: DataFrame, sun_scale: float = DEFAULT_SUN_SCALE,
-                      wind_factor: float = DEFAULT_WIND_FACTOR) -> DataFrame:
+                      wind_factor: float = DEFAULT_WIND_FACTOR, keys=()) -> DataFrame:
     """Calendar flags, winsorized target and default envelopes on the feature table.
 
-    The feature table (one row per hour) is read by four branches, so it is
+    ``keys`` name the series (for example ``zone``) when ``features`` holds
+    several; bounds and envelopes are then fitted per series. The feature table
+    (one row per series and hour) is read by four branches, so it is
     materialized once first.
     """
+    keys = list(keys)
     features = materialize(features)
     base = features.select(
-        "ts", "source", "gti_weighted", "wind_weighted", "sunshine_weighted", "price",
+        *keys, "ts", "source", "gti_weighted", "wind_weighted", "sunshine_weighted", "price",
         day_name(F.col("ts")).alias("weekday"), is_weekend(F.col("ts")).alias("is_weekend"),
         F.month("ts").alias("month"), F.hour("ts").alias("hour"))
-    base = winsorize(base, [], "price", "price_winsorized")
-    profile = peak_profile(features, "month").select("month", "hour", "gti_peak")
-    band = wind_band(features).select("hour", "wind_min", "wind_max")
-    out = (base.join(F.broadcast(profile), ["month", "hour"], "left")
-           .join(F.broadcast(band), "hour", "left")
+    base = winsorize(base, keys, "price", "price_winsorized")
+    if keys:
+        peak = F.coalesce(F.max(F.when(F.col("gti_weighted") > 0.1, F.col("gti_weighted"))),
+                          F.lit(0.0))
+        profile = features.groupBy(*keys, F.month("ts").alias("month"),
+                                   F.hour("ts").alias("hour")).agg(peak.alias("gti_peak"))
+        qs = F.percentile("wind_weighted", F.array(F.lit(0.0001), F.lit(0.999)))
+        band = (features.where(F.col("wind_weighted").isNotNull())
+                .groupBy(*keys, F.hour("ts").alias("hour")).agg(qs.alias("_q"))
+                .select(*keys, "hour", F.col("_q")[0].alias("wind_min"),
+                        F.col("_q")[1].alias("wind_max")))
+    else:
+        profile = peak_profile(features, "month").select("month", "hour", "gti_peak")
+        band = wind_band(features).select("hour", "wind_min", "wind_max")
+    out = (base.join(F.broadcast(profile), [*keys, "month", "hour"], "left")
+           .join(F.broadcast(band), [*keys, "hour"], "left")
            .withColumn("gti_sim", F.lit(sun_scale) * F.col("gti_peak"))
            .withColumn("sunshine_sim", F.lit(sun_scale) * F.col("sunshine_weighted"))
            .withColumn("wind_sim", F.col("wind_min")
                        + F.lit(wind_factor) * (F.col("wind_max") - F.col("wind_min"))))
-    return out.select(*MODEL_TABLE_COLUMNS)
+    return out.select(*keys, *MODEL_TABLE_COLUMNS)
+
+
+def build_zone_features(stitched: DataFrame, prices: DataFrame, zones: list[str]) -> DataFrame:
+    """Feature tables of several zones at once, keyed by ``zone``.
+
+    The stitched weather is repeated per known zone (a fixed dimension),
+    full-joined to the hourly prices on (zone, ts), and kept for zones with
+    prices.
+    """
+    weather_rows = stitched.withColumn("zone", F.explode(F.array(*[F.lit(z) for z in zones])))
+    prices = prices.select("zone", "ts", "price")
+    return (weather_rows.join(prices, ["zone", "ts"], "full")
+            .join(prices.select("zone").distinct(), "zone", "left_semi")
+            .select("zone", *FEATURE_COLUMNS))
+
+
+def zone_model_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """The prepared model table of every bidding zone with prices, keyed by zone."""
+    stitched = materialize(weather.stitch_history_forecast(spark, folder))
+    prices = materialize(market.hourly_prices(spark, folder))
+    features = build_zone_features(stitched, prices, market.bidding_zone_codes(spark, folder))
+    return materialize(build_model_table(features, keys=["zone"]))
 
 
 def prepare_model_table(spark: SparkSession, folder: str, zone: str | None = None,

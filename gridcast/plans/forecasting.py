@@ -1,0 +1,342 @@
+"""Forecasting jobs: fit, forecast, rescore and compare, one group per task.
+
+A group is one series (zone, or scenario) and one forecast origin. Spark cuts
+each group's rows (the last 52 weeks before the origin and the horizon after
+it), fits its scaler with an aggregate, and hands the group to
+``applyInPandas``, where the network is trained and the horizon forecast.
+Scale comes from the number of groups; each group is bounded by the training
+window. Outputs are materialized once, then split into the result frames,
+the model table and the training-loss table.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+from dataclasses import replace
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import (ArrayType, DoubleType, IntegerType, StringType, StructField,
+                               StructType, TimestampType)
+
+from gridcast.models.fitting import (BLOCKWISE, DIRECT, FEATURES, SCENARIO, TARGET,
+                                     ForecastSettings, forecast_group, score_group)
+from gridcast.operators import metrics
+from gridcast.operators.scalars import attach_one_row
+from gridcast.operators.scaling import fit_scaler
+from gridcast.plans import features as feature_jobs
+from gridcast.plans import market
+from gridcast.session import materialize, scratch_path, ship_package
+from gridcast.sources.tables import read_table
+
+RESULT_COLUMNS = ["ts", "offset", "gti_weighted", "wind_weighted", "is_weekend", "real",
+                  "prediction"]
+_BODY = [("kind", StringType()), ("ts", TimestampType()), ("offset", IntegerType()),
+         ("gti_weighted", DoubleType()), ("wind_weighted", DoubleType()),
+         ("is_weekend", IntegerType()), ("real", DoubleType()), ("prediction", DoubleType()),
+         ("block", IntegerType()), ("epoch", IntegerType()), ("loss", DoubleType()),
+         ("info", StringType()), ("weights", ArrayType(DoubleType()))]
+
+
+def _schema(keys: list[str], key_types: dict, body=_BODY) -> StructType:
+    fields = [StructField(k, key_types[k]) for k in keys]
+    fields.append(StructField("origin", TimestampType()))
+    return StructType(fields + [StructField(n, t) for n, t in body])
+
+
+def forecast_inputs(rows: DataFrame, keys: list[str], origins: DataFrame,
+                    settings: ForecastSettings) -> DataFrame:
+    """Rows each group needs, with the group's min-max scaler as columns.
+
+    Training rows are the last ``train_weeks`` x 168 rows before the origin;
+    horizon rows the first ``horizon`` rows from it. The scaler is fitted on
+    all non-null values before the origin.
+    """
+    group = [*keys, "origin"]
+    joined = rows.join(origins, keys) if keys else attach_one_row(rows, origins)
+    older = Window.partitionBy(*group).orderBy(F.col("ts").desc())
+    newer = Window.partitionBy(*group).orderBy("ts")
+    before = (joined.where(F.col("ts") < F.col("origin"))
+              .withColumn("_r", F.row_number().over(older))
+              .where(F.col("_r") <= settings.train_weeks * 168))
+    after = (joined.where(F.col("ts") >= F.col("origin"))
+             .withColumn("_r", F.row_number().over(newer))
+             .where(F.col("_r") <= settings.horizon))
+    scaler = fit_scaler(joined.where(F.col("ts") < F.col("origin")), [*FEATURES, TARGET],
+                        "minmax", keys=group)
+    return before.unionByName(after).drop("_r").join(scaler, group, "left")
+
+
+def run_forecasts(inputs: DataFrame, keys: list[str], settings: ForecastSettings) -> DataFrame:
+    """Train and forecast every group; materialized long output (``kind`` column)."""
+    settings.checked()
+    ship_package(inputs.sparkSession)
+    group = [*keys, "origin"]
+    schema = _schema(keys, {f.name: f.dataType for f in inputs.schema.fields})
+    names = schema.fieldNames()
+
+    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
+        out = forecast_group(pdf, settings)
+        for k in group:
+            out[k] = pdf[k].iloc[0]
+        return out.reindex(columns=names)
+
+    return materialize(inputs.groupBy(*group).applyInPandas(fit, schema))
+
+
+def results_of(output: DataFrame, keys: list[str]) -> DataFrame:
+    return output.where(F.col("kind") == "result").select(*keys, "origin", *RESULT_COLUMNS)
+
+
+def models_of(output: DataFrame, keys: list[str]) -> DataFrame:
+    info = F.col("info")
+    return output.where(F.col("kind") == "model").select(
+        *keys, "origin",
+        F.get_json_object(info, "$.settings.model").alias("model"),
+        F.get_json_object(info, "$.settings.hidden_size").cast("int").alias("hidden_size"),
+        F.get_json_object(info, "$.settings.num_layers").cast("int").alias("num_layers"),
+        F.get_json_object(info, "$.settings.dropout").cast("double").alias("dropout"),
+        F.get_json_object(info, "$.settings.window").cast("int").alias("window"),
+        F.get_json_object(info, "$.settings.seed").cast("int").alias("seed"),
+        F.get_json_object(info, "$.n_samples").cast("long").alias("n_samples"),
+        "info", "weights")
+
+
+def losses_of(output: DataFrame, keys: list[str]) -> DataFrame:
+    return output.where(F.col("kind") == "loss").select(*keys, "origin", "block", "epoch", "loss")
+
+
+def save_run(output: DataFrame, keys: list[str], store: str) -> None:
+    """Write the model rows and the training losses of a run under ``store``."""
+    models_of(output, keys).write.mode("errorifexists").parquet(f"{store}/models")
+    losses_of(output, keys).write.mode("errorifexists").parquet(f"{store}/losses")
+
+
+def score_saved(inputs: DataFrame, models: DataFrame, keys: list[str]) -> DataFrame:
+    """Result frames predicted from stored model rows (no refit, dropout off)."""
+    ship_package(inputs.sparkSession)
+    group = [*keys, "origin"]
+    key_types = {f.name: f.dataType for f in inputs.schema.fields}
+    body = [(n, t) for n, t in _BODY if n in ("kind", *RESULT_COLUMNS)]
+    schema = _schema(keys, key_types, body)
+    names = schema.fieldNames()
+
+    def score(rows: pd.DataFrame, model: pd.DataFrame) -> pd.DataFrame:
+        if rows.empty or model.empty:
+            return pd.DataFrame(columns=names)
+        out = score_group(rows, model["info"].iloc[0], model["weights"].iloc[0])
+        for k in group:
+            out[k] = rows[k].iloc[0]
+        return out.reindex(columns=names)
+
+    return (inputs.groupBy(*group)
+            .cogroup(models.select(*group, "info", "weights").groupBy(*group))
+            .applyInPandas(score, schema)
+            .select(*keys, "origin", *RESULT_COLUMNS))
+
+
+# --- jobs on the stored tables ----------------------------------------------------------------
+
+def _zone_rows(spark: SparkSession, folder: str, zone: str | None):
+    zone = zone or market.default_zone(spark, folder)
+    rows = feature_jobs.build_model_table(feature_jobs.build_feature_table(spark, folder, zone))
+    return zone, rows.withColumn("zone", F.lit(zone))
+
+
+def _origin_table(spark: SparkSession, origin) -> DataFrame:
+    return spark.range(1).select(F.lit(origin).cast("timestamp").alias("origin"))
+
+
+def _forecast(spark, folder, zone, origin, settings, store):
+    zone, rows = _zone_rows(spark, folder, zone)
+    origin = origin or feature_jobs.default_origin(spark, folder)
+    inputs = forecast_inputs(rows, ["zone"], _origin_table(spark, origin).withColumn(
+        "zone", F.lit(zone)), settings)
+    output = run_forecasts(inputs, ["zone"], settings)
+    save_run(output, ["zone"], store or scratch_path(spark, "forecast-run"))
+    return inputs, output
+
+
+def direct_forecast(spark: SparkSession, folder: str, zone: str | None = None, origin=None,
+                    seed: int = 0, model: str = "lstm", store: str | None = None,
+                    **settings) -> DataFrame:
+    """Direct forecast: one model predicting the price 168 rows after each window."""
+    chosen = replace(DIRECT, model=model, seed=seed, **settings)
+    _, output = _forecast(spark, folder, zone, origin, chosen, store)
+    return results_of(output, ["zone"]).select(*RESULT_COLUMNS)
+
+
+def blockwise_forecast(spark: SparkSession, folder: str, zone: str | None = None, origin=None,
+                       seed: int = 0, store: str | None = None, **settings) -> DataFrame:
+    """Blockwise forecast: a one-step model refitted after each block."""
+    chosen = replace(BLOCKWISE, seed=seed, **settings)
+    _, output = _forecast(spark, folder, zone, origin, chosen, store)
+    return results_of(output, ["zone"]).select(*RESULT_COLUMNS)
+
+
+def _option(model: str):
+    def job(spark: SparkSession, folder: str, zone: str | None = None, origin=None,
+            seed: int = 0, store: str | None = None, **settings) -> DataFrame:
+        return direct_forecast(spark, folder, zone, origin, seed, model, store, **settings)
+    job.__name__ = f"forecast_{model}"
+    job.__doc__ = f"Direct forecast with the {model} network option."
+    return job
+
+
+forecast_mlp = _option("mlp")
+forecast_lstm = _option("lstm")
+forecast_gru = _option("gru")
+forecast_attention_lstm = _option("attention_lstm")
+
+
+def fit_forecaster(spark: SparkSession, folder: str, origin=None, seed: int = 0,
+                   store: str | None = None, **settings) -> DataFrame:
+    """Train one forecaster per zone (every zone with prices) at the origin and
+    return the saved model rows."""
+    chosen = replace(BLOCKWISE, blockwise=False, seed=seed, **settings)
+    origin = origin or feature_jobs.default_origin(spark, folder)
+    rows = feature_jobs.zone_model_tables(spark, folder)
+    origins = rows.select("zone").distinct().withColumn("origin", F.lit(origin).cast("timestamp"))
+    output = run_forecasts(forecast_inputs(rows, ["zone"], origins, chosen), ["zone"], chosen)
+    save_run(output, ["zone"], store or scratch_path(spark, "fit-run"))
+    return models_of(output, ["zone"])
+
+
+def score_saved_model(spark: SparkSession, folder: str, zone: str | None = None, origin=None,
+                      seed: int = 0, store: str | None = None) -> DataFrame:
+    """Fit the blockwise forecaster, save it, then predict the horizon again from
+    the saved model row alone."""
+    store = store or scratch_path(spark, "score-run")
+    inputs, _ = _forecast(spark, folder, zone, origin, replace(BLOCKWISE, seed=seed), store)
+    models = spark.read.parquet(f"{store}/models")
+    return score_saved(inputs, models, ["zone"]).select(*RESULT_COLUMNS)
+
+
+# --- scenarios and backtests --------------------------------------------------------------------
+
+def scenario_rows(spark: SparkSession, folder: str, zone: str, as_of) -> DataFrame:
+    """Model rows of one zone per scenario, with weighted irradiance and wind
+    replaced from the scenario's start hour on."""
+    _, rows = _zone_rows(spark, folder, zone)
+    grid = feature_jobs.scenario_feature_grid(spark, folder, as_of).select(
+        "scenario_id", "ts", "gti_weighted_sc", "wind_weighted_sc")
+    return (rows.drop("zone").join(grid, "ts")
+            .withColumn("gti_weighted", F.col("gti_weighted_sc"))
+            .withColumn("wind_weighted", F.col("wind_weighted_sc"))
+            .drop("gti_weighted_sc", "wind_weighted_sc"))
+
+
+def _scenario_run(spark, folder, zone, origin, seed, store):
+    from gridcast.plans.audits import default_as_of
+    zone = zone or market.default_zone(spark, folder)
+    origin = origin or feature_jobs.default_origin(spark, folder)
+    store = store or scratch_path(spark, "scenario-run")
+    rows = materialize(scenario_rows(spark, folder, zone, default_as_of(spark, folder)))
+    settings = replace(SCENARIO, seed=seed)
+    origins = rows.select("scenario_id").distinct().withColumn(
+        "origin", F.lit(origin).cast("timestamp"))
+    inputs = forecast_inputs(rows, ["scenario_id"], origins, settings)
+    output = run_forecasts(inputs, ["scenario_id"], settings)
+    save_run(output, ["scenario_id"], store)
+    rescored = score_saved(inputs, spark.read.parquet(f"{store}/models"), ["scenario_id"])
+    return zone, origin, output, rescored
+
+
+def scenario_forecast(spark: SparkSession, folder: str, zone: str | None = None, origin=None,
+                      seed: int = 0, store: str | None = None) -> DataFrame:
+    """Per scenario: the blockwise forecast on scenario features, and the
+    horizon rescored from the saved last refit."""
+    _, _, output, rescored = _scenario_run(spark, folder, zone, origin, seed, store)
+    fitted = results_of(output, ["scenario_id"])
+    again = rescored.select("scenario_id", "ts", F.col("prediction").alias("rescored_prediction"))
+    return (fitted.join(again, ["scenario_id", "ts"], "left")
+            .select("scenario_id", *RESULT_COLUMNS, "rescored_prediction"))
+
+
+def _comparison(spark, folder, zone, origin, seed, store):
+    zone, origin, output, rescored = _scenario_run(spark, folder, zone, origin, seed, store)
+    baseline = blockwise_forecast(spark, folder, zone, origin, seed).where(F.col("offset") >= 0) \
+        .select("ts", F.col("prediction").alias("baseline"))
+    prices = market.zone_prices(spark, folder, zone).select("ts", F.col("price").alias("market"))
+    scen = rescored.where(F.col("offset") >= 0).select(
+        "scenario_id", "ts", F.col("prediction").alias("scenario"))
+    return scen.join(baseline, "ts", "left").join(prices, "ts", "left")
+
+
+def scenario_comparison(spark: SparkSession, folder: str, zone: str | None = None, origin=None,
+                        seed: int = 0, store: str | None = None) -> DataFrame:
+    """Per scenario and horizon hour: baseline forecast, scenario forecast and
+    market price, with each model's RMSE and MAE against the market."""
+    table = materialize(_comparison(spark, folder, zone, origin, seed, store))
+    long = table.select("scenario_id", "ts", F.col("market").alias("actual"),
+                        F.inline(F.array(
+                            F.struct(F.lit("baseline").alias("model"),
+                                     F.col("baseline").alias("prediction")),
+                            F.struct(F.lit("scenario").alias("model"),
+                                     F.col("scenario").alias("prediction")))))
+    card = (metrics.scorecard(long, ["scenario_id", "model"])
+            .groupBy("scenario_id").pivot("model", ["baseline", "scenario"])
+            .agg(F.first("rmse").alias("rmse"), F.first("mae").alias("mae")))
+    return table.join(card, "scenario_id", "left").select(
+        "scenario_id", "ts", "market", "baseline", "scenario", "baseline_rmse", "baseline_mae",
+        "scenario_rmse", "scenario_mae")
+
+
+def run_scenarios(spark: SparkSession, folder: str, zone: str | None = None, origin=None,
+                  seed: int = 0, store: str | None = None) -> DataFrame:
+    """Every what-if scenario forecast, rescored and scored against the market,
+    with the baseline forecast scored the same way."""
+    table = _comparison(spark, folder, zone, origin, seed, store)
+    long = table.select("scenario_id", "ts", F.col("market").alias("actual"),
+                        F.inline(F.array(
+                            F.struct(F.lit("baseline").alias("model"),
+                                     F.col("baseline").alias("prediction")),
+                            F.struct(F.lit("scenario").alias("model"),
+                                     F.col("scenario").alias("prediction")))))
+    return metrics.scorecard(long, ["scenario_id", "model"]).select(
+        "scenario_id", "model", "rmse", "mae", "residual_std", "r2", "market_std", "relative_rmse")
+
+
+def backtest_models(spark: SparkSession, folder: str, origin=None, seed: int = 0,
+                    store: str | None = None, direct_settings: dict | None = None,
+                    blockwise_settings: dict | None = None) -> DataFrame:
+    """Daily backtest: per zone, train and rescore the direct and blockwise
+    forecasters at the origin and score each against the market price."""
+    origin = origin or feature_jobs.default_origin(spark, folder)
+    store = store or scratch_path(spark, "backtest")
+    rows = feature_jobs.zone_model_tables(spark, folder)
+    origins = rows.select("zone").distinct().withColumn("origin", F.lit(origin).cast("timestamp"))
+    scored = []
+    for name, base, extra in (("direct", DIRECT, direct_settings),
+                              ("blockwise", BLOCKWISE, blockwise_settings)):
+        settings = replace(base, seed=seed, **(extra or {}))
+        inputs = forecast_inputs(rows, ["zone"], origins, settings)
+        output = run_forecasts(inputs, ["zone"], settings)
+        save_run(output, ["zone"], f"{store}/{name}")
+        fitted = results_of(output, ["zone"]).withColumn("model", F.lit(name))
+        again = score_saved(inputs, spark.read.parquet(f"{store}/{name}/models"), ["zone"]) \
+            .withColumn("model", F.lit(f"{name}_rescored"))
+        scored += [fitted, again]
+    results = scored[0]
+    for part in scored[1:]:
+        results = results.unionByName(part)
+    prices = market.hourly_prices(spark, folder).select("zone", "ts", F.col("price").alias("actual"))
+    pairs = (results.where(F.col("offset") >= 0).join(prices, ["zone", "ts"], "left")
+             .select("zone", "model", "ts", "actual", "prediction"))
+    return metrics.scorecard(pairs, ["zone", "model"]).select(
+        "zone", "model", "rmse", "mae", "residual_std", "r2", "market_std", "relative_rmse")
+
+
+def block_epochs_table(spark: SparkSession, settings: ForecastSettings = BLOCKWISE) -> DataFrame:
+    """The epoch schedule of a blockwise run (for inspection)."""
+    from gridcast.models.fitting import block_bounds, block_epochs
+    rows = [(b, s, e, block_epochs(settings, b))
+            for b, (s, e) in enumerate(block_bounds(settings, settings.horizon), start=1)]
+    return spark.createDataFrame(rows, "block_no int, start_offset int, end_offset int, epochs int")
+
+
+__all__ = ["direct_forecast", "blockwise_forecast", "fit_forecaster", "score_saved_model",
+           "scenario_forecast", "scenario_comparison", "run_scenarios", "backtest_models",
+           "forecast_mlp", "forecast_lstm", "forecast_gru", "forecast_attention_lstm",
+           "dt"]

@@ -1,0 +1,82 @@
+"""Network kernels: finite-difference gradient checks, seeded repeatability,
+save/load equality and learning a planted signal."""
+
+from __future__ import annotations
+
+import numpy as np
+import pytest
+
+from gridcast.models import networks as nn
+
+
+def _numeric_check(model, dropout=0.0):
+    spec = nn.NetworkSpec(model, steps=5, features=3, hidden_size=4, num_layers=2, dropout=dropout)
+    rng = np.random.default_rng(1)
+    params = {k: v.astype(np.float64) for k, v in nn.init_params(spec, rng).items()}
+    x = rng.normal(size=(6, 5, 3))
+    y = rng.normal(size=6)
+    old = nn.DTYPE
+    nn.DTYPE = np.float64
+    try:
+        pred, cache = nn.forward(spec, params, x)
+        _, dpred = nn.loss_and_grad("mse", pred, y)
+        grads = nn.backward(spec, params, cache, dpred)
+        for name, value in params.items():
+            flat = value.ravel()
+            for j in range(0, flat.size, max(1, flat.size // 7)):
+                keep = flat[j]
+                flat[j] = keep + 1e-6
+                up = nn.loss_and_grad("mse", nn.forward(spec, params, x)[0], y)[0]
+                flat[j] = keep - 1e-6
+                down = nn.loss_and_grad("mse", nn.forward(spec, params, x)[0], y)[0]
+                flat[j] = keep
+                numeric = (up - down) / 2e-6
+                assert abs(numeric - grads[name].ravel()[j]) < 1e-5 * max(1.0, abs(numeric)), name
+    finally:
+        nn.DTYPE = old
+
+
+@pytest.mark.parametrize("model", nn.MODEL_NAMES)
+def test_gradients_match_finite_differences(model):
+    _numeric_check(model)
+
+
+def test_unknown_model_and_loss_fail():
+    with pytest.raises(ValueError):
+        nn.NetworkSpec("transformer", 24, 3, 8, 1, 0.0)
+    with pytest.raises(ValueError):
+        nn.loss_and_grad("hinge", np.zeros(2), np.zeros(2))
+
+
+def test_huber_loss_values():
+    value, _ = nn.loss_and_grad("huber", np.array([0.5, -2.0]), np.zeros(2))
+    assert value == pytest.approx(0.8125)
+    assert nn.loss_and_grad("mse", np.array([0.5, -2.0]), np.zeros(2))[0] == pytest.approx(2.125)
+    assert nn.loss_and_grad("mae", np.array([0.5, -2.0]), np.zeros(2))[0] == pytest.approx(1.25)
+
+
+def _planted(n=600, steps=6, seed=3):
+    rng = np.random.default_rng(seed)
+    x = rng.normal(size=(n, steps, 3))
+    y = 0.8 * x[:, -1, 0] - 0.5 * x[:, -1, 1] + 0.05 * rng.normal(size=n)
+    return x, y
+
+
+@pytest.mark.parametrize("model", nn.MODEL_NAMES)
+def test_seeded_training_repeats_and_learns(model):
+    x, y = _planted()
+    spec = nn.NetworkSpec(model, steps=6, features=3, hidden_size=8, num_layers=1, dropout=0.0)
+    p1, h1 = nn.train(spec, x[:500], y[:500], epochs=30, lr=0.01, batch_size=64, loss="mse", seed=7)
+    p2, h2 = nn.train(spec, x[:500], y[:500], epochs=30, lr=0.01, batch_size=64, loss="mse", seed=7)
+    assert h1 == h2
+    assert np.array_equal(nn.flatten(p1), nn.flatten(p2))
+    pred = nn.predict(spec, p1, x[500:])
+    assert np.mean((pred - y[500:]) ** 2) < np.mean((y[500:] - y[:500].mean()) ** 2)
+
+
+def test_save_and_load_give_same_predictions():
+    x, _ = _planted(40)
+    spec = nn.NetworkSpec("lstm", steps=6, features=3, hidden_size=5, num_layers=2, dropout=0.2)
+    params = nn.init_params(spec, np.random.default_rng(0))
+    again = nn.unflatten(spec, nn.flatten(params))
+    assert np.allclose(nn.predict(spec, params, x), nn.predict(spec, again, x))
