@@ -1,0 +1,145 @@
+"""Forecast jobs: block plans, seeded repeatability, saved-model round trips,
+argument checks and learning a planted signal."""
+
+from __future__ import annotations
+
+import datetime as dt
+import os
+import tempfile
+from dataclasses import replace
+
+import numpy as np
+import pandas as pd
+import pytest
+from pyspark.sql import functions as F
+
+from gridcast.models import fitting
+from gridcast.plans import features, forecasting
+from helpers import spark_rows
+
+SMALL_DIRECT = replace(fitting.DIRECT, hidden_size=6, epochs=3, seed=11)
+SMALL_BLOCKWISE = replace(fitting.BLOCKWISE, hidden_size=6, initial_epochs=3, floor_epochs=1,
+                          decay=1, seed=5)
+
+
+def test_block_schedule_defaults():
+    bounds = fitting.block_bounds(fitting.BLOCKWISE, 168)
+    assert bounds == [(i * 24, (i + 1) * 24) for i in range(7)]
+    epochs = [fitting.block_epochs(fitting.BLOCKWISE, b) for b in range(1, 8)]
+    assert epochs == [50, 40, 30, 20, 20, 20, 20]
+    assert fitting.block_bounds(fitting.BLOCKWISE, 30) == [(0, 24), (24, 30)]
+
+
+def test_block_plan_table(spark):
+    plan = features.plan_blocks(spark.createDataFrame([(30,)], "_h int"))
+    assert [tuple(r) for r in plan.orderBy("block_no").collect()] == [(1, 0, 24, 24, 50),
+                                                                      (2, 24, 30, 6, 40)]
+    assert plan.sparkSession is spark
+    empty = features.plan_blocks(spark.createDataFrame([(0,)], "_h int"))
+    assert empty.count() == 0
+
+
+def _planted_group(n_train=700, horizon=168, seed=0):
+    """A made-up hourly series whose price follows the features of the hour before."""
+    rng = np.random.default_rng(seed)
+    n = n_train + horizon
+    ts = pd.date_range("2025-01-01", periods=n, freq="h")
+    gti = np.clip(rng.normal(200, 150, n), 0, None)
+    wind = np.abs(rng.normal(20, 8, n))
+    weekend = (ts.dayofweek >= 5).astype(int)
+    price = np.empty(n)
+    price[0] = 100
+    price[1:] = 100 - 0.08 * gti[:-1] - 1.5 * wind[:-1] - 15 * weekend[:-1] + rng.normal(0, 2, n - 1)
+    pdf = pd.DataFrame({"ts": ts, "gti_weighted": gti, "wind_weighted": wind,
+                        "is_weekend": weekend, "price_winsorized": price})
+    pdf["origin"] = ts[n_train]
+    train = pdf.iloc[:n_train]
+    for c in ("gti_weighted", "wind_weighted", "is_weekend", "price_winsorized"):
+        lo, hi = train[c].min(), train[c].max()
+        pdf[f"{c}_offset"], pdf[f"{c}_scale"] = lo, hi - lo
+    return pdf
+
+
+def test_forecast_group_learns_planted_signal_and_repeats():
+    pdf = _planted_group()
+    settings = replace(fitting.BLOCKWISE, blockwise=False, epochs=40, hidden_size=16, seed=3)
+    out1 = fitting.forecast_group(pdf, settings)
+    out2 = fitting.forecast_group(pdf, settings)
+    res1 = out1[out1["kind"] == "result"]
+    res2 = out2[out2["kind"] == "result"]
+    assert res1["prediction"].equals(res2["prediction"])
+    assert len(res1) == 24 + 168
+    horizon = res1[res1["offset"] >= 0]
+    assert np.isfinite(horizon["prediction"]).all()
+    model_mse = np.mean((horizon["prediction"] - horizon["real"]) ** 2)
+    mean_mse = np.mean((pdf["price_winsorized"].iloc[:700].mean() - horizon["real"]) ** 2)
+    assert model_mse < mean_mse
+    losses = out1[out1["kind"] == "loss"]
+    assert len(losses) == 40
+
+
+def test_blockwise_group_refits_per_block():
+    pdf = _planted_group(n_train=300)
+    out = fitting.forecast_group(pdf, SMALL_BLOCKWISE)
+    losses = out[out["kind"] == "loss"]
+    assert sorted(losses["block"].unique().tolist()) == list(range(0, 8))
+    res = out[(out["kind"] == "result") & (out["offset"] >= 0)]
+    assert np.isfinite(res["prediction"]).all()
+
+
+def test_missing_origin_fails():
+    pdf = _planted_group(n_train=100, horizon=10)
+    pdf["origin"] = pd.Timestamp("2030-01-01")
+    with pytest.raises(ValueError):
+        fitting.forecast_group(pdf, SMALL_DIRECT)
+
+
+def test_unknown_model_fails():
+    with pytest.raises(ValueError):
+        replace(fitting.DIRECT, model="xgboost").checked()
+
+
+@pytest.fixture(scope="module")
+def zone_rows(spark, small):
+    rows = features.build_model_table(features.build_feature_table(spark, small))
+    return rows.withColumn("zone", F.lit("Z"))
+
+
+def test_direct_rerun_and_saved_model_round_trip(spark, small, zone_rows):
+    origin = features.default_origin(spark, small)
+    origins = spark.createDataFrame([("Z", origin)], "zone string, origin timestamp")
+    inputs = forecasting.forecast_inputs(zone_rows, ["zone"], origins, SMALL_DIRECT)
+    first = forecasting.run_forecasts(inputs, ["zone"], SMALL_DIRECT)
+    second = forecasting.run_forecasts(inputs, ["zone"], SMALL_DIRECT)
+    fitted = forecasting.results_of(first, ["zone"])
+    assert spark_rows(fitted) == spark_rows(forecasting.results_of(second, ["zone"]))
+    store = tempfile.mkdtemp(prefix="forecast-store-")
+    forecasting.save_run(first, ["zone"], os.path.join(store, "run"))
+    models = spark.read.parquet(os.path.join(store, "run", "models"))
+    rescored = forecasting.score_saved(inputs, models, ["zone"])
+    assert spark_rows(rescored) == spark_rows(fitted)
+    frame = fitted.toPandas()
+    assert (frame["offset"] < 0).sum() == 24
+    assert np.isfinite(frame.loc[frame["offset"] >= 0, "prediction"].dropna()).all()
+    assert spark.read.parquet(os.path.join(store, "run", "losses")).count() == SMALL_DIRECT.epochs
+
+
+def test_training_window_requires_origin_row(spark, small):
+    with pytest.raises(ValueError):
+        features.training_window(spark, small, origin=dt.datetime(2031, 1, 1))
+
+
+def test_wind_band_approx_within_rank_tolerance(spark, small):
+    from gridcast.plans import weather
+    stitched = weather.stitch_history_forecast(spark, small).toPandas()
+    approx = features.wind_band_approx(spark, small).toPandas().set_index("hour")
+    stitched = stitched.dropna(subset=["wind_weighted"])
+    for hour, group in stitched.groupby(stitched["ts"].dt.hour):
+        values = np.sort(group["wind_weighted"].to_numpy())
+        n = len(values)
+        row = approx.loc[hour]
+        assert row["n_values"] == n
+        assert row["wind_min"] <= row["wind_max"]
+        for q, got in ((0.0001, row["wind_min"]), (0.999, row["wind_max"])):
+            ranks = np.nonzero(np.isclose(values, got))[0]
+            assert ranks.size and np.min(np.abs(ranks - q * (n - 1))) <= 0.001 * n + 1e-9
