@@ -265,3 +265,32 @@ def test_annual_shares_cleaning(spark):
     got = sorted((r["year"], r["category"], r["share"]) for r in build_annual_shares(df).collect())
     assert got == [(2016, "generation", 40.5), (2016, "load", None),
                    (2019, "generation", 7.0), (2019, "load", None)]
+
+
+def test_align_series_outer_and_inner(spark):
+    from gridcast.operators.series import align_series
+    a = spark.createDataFrame([(dt.datetime(2025, 1, 1, 0, 0, 0, 400000), 1.0), (_ts(1), 2.0)],
+                              "ts timestamp, a double")
+    b = spark.createDataFrame([(_ts(0), 10.0), (_ts(2), 30.0)], "ts timestamp, b double")
+    outer = sorted((r["ts"], r["a"], r["b"]) for r in align_series([a, b]).collect())
+    assert outer == [(_ts(0), 1.0, 10.0), (_ts(1), 2.0, None), (_ts(2), None, 30.0)]
+    assert align_series([a, b], "inner").count() == 1
+    with pytest.raises(ValueError):
+        align_series([a, b], "left")
+
+
+def test_skip_first_rows_and_combined_feature(spark):
+    from gridcast.operators.series import combined_feature, skip_first_rows
+    df = spark.createDataFrame([("Z", _ts(i), float(i), 1.0) for i in range(5)] + [("Y", _ts(0), 9.0, 1.0)],
+                               "zone string, ts timestamp, gti_weighted double, wind_weighted double")
+    kept = skip_first_rows(df, 2, ["zone"])
+    assert sorted((r["zone"], r["gti_weighted"]) for r in kept.collect()) == [("Z", 2.0), ("Z", 3.0), ("Z", 4.0)]
+    got = combined_feature(df, 2.0, 0.5).where("zone = 'Z'").orderBy("ts").first()["combined"]
+    assert got == 2.0
+
+
+def test_to_utc_reads_wall_clock(spark):
+    from gridcast.operators.series import to_utc
+    df = spark.createDataFrame([(dt.datetime(2025, 7, 1, 12, 0),)], "t timestamp_ntz")
+    assert df.select(to_utc(F.col("t"), "Europe/Berlin")).first()[0] == dt.datetime(2025, 7, 1, 10, 0)
+    assert df.select(to_utc(F.col("t"))).first()[0] == dt.datetime(2025, 7, 1, 12, 0)
