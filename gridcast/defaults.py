@@ -1,0 +1,21 @@
+"""Parameters taken from the data (default zone, refresh day, origin).
+
+They are small driver-side values computed with one aggregate each; within a
+session they are remembered per folder so that a job and the jobs it builds
+on do not scan and decode the same payloads again just to pick a parameter.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import SparkSession
+
+_MEMO: dict[tuple, object] = {}
+
+
+def remembered(spark: SparkSession, folder: str, name: str, compute: Callable[[], object]):
+    key = (spark.sparkContext.applicationId, folder, name)
+    if key not in _MEMO:
+        _MEMO[key] = compute()
+    return _MEMO[key]

@@ -11,6 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridcast.defaults import remembered
 from gridcast.operators.quality import duplicate_counts, missing_runs, span_report
 from gridcast.sources.tables import read_table
 
@@ -35,11 +36,13 @@ def site_high_water(spark: SparkSession, folder: str) -> DataFrame:
 
 def default_as_of(spark: SparkSession, folder: str) -> dt.datetime:
     """The last daily refresh: midnight UTC of the latest weather payload fetch."""
-    row = read_table(spark, folder, "weather_payloads").agg(
-        F.date_trunc("day", F.max("fetched_at")).alias("d")).first()
-    if row is None or row["d"] is None:
-        raise ValueError("no weather payloads to take a refresh time from")
-    return row["d"]
+    def compute():
+        row = read_table(spark, folder, "weather_payloads").agg(
+            F.date_trunc("day", F.max("fetched_at")).alias("d")).first()
+        if row is None or row["d"] is None:
+            raise ValueError("no weather payloads to take a refresh time from")
+        return row["d"]
+    return remembered(spark, folder, "default_as_of", compute)
 
 
 def build_backfill_plan(sites: DataFrame, archive: DataFrame, as_of, days: int = 400) -> DataFrame:

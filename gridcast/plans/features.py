@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
+from gridcast.defaults import remembered
 from gridcast.functions.timefmt import day_name, is_weekend, local_wall_clock
 from gridcast.operators.profiles import peak_profile, wind_band, wind_scenario
 from gridcast.operators.quality import span_report
@@ -46,11 +47,13 @@ HORIZON_HOURS = 168
 
 def default_origin(spark: SparkSession, folder: str) -> dt.datetime:
     """Backtest origin: midnight UTC of the last market refresh, minus eight days."""
-    row = read_table(spark, folder, "market_payloads").agg(
-        F.date_trunc("day", F.max("fetched_at")).alias("d")).first()
-    if row is None or row["d"] is None:
-        raise ValueError("no market payloads to take a refresh time from")
-    return row["d"] - dt.timedelta(days=ORIGIN_DAYS_BEFORE_REFRESH)
+    def compute():
+        row = read_table(spark, folder, "market_payloads").agg(
+            F.date_trunc("day", F.max("fetched_at")).alias("d")).first()
+        if row is None or row["d"] is None:
+            raise ValueError("no market payloads to take a refresh time from")
+        return row["d"] - dt.timedelta(days=ORIGIN_DAYS_BEFORE_REFRESH)
+    return remembered(spark, folder, "default_origin", compute)
 
 
 def require_utc_key(df: DataFrame, name: str, ts: str = "ts") -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridcast.defaults import remembered
 from gridcast.functions.numbers import german_money
 from gridcast.functions.timefmt import day_name, iso_weekday, local_wall_clock, utc_offset_hours
 from gridcast.operators.resample import hourly_mean, latest_values, resample_mean
@@ -59,20 +60,25 @@ def zone_prices(spark: SparkSession, folder: str, zone: str) -> DataFrame:
 
 def default_zone(spark: SparkSession, folder: str) -> str:
     """The first bidding zone, by code, that has any decodable price."""
-    row = (hourly_prices(spark, folder).where(F.col("price").isNotNull())
-           .agg(F.min("zone").alias("zone")).first())
-    if row is None or row["zone"] is None:
-        raise ValueError("no bidding zone has prices")
-    return row["zone"]
+    def compute():
+        classified = _payloads(spark, folder, "price", "bidding_zone")
+        row = (price_points(classified).where(F.col("price").isNotNull())
+               .agg(F.min("area_code").alias("zone")).first())
+        if row is None or row["zone"] is None:
+            raise ValueError("no bidding zone has prices")
+        return row["zone"]
+    return remembered(spark, folder, "default_zone", compute)
 
 
 def bidding_zone_codes(spark: SparkSession, folder: str, limit: int = 1000) -> list[str]:
     """Codes of the known bidding zones (a fixed, small dimension table)."""
-    rows = (read_table(spark, folder, "market_areas").where(F.col("kind") == "bidding_zone")
-            .select("area_code").distinct().limit(limit + 1).collect())
-    if len(rows) > limit:
-        raise ValueError(f"more than {limit} bidding zones; expected a small dimension")
-    return sorted(r["area_code"] for r in rows)
+    def compute():
+        rows = (read_table(spark, folder, "market_areas").where(F.col("kind") == "bidding_zone")
+                .select("area_code").distinct().limit(limit + 1).collect())
+        if len(rows) > limit:
+            raise ValueError(f"more than {limit} bidding zones; expected a small dimension")
+        return sorted(r["area_code"] for r in rows)
+    return remembered(spark, folder, "bidding_zones", compute)
 
 
 def build_hourly_generation(classified: DataFrame) -> DataFrame:
