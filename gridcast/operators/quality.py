@@ -43,12 +43,14 @@ def missing_runs(df: DataFrame, keys: Sequence[str], ts: str = "ts") -> DataFram
 def duplicate_counts(df: DataFrame, keys: Sequence[str], ts: str = "ts") -> DataFrame:
     """Per series: rows, distinct hours, rows a one-row-per-hour dedup removes,
     and rows that are exact copies of another row."""
+    # One pass: collapse exact copies (a shuffle on the whole row), then count
+    # rows, distinct rows and distinct hours per series from that.
     columns = df.columns
     distinct_rows = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
-    copies = distinct_rows.groupBy(*keys).agg(
-        F.sum("_copies").alias("n_rows"), F.count(F.lit(1)).alias("_distinct"))
-    hours = df.groupBy(*keys).agg(F.countDistinct(ts).alias("n_keys"))
-    return (copies.join(hours, list(keys))
+    counts = distinct_rows.groupBy(*keys).agg(
+        F.sum("_copies").alias("n_rows"), F.count(F.lit(1)).alias("_distinct"),
+        F.countDistinct(ts).alias("n_keys"))
+    return (counts
             .select(*keys, "n_rows", "n_keys",
                     (F.col("n_rows") - F.col("n_keys")).alias("n_removed"),
                     (F.col("n_rows") - F.col("_distinct")).alias("n_copies")))

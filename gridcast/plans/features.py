@@ -152,7 +152,7 @@ def zone_weather_price_hourly(spark: SparkSession, folder: str) -> DataFrame:
 
 def transition_window(spark: SparkSession, folder: str, zone: str | None = None) -> DataFrame:
     """Feature rows from seven days before to seven days after the first forecast hour."""
-    table = build_feature_table(spark, folder, zone)
+    table = materialize(build_feature_table(spark, folder, zone))
     t0 = table.agg(F.min(F.when(F.col("source") == "forecast", F.col("ts"))).alias("_t0"))
     week = F.expr("INTERVAL 7 DAYS")
     return (attach_one_row(table, t0)
@@ -166,7 +166,7 @@ def evaluation_window(spark: SparkSession, folder: str, zone: str | None = None,
     """The first ``rows`` feature rows from the first hour of local (Berlin) day ``day``."""
     zone = zone or market.default_zone(spark, folder)
     day = day or default_origin(spark, folder).date()
-    table = build_feature_table(spark, folder, zone)
+    table = materialize(build_feature_table(spark, folder, zone))
     return first_rows_of_local_day(table, day, rows).select(
         "ts", "price", "gti_weighted", "wind_weighted")
 
@@ -261,7 +261,7 @@ def prepare_model_table(spark: SparkSession, folder: str, zone: str | None = Non
 def winsorize_prices(spark: SparkSession, folder: str, lower_limit: float = 0.002,
                      upper_limit: float = 0.002) -> DataFrame:
     """Clamp each zone's extreme hourly prices by order statistics into a new column."""
-    prices = market.hourly_prices(spark, folder).select("zone", "ts", "price")
+    prices = materialize(market.hourly_prices(spark, folder).select("zone", "ts", "price"))
     return (winsorize(prices, ["zone"], "price", "price_winsorized", lower_limit, upper_limit,
                       keep_bounds=True)
             .select("zone", "ts", "price", "price_winsorized", "lower", "upper"))

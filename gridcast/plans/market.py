@@ -226,11 +226,12 @@ def trailing_week(spark: SparkSession, folder: str, k: int = 0) -> DataFrame:
     """Per zone, the hourly prices of the week ending ``k`` weeks before its latest hour."""
     if k < 0:
         raise ValueError("k must be >= 0")
+    from pyspark.sql import Window
     prices = hourly_prices(spark, folder)
-    last = prices.groupBy("zone").agg(F.max("ts").alias("_m"))
+    last = F.max("ts").over(Window.partitionBy("zone"))
     hi = F.col("_m") - F.expr(f"INTERVAL {7 * k} DAYS")
     lo = hi - F.expr("INTERVAL 7 DAYS")
-    return (prices.join(last, "zone")
+    return (prices.withColumn("_m", last)
             .where((F.col("ts") >= lo) & (F.col("ts") <= hi))
             .select("zone", "ts", "price", "n_values"))
 

@@ -93,8 +93,10 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers (once per session).
 
     Worker processes do not inherit the driver's import path, so jobs that
-    run package code in pandas UDFs add a zip of the package, written to the
-    checkpoint folder, with ``addPyFile``.
+    run package code in pandas UDFs add a zip of the package with
+    ``addPyFile``; Spark copies it to every executor. The zip is built in the
+    checkpoint folder when that is a local path, else in a driver-side folder
+    (the file only has to exist on the driver for ``addPyFile``).
     """
     import zipfile
 
@@ -102,14 +104,16 @@ def ship_package(spark: SparkSession) -> None:
     if key in _SHIPPED:
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    target = os.path.join(checkpoint_dir(spark), f"gridcast-{os.getpid()}-{key}.zip")
-    local = target[len("file:"):] if target.startswith("file:") else target
-    if "://" not in local:
-        with zipfile.ZipFile(local, "w", zipfile.ZIP_DEFLATED) as zf:
-            for root, _, files in os.walk(package_dir):
-                for name in files:
-                    if name.endswith((".py", ".sql")):
-                        full = os.path.join(root, name)
-                        zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
-        spark.sparkContext.addPyFile(local)
+    base = checkpoint_dir(spark)
+    base = base[len("file:"):] if base.startswith("file:") else base
+    if "://" in base:
+        base = tempfile.mkdtemp(prefix="gridcast-pkg-")
+    local = os.path.join(base, f"gridcast-{os.getpid()}-{key}.zip")
+    with zipfile.ZipFile(local, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    spark.sparkContext.addPyFile(local)
     _SHIPPED.add(key)
