@@ -19,6 +19,10 @@ SESSION_DEFAULTS = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Keep-newest deduplication ranks rows per key; re-fetched copies of a key
+    # come from different fetch batches (different files), so a map-side
+    # partial top-1 sorts every row without shrinking the shuffle much.
+    "spark.sql.optimizer.windowGroupLimitThreshold": "-1",
 }
 
 

@@ -73,3 +73,30 @@ def test_archive_refresh_keeps_old_rows(spark, small):
     assert old_keys.join(merged, ["site_id", "ts"], "left_anti").count() == 0
     snapshot = weather.archive_snapshot(spark, small)
     assert merged.count() >= snapshot.count()
+
+
+def test_weather_stream_restart_keeps_history_over_forecast(spark, small):
+    from gridcast.streaming.history_override import current_national_series, stream_weather_refresh
+    run = tempfile.mkdtemp(prefix="weather-stream-")
+    payloads = read_table(spark, small, "weather_payloads")
+    sites = read_table(spark, small, "weather_sites")
+    weights = read_table(spark, small, "region_weights")
+    archive = read_table(spark, small, "weather_archive")
+    days = _days(payloads)
+    landing = os.path.join(run, "landing")
+    paths = [os.path.join(run, p) for p in ("history", "forecast", "ckpt")]
+    # Deliver the days newest first, in two runs of the stream.
+    _land(payloads, landing, days[::-1][:2])
+    stream_weather_refresh(spark, os.path.join(landing, "*"), sites, *paths)
+    _land(payloads, landing, days[::-1][2:])
+    stream_weather_refresh(spark, os.path.join(landing, "*"), sites, *paths)
+    streamed = current_national_series(spark, archive, sites, weights, paths[0], paths[1])
+    merged = refresh.merge_archive(archive, refresh.payload_archive_rows(payloads, sites))
+    history = weather.build_national_history(merged, sites, weights)
+    forecast = weather.build_national_forecast(
+        weather.explode_weather(weather.classify_weather_payloads(
+            payloads.where(F.col("endpoint") == "forecast")), "forecast"), sites, weights)
+    batch = weather.build_stitched(history, forecast).select(*streamed.columns)
+    assert spark_rows(streamed) == spark_rows(batch)
+    history_hours = history.select("ts")
+    assert (streamed.join(history_hours, "ts").where(F.col("source") != "history").count() == 0)
