@@ -187,12 +187,13 @@ def _lstm_layer_forward(p, layer, xs, h_size):
 def _lstm_layer_backward(p, layer, xs, cache, dhs, h_size):
     steps, batch, _ = xs.shape
     Wh = p[f"Wh{layer}"]
-    dWh = np.zeros_like(Wh)
     dz_all = np.empty((steps, batch, 4 * h_size), DTYPE)
+    h_prevs = np.empty((steps, batch, h_size), DTYPE)
     dh_next = np.zeros((batch, h_size), DTYPE)
     dc_next = np.zeros((batch, h_size), DTYPE)
     for t in reversed(range(steps)):
         i, f, gg, o, c_prev, h_prev, tc = cache[t]
+        h_prevs[t] = h_prev
         dh = dhs[t] + dh_next
         dc = dh * o
         dc *= 1 - tc * tc
@@ -203,9 +204,9 @@ def _lstm_layer_backward(p, layer, xs, cache, dhs, h_size):
         dz[:, 2 * h_size:3 * h_size] = dc * i * (1 - gg * gg)
         dz[:, 3 * h_size:] = dh * tc * o * (1 - o)
         dc_next = dc * f
-        dWh += h_prev.T @ dz
         dh_next = dz @ Wh.T
     flat = dz_all.reshape(steps * batch, -1)
+    dWh = h_prevs.reshape(steps * batch, -1).T @ flat
     bias = flat.sum(0)
     grads = {f"Wx{layer}": xs.reshape(steps * batch, -1).T @ flat, f"Wh{layer}": dWh,
              f"bx{layer}": bias, f"bh{layer}": bias.copy()}
@@ -238,13 +239,14 @@ def _gru_layer_forward(p, layer, xs, h_size):
 def _gru_layer_backward(p, layer, xs, cache, dhs, h_size):
     steps, batch, _ = xs.shape
     Wh = p[f"Wh{layer}"]
-    dWh = np.zeros_like(Wh)
-    dbh = np.zeros(3 * h_size, DTYPE)
     dgx_all = np.empty((steps, batch, 3 * h_size), DTYPE)
-    dgh = np.empty((batch, 3 * h_size), DTYPE)
+    dgh_all = np.empty((steps, batch, 3 * h_size), DTYPE)
+    h_prevs = np.empty((steps, batch, h_size), DTYPE)
     dh_next = np.zeros((batch, h_size), DTYPE)
     for t in reversed(range(steps)):
         r, z, n, hn, h_prev = cache[t]
+        h_prevs[t] = h_prev
+        dgh = dgh_all[t]
         dh = dhs[t] + dh_next
         dn_pre = dh * (1 - z) * (1 - n * n)
         dr_pre = dn_pre * hn * r * (1 - r)
@@ -255,12 +257,12 @@ def _gru_layer_backward(p, layer, xs, cache, dhs, h_size):
         dgx[:, 2 * h_size:] = dn_pre
         dgh[:, :2 * h_size] = dgx[:, :2 * h_size]
         dgh[:, 2 * h_size:] = dn_pre * r
-        dWh += h_prev.T @ dgh
-        dbh += dgh.sum(0)
         dh_next = dh * z + dgh @ Wh.T
     flat = dgx_all.reshape(steps * batch, -1)
+    flat_h = dgh_all.reshape(steps * batch, -1)
+    dWh = h_prevs.reshape(steps * batch, -1).T @ flat_h
     grads = {f"Wx{layer}": xs.reshape(steps * batch, -1).T @ flat, f"Wh{layer}": dWh,
-             f"bx{layer}": flat.sum(0), f"bh{layer}": dbh}
+             f"bx{layer}": flat.sum(0), f"bh{layer}": flat_h.sum(0)}
     dxs = (flat @ p[f"Wx{layer}"].T).reshape(steps, batch, -1)
     return grads, dxs
 
