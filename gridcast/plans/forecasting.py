@@ -23,8 +23,6 @@ from pyspark.sql.types import (ArrayType, DoubleType, IntegerType, StringType, S
 from gridcast.models.fitting import (BLOCKWISE, DIRECT, FEATURES, SCENARIO, TARGET,
                                      ForecastSettings, forecast_group, score_group)
 from gridcast.operators import metrics
-from gridcast.operators.scalars import attach_one_row
-from gridcast.operators.scaling import fit_scaler
 from gridcast.plans import features as feature_jobs
 from gridcast.plans import market
 from gridcast.session import materialize, scratch_path, ship_package
@@ -52,20 +50,38 @@ def forecast_inputs(rows: DataFrame, keys: list[str], origins: DataFrame,
     Training rows are the last ``train_weeks`` x 168 rows before the origin;
     horizon rows the first ``horizon`` rows from it. The scaler is fitted on
     all non-null values before the origin.
+
+    Each series is ordered once: origins are slotted into it as marker rows,
+    so one running window gives every origin its position (rows before it)
+    and its running minimum and maximum. Each group then asks for exactly its
+    range of row positions through an equi-join on (series, position), so the
+    work grows with the rows the groups need, not with series x origins.
     """
-    group = [*keys, "origin"]
-    joined = rows.join(origins, keys) if keys else attach_one_row(rows, origins)
-    older = Window.partitionBy(*group).orderBy(F.col("ts").desc())
-    newer = Window.partitionBy(*group).orderBy("ts")
-    before = (joined.where(F.col("ts") < F.col("origin"))
-              .withColumn("_r", F.row_number().over(older))
-              .where(F.col("_r") <= settings.train_weeks * 168))
-    after = (joined.where(F.col("ts") >= F.col("origin"))
-             .withColumn("_r", F.row_number().over(newer))
-             .where(F.col("_r") <= settings.horizon))
-    scaler = fit_scaler(joined.where(F.col("ts") < F.col("origin")), [*FEATURES, TARGET],
-                        "minmax", keys=group)
-    return before.unionByName(after).drop("_r").join(scaler, group, "left")
+    columns = [*FEATURES, TARGET]
+    part = list(keys) or [F.lit(0)]
+    ordered = Window.partitionBy(*part).orderBy("ts", F.col("_marker").desc())
+    running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    data = rows.select(*keys, "ts", *columns, F.lit(0).alias("_marker"),
+                       F.lit(None).cast("timestamp").alias("origin"))
+    marks = origins.select(*keys, F.col("origin").alias("ts"),
+                           *[F.lit(None).cast(rows.schema[c].dataType).alias(c) for c in columns],
+                           F.lit(1).alias("_marker"), F.col("origin"))
+    both = data.unionByName(marks).withColumn(
+        "_pos", F.sum(1 - F.col("_marker")).over(running))
+    for c in columns:
+        x = F.col(c).cast("double")
+        both = (both.withColumn(f"{c}_offset", F.min(x).over(running))
+                .withColumn(f"{c}_scale", F.max(x).over(running) - F.min(x).over(running)))
+    both = materialize(both)
+    indexed = both.where(F.col("_marker") == 0).select(*keys, "_pos", "ts", *columns)
+    window_rows = settings.train_weeks * 168
+    wanted = (both.where(F.col("_marker") == 1)
+              .select(*keys, "origin", *[f"{c}_{k}" for c in columns for k in ("offset", "scale")],
+                      F.explode(F.sequence(F.greatest(F.col("_pos") - window_rows + 1, F.lit(1)),
+                                           F.col("_pos") + settings.horizon)).alias("_pos")))
+    return (wanted.join(indexed, [*keys, "_pos"]).drop("_pos")
+            .select(*keys, "ts", *columns, "origin",
+                    *[f"{c}_{k}" for c in columns for k in ("offset", "scale")]))
 
 
 def run_forecasts(inputs: DataFrame, keys: list[str], settings: ForecastSettings) -> DataFrame:

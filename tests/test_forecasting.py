@@ -143,3 +143,36 @@ def test_wind_band_approx_within_rank_tolerance(spark, small):
         for q, got in ((0.0001, row["wind_min"]), (0.999, row["wind_max"])):
             ranks = np.nonzero(np.isclose(values, got))[0]
             assert ranks.size and np.min(np.abs(ranks - q * (n - 1))) <= 0.001 * n + 1e-9
+
+
+def _inputs_by_brute_force(rows, keys, origins, settings):
+    """Every series joined with every origin, then cut by ranking rows."""
+    from pyspark.sql import Window
+    from gridcast.operators.scaling import fit_scaler
+    group = [*keys, "origin"]
+    joined = rows.join(origins, keys)
+    older = Window.partitionBy(*group).orderBy(F.col("ts").desc())
+    newer = Window.partitionBy(*group).orderBy("ts")
+    before = (joined.where(F.col("ts") < F.col("origin"))
+              .withColumn("_r", F.row_number().over(older))
+              .where(F.col("_r") <= settings.train_weeks * 168))
+    after = (joined.where(F.col("ts") >= F.col("origin"))
+             .withColumn("_r", F.row_number().over(newer)).where(F.col("_r") <= settings.horizon))
+    scaler = fit_scaler(joined.where(F.col("ts") < F.col("origin")),
+                        [*fitting.FEATURES, fitting.TARGET], "minmax", keys=group)
+    return before.unionByName(after).drop("_r").join(scaler, group, "left")
+
+
+def test_forecast_inputs_match_brute_force(spark, small, zone_rows):
+    origin = features.default_origin(spark, small)
+    # Three origins per series, one of them between rows, and a second series.
+    rows = zone_rows.select("zone", "ts", *fitting.FEATURES, fitting.TARGET)
+    rows = rows.unionByName(rows.where(F.hour("ts") != 5).withColumn("zone", F.lit("Y")))
+    origins = spark.createDataFrame(
+        [(z, o) for z in ("Z", "Y") for o in (origin, origin - dt.timedelta(days=3),
+                                              origin - dt.timedelta(days=1, minutes=30))],
+        "zone string, origin timestamp")
+    settings = replace(SMALL_DIRECT, train_weeks=2, horizon=30)
+    fast = forecasting.forecast_inputs(rows, ["zone"], origins, settings)
+    slow = _inputs_by_brute_force(rows, ["zone"], origins, settings).select(*fast.columns)
+    assert spark_rows(fast) == spark_rows(slow)
