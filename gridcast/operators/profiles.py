@@ -54,3 +54,16 @@ def wind_band(df: DataFrame, value: str = "wind_weighted", exact: bool = True,
 def wind_scenario(wind_min, wind_max, factor):
     """``min + factor * (max - min)``; exactly 0 when the factor is 0."""
     return F.when(factor == 0, F.lit(0.0)).otherwise(wind_min + factor * (wind_max - wind_min))
+
+
+def describe(df, columns, keys=()):
+    """Per series: count, mean, sample std, min, exact quartiles and max of each
+    column (non-null values; quartiles interpolate between order statistics)."""
+    aggs = []
+    for c in columns:
+        q = F.percentile(c, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
+        aggs += [F.count(c).alias(f"{c}_count"), F.avg(c).alias(f"{c}_mean"),
+                 F.stddev_samp(c).alias(f"{c}_std"), F.min(c).alias(f"{c}_min"),
+                 q[0].alias(f"{c}_q25"), q[1].alias(f"{c}_q50"), q[2].alias(f"{c}_q75"),
+                 F.max(c).alias(f"{c}_max")]
+    return df.groupBy(*keys).agg(*aggs)

@@ -145,3 +145,20 @@ def weight_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Audit yearly regional weights and list data years that have none."""
     return build_weight_audit(read_table(spark, folder, "region_weights"),
                               read_table(spark, folder, "weather_archive"))
+
+
+def build_site_daily_completeness(snapshot: DataFrame) -> DataFrame:
+    """Per site and UTC day of the current archive: stored hours, hours with all
+    four measures present, and the share of the day's 24 hours that are complete."""
+    complete = (F.col("temperature").isNotNull() & F.col("wind_speed").isNotNull()
+                & F.col("sunshine_s").isNotNull() & F.col("gti").isNotNull())
+    return (snapshot.groupBy("site_id", F.to_date("ts").alias("day"))
+            .agg(F.count(F.lit(1)).alias("stored_hours"),
+                 F.count(F.when(complete, F.lit(1))).alias("complete_hours"))
+            .withColumn("completeness", F.col("complete_hours") / F.lit(24.0)))
+
+
+def site_daily_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily ingest check: how complete each site's stored day is."""
+    from gridcast.plans.weather import archive_snapshot
+    return build_site_daily_completeness(archive_snapshot(spark, folder))

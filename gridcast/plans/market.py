@@ -254,3 +254,18 @@ def payload_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return (weather.select(F.lit("weather_payloads").alias("source_table"), "*")
             .unionByName(market.select(F.lit("market_payloads").alias("source_table"), "*"))
             .select("source_table", "fetch_id", "endpoint", "status", "fetched_at", "reason"))
+
+
+def build_residual_load(wide: DataFrame) -> DataFrame:
+    """Load minus solar and wind generation per country and hour, the demand
+    the dispatchable plants must cover; NULL when load or any of the three
+    renewable types is missing."""
+    residual = F.col("load") - F.col("solar") - F.col("wind_onshore") - F.col("wind_offshore")
+    renewable_share = F.when(F.col("load") > 0, (F.col("load") - residual) / F.col("load"))
+    return wide.select("country", "ts", "load", "solar", "wind_onshore", "wind_offshore",
+                       residual.alias("residual_load"), renewable_share.alias("renewable_share"))
+
+
+def residual_load_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly residual load per country from the generation payloads."""
+    return build_residual_load(generation_wide(spark, folder))

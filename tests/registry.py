@@ -94,3 +94,8 @@ from gridcast.streaming import archive_refresh as refresh  # noqa: E402
 JOBS.update({
     "archive_refresh": refresh.archive_refresh,
 })
+
+JOBS.update({
+    "site_daily_completeness": audits.site_daily_completeness,
+    "residual_load_hourly": market.residual_load_hourly,
+})

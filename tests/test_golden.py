@@ -294,3 +294,26 @@ def test_to_utc_reads_wall_clock(spark):
     df = spark.createDataFrame([(dt.datetime(2025, 7, 1, 12, 0),)], "t timestamp_ntz")
     assert df.select(to_utc(F.col("t"), "Europe/Berlin")).first()[0] == dt.datetime(2025, 7, 1, 10, 0)
     assert df.select(to_utc(F.col("t"))).first()[0] == dt.datetime(2025, 7, 1, 12, 0)
+
+
+def test_dimension_tables_from_mappings(spark):
+    from gridcast.sources.dimensions import sites_from_mapping, weights_from_mappings
+    sites = spark.createDataFrame([({"B": [[1.0, 2.0]], "A": [[3.0, 4.0], [5.0, 6.0]]},)],
+                                  "sites map<string, array<array<double>>>")
+    got = [tuple(r) for r in sites_from_mapping(sites).orderBy("site_id").collect()]
+    assert got == [(1, "A", 3.0, 4.0), (2, "A", 5.0, 6.0), (3, "B", 1.0, 2.0)]
+    sun = spark.createDataFrame([({2025: {"A": 0.6, "B": 0.4}},)], "weights map<int, map<string, double>>")
+    wind = spark.createDataFrame([({2025: {"A": 0.5, "B": 0.3, "SEA": 0.2}},)],
+                                 "weights map<int, map<string, double>>")
+    rows = sorted(tuple(r) for r in weights_from_mappings(sun, wind).collect())
+    assert rows == [(2025, "A", 0.6, 0.5), (2025, "B", 0.4, 0.3), (2025, "SEA", None, 0.2)]
+
+
+def test_describe_series(spark):
+    from gridcast.operators.profiles import describe
+    df = spark.createDataFrame([("Z", float(v)) for v in (1, 2, 3, 4)] + [("Z", None)],
+                               "zone string, price double")
+    row = describe(df, ["price"], ["zone"]).first()
+    assert (row["price_count"], row["price_mean"], row["price_min"], row["price_max"]) == (4, 2.5, 1.0, 4.0)
+    assert (row["price_q25"], row["price_q50"], row["price_q75"]) == (1.75, 2.5, 3.25)
+    assert row["price_std"] == pytest.approx(1.2909944)
