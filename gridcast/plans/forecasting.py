@@ -342,17 +342,3 @@ def backtest_models(spark: SparkSession, folder: str, origin=None, seed: int = 0
              .select("zone", "model", "ts", "actual", "prediction"))
     return metrics.scorecard(pairs, ["zone", "model"]).select(
         "zone", "model", "rmse", "mae", "residual_std", "r2", "market_std", "relative_rmse")
-
-
-def block_epochs_table(spark: SparkSession, settings: ForecastSettings = BLOCKWISE) -> DataFrame:
-    """The epoch schedule of a blockwise run (for inspection)."""
-    from gridcast.models.fitting import block_bounds, block_epochs
-    rows = [(b, s, e, block_epochs(settings, b))
-            for b, (s, e) in enumerate(block_bounds(settings, settings.horizon), start=1)]
-    return spark.createDataFrame(rows, "block_no int, start_offset int, end_offset int, epochs int")
-
-
-__all__ = ["direct_forecast", "blockwise_forecast", "fit_forecaster", "score_saved_model",
-           "scenario_forecast", "scenario_comparison", "run_scenarios", "backtest_models",
-           "forecast_mlp", "forecast_lstm", "forecast_gru", "forecast_attention_lstm",
-           "dt"]
