@@ -229,9 +229,11 @@ def compact_archive(spark: SparkSession, folder: str, output: str | None = None,
     from gridcast.sources.tables import read_archive, table_path
     archive = read_archive(spark, archive_path or table_path(folder, "weather_archive"))
     output = output or scratch_path(spark, "compact-archive")
+    # Range partitioning on (month, site_id, ts): each task writes a contiguous
+    # slice of one or two months, and a large month spreads over many tasks.
     (build_compact_archive(archive)
-     .repartition("month")
-     .sortWithinPartitions("site_id", "ts")
+     .repartitionByRange("month", "site_id", "ts")
+     .sortWithinPartitions("month", "site_id", "ts")
      .write.mode("errorifexists").partitionBy("month").parquet(output))
     written = spark.read.parquet(output) if _has_data(spark, output) else None
     if written is None:

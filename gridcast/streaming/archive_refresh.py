@@ -34,8 +34,12 @@ def merge_archive(archive: DataFrame, new_rows: DataFrame) -> DataFrame:
 
 
 def write_version(df: DataFrame, path: str) -> DataFrame:
-    """Write a merged archive as a new version folder and return the written copy."""
-    df.repartition("site_id").sortWithinPartitions("site_id", "ts") \
+    """Write a merged archive as a new version folder and return the written copy.
+
+    Range partitioning on (site_id, ts) keeps each file to a contiguous run of
+    sites and hours while splitting a hot site over several tasks.
+    """
+    df.repartitionByRange("site_id", "ts").sortWithinPartitions("site_id", "ts") \
       .write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.schema(WEATHER_ARCHIVE).parquet(path)
 
