@@ -11,7 +11,6 @@ the model table and the training-loss table.
 
 from __future__ import annotations
 
-import datetime as dt
 from dataclasses import replace
 
 import pandas as pd
@@ -26,7 +25,6 @@ from gridcast.operators import metrics
 from gridcast.plans import features as feature_jobs
 from gridcast.plans import market
 from gridcast.session import materialize, scratch_path, ship_package
-from gridcast.sources.tables import read_table
 
 RESULT_COLUMNS = ["ts", "offset", "gti_weighted", "wind_weighted", "is_weekend", "real",
                   "prediction"]
