@@ -340,3 +340,32 @@ def backtest_models(spark: SparkSession, folder: str, origin=None, seed: int = 0
              .select("zone", "model", "ts", "actual", "prediction"))
     return metrics.scorecard(pairs, ["zone", "model"]).select(
         "zone", "model", "rmse", "mae", "residual_std", "r2", "market_std", "relative_rmse")
+
+
+def backtest_history(spark: SparkSession, folder: str, days: int = 7, end_origin=None,
+                     seed: int = 0, store: str | None = None, **settings) -> DataFrame:
+    """Forecast skill over time: the blockwise forecaster trained and scored at
+    one origin per day for ``days`` days up to ``end_origin``, for every zone.
+
+    Every (zone, origin) is one group; inputs are cut by row position, so the
+    job reads only the rows its groups need however many origins it covers.
+    Output: one row per zone and origin with RMSE, MAE and R squared of the
+    horizon against the market price.
+    """
+    import datetime as dt
+    chosen = replace(BLOCKWISE, seed=seed, **settings)
+    end_origin = end_origin or feature_jobs.default_origin(spark, folder)
+    rows = feature_jobs.zone_model_tables(spark, folder)
+    stamps = F.array(*[F.lit(end_origin - dt.timedelta(days=d)).cast("timestamp")
+                       for d in range(days)])
+    origins = rows.select("zone").distinct().select("zone", F.explode(stamps).alias("origin"))
+    present = rows.select("zone", F.col("ts").alias("origin"))
+    origins = origins.join(present, ["zone", "origin"], "left_semi")
+    output = run_forecasts(forecast_inputs(rows, ["zone"], origins, chosen), ["zone"], chosen)
+    save_run(output, ["zone"], store or scratch_path(spark, "backtest-history"))
+    prices = market.hourly_prices(spark, folder).select("zone", "ts", F.col("price").alias("actual"))
+    pairs = (results_of(output, ["zone"]).where(F.col("offset") >= 0)
+             .join(prices, ["zone", "ts"], "left")
+             .select("zone", "origin", "ts", "actual", "prediction"))
+    return metrics.scorecard(pairs, ["zone", "origin"]).select(
+        "zone", "origin", "rmse", "mae", "r2", "relative_rmse")

@@ -176,3 +176,13 @@ def test_forecast_inputs_match_brute_force(spark, small, zone_rows):
     fast = forecasting.forecast_inputs(rows, ["zone"], origins, settings)
     slow = _inputs_by_brute_force(rows, ["zone"], origins, settings).select(*fast.columns)
     assert spark_rows(fast) == spark_rows(slow)
+
+
+def test_backtest_history_one_row_per_zone_and_origin(spark, small):
+    origin = features.default_origin(spark, small)
+    out = forecasting.backtest_history(spark, small, days=2, end_origin=origin, hidden_size=6,
+                                       initial_epochs=2, floor_epochs=1, decay=1).toPandas()
+    zones = features.zone_model_tables(spark, small).select("zone").distinct().count()
+    assert len(out) == 2 * zones
+    assert out.groupby("zone")["origin"].nunique().eq(2).all()
+    assert np.isfinite(out["rmse"]).all() and (out["rmse"] >= out["mae"]).all()
