@@ -345,20 +345,48 @@ def loss_and_grad(name: str, pred, target):
     raise ValueError(f"unknown loss {name!r}; choose one of {LOSS_NAMES}")
 
 
+def packed(params: dict[str, np.ndarray]):
+    """One contiguous buffer holding every parameter, and the parameters as
+    views into it, so optimiser updates run as a few whole-buffer operations."""
+    flat = np.concatenate([v.ravel() for v in params.values()]).astype(DTYPE)
+    views, pos = {}, 0
+    for k, v in params.items():
+        views[k] = flat[pos:pos + v.size].reshape(v.shape)
+        pos += v.size
+    return flat, views
+
+
 class Adam:
+    """Adam on a packed parameter buffer (see :func:`packed`)."""
+
     def __init__(self, params, lr: float, b1: float = 0.9, b2: float = 0.999, eps: float = 1e-8):
         self.lr, self.b1, self.b2, self.eps, self.t = lr, b1, b2, eps, 0
-        self.m = {k: np.zeros_like(v) for k, v in params.items()}
-        self.v = {k: np.zeros_like(v) for k, v in params.items()}
+        self.flat, self.params = packed(params)
+        self.grad, self.grad_views = packed({k: np.zeros_like(v) for k, v in params.items()})
+        self.m = np.zeros_like(self.flat)
+        self.v = np.zeros_like(self.flat)
+        self._tmp = np.empty_like(self.flat)
 
     def step(self, params, grads):
+        """Update ``self.params`` (views of the packed buffer) in place."""
+        for k, g in grads.items():
+            self.grad_views[k][...] = g
         self.t += 1
         c1 = 1 - self.b1 ** self.t
         c2 = 1 - self.b2 ** self.t
-        for k, g in grads.items():
-            self.m[k] = self.b1 * self.m[k] + (1 - self.b1) * g
-            self.v[k] = self.b2 * self.v[k] + (1 - self.b2) * g * g
-            params[k] -= (self.lr * (self.m[k] / c1) / (np.sqrt(self.v[k] / c2) + self.eps)).astype(DTYPE)
+        g, tmp = self.grad, self._tmp
+        self.m *= self.b1
+        self.m += (1 - self.b1) * g
+        np.multiply(g, g, out=tmp)
+        self.v *= self.b2
+        tmp *= (1 - self.b2)
+        self.v += tmp
+        np.divide(self.v, c2, out=tmp)
+        np.sqrt(tmp, out=tmp)
+        tmp += self.eps
+        np.divide(self.m, tmp, out=tmp)
+        tmp *= self.lr / c1
+        self.flat -= tmp
 
 
 def train(spec: NetworkSpec, x, y, *, epochs: int, lr: float, batch_size: int, loss: str,
@@ -373,6 +401,7 @@ def train(spec: NetworkSpec, x, y, *, epochs: int, lr: float, batch_size: int, l
     rng = np.random.default_rng(seed)
     params = params if params is not None else init_params(spec, rng)
     opt = Adam(params, lr)
+    params = opt.params
     x = np.asarray(x, DTYPE)
     y = np.asarray(y, DTYPE)
     history = []
