@@ -26,7 +26,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridcast.sources.schemas import WEATHER_PAYLOADS
+from gridcast.sources.schemas import MARKET_PAYLOADS, WEATHER_PAYLOADS
 
 # Hourly variables requested per weather endpoint, and the panel tilt in degrees.
 WEATHER_VARIABLES = {
@@ -83,42 +83,50 @@ def attempt_id(url: str, requested_at: str, attempt: int) -> int:
     return int.from_bytes(digest, "big") & 0x7FFF_FFFF_FFFF_FFFF
 
 
+def market_requests(plan: DataFrame) -> DataFrame:
+    """Request rows from a market request plan (area_code, endpoint, start_date,
+    end_date, url), in the shape :func:`fetch_payloads` stores as market payloads."""
+    return plan.select(F.col("area_code").alias("area"), "endpoint", "start_date", "end_date", "url")
+
+
 def _fetch_partition(batches: Iterator[pd.DataFrame], transport, policy: FetchPolicy,
-                     clock, sleep) -> Iterator[pd.DataFrame]:
+                     clock, sleep, columns: list[str]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         out = []
-        for req in batch.itertuples(index=False):
+        for req in batch.to_dict("records"):
             started = clock().isoformat()
             for attempt in range(1, policy.attempts + 1):
-                status, body = transport(req.url)
-                out.append({"fetch_id": attempt_id(req.url, started, attempt),
-                            "site_id": req.site_id, "endpoint": req.endpoint,
-                            "requested_lat": req.requested_lat,
-                            "requested_lon": req.requested_lon,
-                            "start_date": req.start_date, "end_date": req.end_date,
+                status, body = transport(req["url"])
+                row = {k: v for k, v in req.items() if k in columns}
+                row.update({"fetch_id": attempt_id(req["url"], started, attempt),
                             "fetched_at": clock(), "status": status, "body": body})
+                out.append(row)
                 if status == 200:
                     break
                 if attempt < policy.attempts:
                     sleep(policy.backoff_s * 2 ** (attempt - 1))
             if policy.pause_s:
                 sleep(policy.pause_s)
-        yield pd.DataFrame(out, columns=WEATHER_PAYLOADS.fieldNames())
+        yield pd.DataFrame(out, columns=columns)
 
 
 def fetch_payloads(requests: DataFrame, transport: Callable[[str], tuple[int | None, str | None]],
                    policy: FetchPolicy = FetchPolicy(), parallelism: int | None = None,
                    clock: Callable[[], dt.datetime] | None = None,
                    sleep: Callable[[float], None] = time.sleep) -> DataFrame:
-    """One payload row per attempt for every request row (weather payload schema).
+    """One payload row per attempt for every request row.
 
+    Weather requests (with ``site_id``) give rows of the weather payload
+    schema, market requests (with ``area``) rows of the market payload schema.
     Write the result to storage right away and decode from there: a task retry
     would otherwise fetch again.
     """
     from gridcast.session import ship_package
     ship_package(requests.sparkSession)
+    schema = WEATHER_PAYLOADS if "site_id" in requests.columns else MARKET_PAYLOADS
+    columns = schema.fieldNames()
     clock = clock or (lambda: dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
     if parallelism:
         requests = requests.repartition(parallelism)
     return requests.mapInPandas(
-        lambda it: _fetch_partition(it, transport, policy, clock, sleep), WEATHER_PAYLOADS)
+        lambda it: _fetch_partition(it, transport, policy, clock, sleep, columns), schema)

@@ -90,3 +90,30 @@ def test_read_workbooks_feeds_annual_shares(spark):
     assert (2, 1, "40.1") in got and (0, 0, "title") in got and len(got) == 7
     shares = sorted((r["year"], r["category"], r["share"]) for r in build_annual_shares(cells).collect())
     assert shares == [(2016, "generation", None), (2016, "load", 40.1)]
+
+
+class PriceTransport:
+    """Made-up price service for the test: two quarter-hours per request."""
+
+    def __call__(self, url):
+        if "bzn=ZZ-9" in url:
+            return 404, '{"detail":"Not Found"}'
+        return 200, json.dumps({"unix_seconds": [1767225600, 1767226500], "price": [10.0, 20.0]})
+
+
+def test_fetch_market_requests(spark, small):
+    from gridcast.plans.market import build_hourly_prices, market_request_plan
+    from gridcast.sources.fetch import market_requests
+    from gridcast.sources.market_payloads import classify_market_payloads, resolve_areas
+    from gridcast.sources.tables import read_table
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    plan = market_request_plan(spark, small, base_url="https://market.example/api",
+                               end_date="2026-01-02", start_date="2026-01-01")
+    requests = market_requests(plan.where(F.col("endpoint") == "price"))
+    payloads = fetch_payloads(requests, PriceTransport(), FetchPolicy(attempts=1), sleep=lambda s: None)
+    assert payloads.columns == read_table(spark, small, "market_payloads").columns
+    classified = resolve_areas(classify_market_payloads(payloads),
+                               read_table(spark, small, "market_areas"), "bidding_zone")
+    hourly = build_hourly_prices(classified).collect()
+    zones = plan.where(F.col("endpoint") == "price").count()
+    assert len(hourly) == zones and all(r["price"] == 15.0 and r["n_values"] == 2 for r in hourly)
