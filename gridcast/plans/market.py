@@ -17,7 +17,7 @@ from gridcast.operators.resample import hourly_mean, latest_values, resample_mea
 from gridcast.sources.market_payloads import (classify_market_payloads, generation_points,
                                               market_rejects, price_points, resolve_areas,
                                               trimmed)
-from gridcast.sources.tables import read_table
+from gridcast.sources.tables import read_table, spread_payloads
 
 # Production types that get their own column in the wide generation table
 # (type name as sent, column name).
@@ -35,7 +35,7 @@ GENERATION_COLUMNS = [
 
 def _payloads(spark: SparkSession, folder: str, endpoint: str, kind: str) -> DataFrame:
     payloads = read_table(spark, folder, "market_payloads").where(F.col("endpoint") == endpoint)
-    return resolve_areas(classify_market_payloads(payloads),
+    return resolve_areas(classify_market_payloads(spread_payloads(payloads)),
                          read_table(spark, folder, "market_areas"), kind)
 
 

@@ -15,7 +15,7 @@ from gridcast.operators.dedup import keep_first, keep_latest
 from gridcast.operators.rollup import (attach_region, attach_weights, national_rollup,
                                        region_hourly_means, weighted_features)
 from gridcast.sources.schemas import WEATHER_ARCHIVE
-from gridcast.sources.tables import read_table, with_nan_as_null
+from gridcast.sources.tables import read_table, spread_payloads, with_nan_as_null
 from gridcast.sources.weather_payloads import (classify_weather_payloads, explode_weather,
                                                hub_height_wind)
 
@@ -136,7 +136,7 @@ def build_national_forecast(forecast_rows: DataFrame, sites: DataFrame,
 
 def decoded_forecast_rows(spark: SparkSession, folder: str) -> DataFrame:
     payloads = read_table(spark, folder, "weather_payloads").where(F.col("endpoint") == "forecast")
-    return explode_weather(classify_weather_payloads(payloads), "forecast")
+    return explode_weather(classify_weather_payloads(spread_payloads(payloads)), "forecast")
 
 
 def national_weather_forecast(spark: SparkSession, folder: str) -> DataFrame:
