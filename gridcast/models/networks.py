@@ -20,7 +20,12 @@ DTYPE = np.float32
 
 
 def _sigmoid(z):
-    return 0.5 * (1.0 + np.tanh(0.5 * z))
+    """Logistic function via tanh, computed in one temporary."""
+    out = z * 0.5
+    np.tanh(out, out=out)
+    out += 1.0
+    out *= 0.5
+    return out
 
 
 def _uniform(rng, bound, shape):
