@@ -317,3 +317,21 @@ def test_describe_series(spark):
     assert (row["price_count"], row["price_mean"], row["price_min"], row["price_max"]) == (4, 2.5, 1.0, 4.0)
     assert (row["price_q25"], row["price_q50"], row["price_q75"]) == (1.75, 2.5, 3.25)
     assert row["price_std"] == pytest.approx(1.2909944)
+
+
+def test_monthly_and_yearly_resample_fill_gaps(spark):
+    rows = spark.createDataFrame([("Z", dt.datetime(2024, 1, 31, 5), 1.0),
+                                  ("Z", dt.datetime(2024, 3, 1, 5), 3.0),
+                                  ("Z", dt.datetime(2026, 7, 1, 0), 5.0)],
+                                 "zone string, ts timestamp, price double")
+    out = resample_mean(rows, ["zone"], "price", ["month", "year", "day"])
+    months = [(r["period_end"], r["price"], r["n_hours"])
+              for r in out.where("freq = 'month'").orderBy("period_end").collect()]
+    assert months[:3] == [(dt.date(2024, 1, 31), 1.0, 1), (dt.date(2024, 2, 29), None, 0),
+                          (dt.date(2024, 3, 31), 3.0, 1)]
+    assert len(months) == 31 and months[-1] == (dt.date(2026, 7, 31), 5.0, 1)
+    years = [(r["period_end"], r["n_hours"]) for r in out.where("freq = 'year'").orderBy("period_end").collect()]
+    assert years == [(dt.date(2024, 12, 31), 2), (dt.date(2025, 12, 31), 0), (dt.date(2026, 12, 31), 1)]
+    days = out.where("freq = 'day'")
+    assert days.count() == (dt.date(2026, 7, 1) - dt.date(2024, 1, 31)).days + 1
+    assert days.where("n_hours > 0").count() == 3
