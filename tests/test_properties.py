@@ -87,3 +87,48 @@ def test_future_prices_cannot_change_a_forecast():
         pa = a.loc[a["kind"] == "result", "prediction"].to_numpy()
         pb = b.loc[b["kind"] == "result", "prediction"].to_numpy()
         assert np.array_equal(pa, pb, equal_nan=True)
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.tuples(st.integers(1, 3), st.integers(0, 60)), min_size=1, max_size=60))
+def test_missing_runs_match_calendar_difference(spark, rows):
+    from gridcast.operators.quality import missing_runs
+    base = dt.datetime(2025, 3, 29)
+    df = spark.createDataFrame([(s, base + dt.timedelta(hours=h)) for s, h in rows],
+                               "site_id long, ts timestamp")
+    got = sorted((r["site_id"], r["gap_start"], r["gap_end"], r["n_hours"])
+                 for r in missing_runs(df, ["site_id"]).collect())
+    want = []
+    for site in sorted({s for s, _ in rows}):
+        hours = sorted({h for s, h in rows if s == site})
+        missing = [h for h in range(hours[0], hours[-1] + 1) if h not in set(hours)]
+        start = None
+        for i, h in enumerate(missing):
+            if start is None:
+                start = h
+            if i + 1 == len(missing) or missing[i + 1] != h + 1:
+                want.append((site, base + dt.timedelta(hours=start), base + dt.timedelta(hours=h),
+                             h - start + 1))
+                start = None
+    assert got == sorted(want)
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.tuples(st.integers(1, 2), st.integers(0, 5), st.integers(0, 3),
+                          st.integers(0, 3), st.one_of(st.none(), st.floats(-5, 5))),
+                min_size=1, max_size=40))
+def test_keep_latest_matches_brute_force(spark, rows):
+    from gridcast.operators.dedup import keep_latest
+    # (site, hour, call, batch) decides; rows equal on the ordering keys are made identical copies.
+    canonical = {}
+    for s, h, call, batch, v in rows:
+        canonical.setdefault((s, h, call, batch), v)
+    data = [(s, h, call, batch, canonical[(s, h, call, batch)]) for s, h, call, batch, _ in rows]
+    df = spark.createDataFrame(data, "site int, hour int, call int, batch int, v double")
+    got = sorted(tuple(r) for r in keep_latest(df, ["site", "hour"], ["call", "batch"]).collect())
+    best = {}
+    for row in data:
+        key = row[:2]
+        if key not in best or row[2:4] > best[key][2:4]:
+            best[key] = row
+    assert got == sorted(best.values())
