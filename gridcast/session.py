@@ -121,3 +121,25 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
     spark.sparkContext.addPyFile(local)
     _SHIPPED.add(key)
+
+
+def cluster_settings(total_cores: int, advisory_partition_mb: int = 128,
+                     input_split_mb: int = 256) -> dict[str, str]:
+    """Session settings for a large cluster.
+
+    About three shuffle partitions per core as the starting count (adaptive
+    execution coalesces small ones and splits skewed ones), shuffle partitions
+    sized near ``advisory_partition_mb`` so they fit executor memory without
+    spilling, and input splits of ``input_split_mb``.
+    """
+    if total_cores < 1:
+        raise ValueError("total_cores must be positive")
+    mb = 1024 * 1024
+    return {
+        "spark.sql.shuffle.partitions": str(3 * total_cores),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(advisory_partition_mb * mb),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * advisory_partition_mb * mb),
+        "spark.sql.files.maxPartitionBytes": str(input_split_mb * mb),
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+    }

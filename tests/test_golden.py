@@ -335,3 +335,12 @@ def test_monthly_and_yearly_resample_fill_gaps(spark):
     days = out.where("freq = 'day'")
     assert days.count() == (dt.date(2026, 7, 1) - dt.date(2024, 1, 31)).days + 1
     assert days.where("n_hours > 0").count() == 3
+
+
+def test_cluster_settings():
+    from gridcast.session import cluster_settings
+    conf = cluster_settings(4000)
+    assert conf["spark.sql.shuffle.partitions"] == "12000"
+    assert int(conf["spark.sql.files.maxPartitionBytes"]) == 256 * 1024 * 1024
+    with pytest.raises(ValueError):
+        cluster_settings(0)
