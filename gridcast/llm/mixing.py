@@ -80,7 +80,7 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most_repeats: i
 
 def _finish(repeat: Column) -> Column:
     """Finish time of a document's copy number ``repeat``, from 0; every source meets its target at 1."""
-    return (F.col("sent") + repeat * F.col("source_size")) / F.col("target")
+    return F.try_divide(F.col("sent") + repeat * F.col("source_size"), F.col("target"))
 
 
 def _cut(sent: DataFrame, ranges: int, most_repeats: int) -> float:
