@@ -27,7 +27,7 @@ STATE = "struct<text: string, source: string, lang: string>"
 def inserts(docs: DataFrame) -> DataFrame:
     """(before, after) changes that add every row of ``docs``."""
     return docs.select(F.lit(None).cast(STATE).alias("before"),
-                       F.struct(*[F.col(c).cast("string") for c in ("text", "source", "lang")]).alias("after"))
+                       F.struct(*[F.col(c).cast("string").alias(c) for c in ("text", "source", "lang")]).alias("after"))
 
 
 def signed_counts(changes: DataFrame, rank_file: str, version: str) -> DataFrame:
