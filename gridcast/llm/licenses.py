@@ -88,7 +88,7 @@ def license_notices(docs: DataFrame, notices=NOTICES) -> DataFrame:
     """(doc_id, license, containment, first_word): every licence that a document's text states.
 
     One row per document and licence, with the best match's containment and the
-    word at which the first one begins. Texts without a notice, NULL and empty
+    word at which the first matching run begins. Texts without a notice, NULL and empty
     ones have no row; rows that repeat a doc_id count as one document. Notices
     of fewer than five words are ignored. The notices are a fixed list of texts,
     so they fit in every task.

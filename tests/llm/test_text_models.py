@@ -82,7 +82,7 @@ def test_license_notices(spark, docs, no_docs):
              "Released under the MIT License. Licensed under CC BY-NC 4.0."]
     table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = {(r["doc_id"], r["license"]): r["first_word"] for r in licenses.license_notices(table).collect()}
-    assert found == {(0, "MIT"): 270, (1, "Apache-2.0"): 0, (5, "MIT"): 0, (6, "MIT"): 0, (6, "CC-BY-NC-4.0"): 5}
+    assert found == {(0, "MIT"): 270, (1, "Apache-2.0"): 0, (5, "MIT"): 7, (6, "MIT"): 0, (6, "CC-BY-NC-4.0"): 5}
     assert licenses.license_notices(no_docs).count() == 0 == licenses.license_notices(docs).count()
 
 
