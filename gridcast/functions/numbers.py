@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 def parse_decimal(text: Column) -> Column:
     """Text as a number with '.' as decimal separator, surrounding blanks ignored;
     anything else gives NULL."""
-    return F.regexp_replace(text, r"^\s+|\s+$", "").try_cast("double")
+    bare = F.regexp_replace(text, r"^\s+|\s+$", "")
+    return F.when(bare.rlike(r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"), bare.try_cast("double"))
 
 
 def german_money(value: Column) -> Column:

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
-from gridcast.defaults import remembered
 from gridcast.functions.timefmt import day_name, is_weekend, local_wall_clock
 from gridcast.operators.profiles import peak_profile, wind_band, wind_scenario
 from gridcast.operators.quality import span_report
@@ -47,13 +46,11 @@ HORIZON_HOURS = 168
 
 def default_origin(spark: SparkSession, folder: str) -> dt.datetime:
     """Backtest origin: midnight UTC of the last market refresh, minus eight days."""
-    def compute():
-        row = read_table(spark, folder, "market_payloads").agg(
-            F.date_trunc("day", F.max("fetched_at")).alias("d")).first()
-        if row is None or row["d"] is None:
-            raise ValueError("no market payloads to take a refresh time from")
-        return row["d"] - dt.timedelta(days=ORIGIN_DAYS_BEFORE_REFRESH)
-    return remembered(spark, folder, "default_origin", compute)
+    row = read_table(spark, folder, "market_payloads").agg(
+        F.date_trunc("day", F.max("fetched_at")).alias("d")).first()
+    if row is None or row["d"] is None:
+        raise ValueError("no market payloads to take a refresh time from")
+    return row["d"] - dt.timedelta(days=ORIGIN_DAYS_BEFORE_REFRESH)
 
 
 def require_utc_key(df: DataFrame, name: str, ts: str = "ts") -> DataFrame:
@@ -106,9 +103,9 @@ def feature_freshness(spark: SparkSession, folder: str, zone: str | None = None)
 def _audit_row(df: DataFrame, name: str) -> DataFrame:
     spans = span_report(df.withColumn("_one", F.lit(1)), ["_one"])
     counts = df.agg(F.count(F.lit(1)).alias("n_rows")).withColumn("_one", F.lit(1))
-    return (spans.join(counts, "_one")
+    return (counts.join(spans, "_one", "left")
             .select(F.lit(name).alias("input_name"), "n_rows",
-                    (F.col("n_rows") - F.col("present_hours")).alias("n_removed"),
+                    (F.col("n_rows") - F.coalesce("present_hours", F.lit(0))).alias("n_removed"),
                     "first_ts", "last_ts", "missing_hours"))
 
 
@@ -132,20 +129,24 @@ def feature_audit(spark: SparkSession, folder: str, zone: str | None = None) ->
                     "missing_hours", "overlap_hours"))
 
 
+def per_zone(series: DataFrame, prices: DataFrame) -> DataFrame:
+    """The hourly ``series`` once for every zone in ``prices``: each zone's hours are listed and
+    joined to the series by hour."""
+    bounds = series.agg(F.min("ts").alias("_lo"), F.max("ts").alias("_hi"))
+    hours = attach_one_row(prices.select("zone").distinct(), bounds).select(
+        "zone", F.explode(F.sequence("_lo", "_hi", F.expr("INTERVAL 1 HOUR"))).alias("ts"))
+    return hours.join(series, "ts")
+
+
 def zone_weather_price_hourly(spark: SparkSession, folder: str) -> DataFrame:
     """For every bidding zone with prices and every hour: national weather and price.
 
-    The history is repeated once per known bidding zone (a fixed dimension),
-    full-joined to the zone prices on (zone, ts), and restricted to zones that
-    have prices.
+    Hours with a price but no weather, or the reverse, stay with what they have.
     """
     history = weather.national_weather_history(spark, folder).select(
         "ts", "gti_weighted", "wind_weighted", "sunshine_weighted", "temperature")
     prices = materialize(market.hourly_prices(spark, folder).select("zone", "ts", "price"))
-    zones = market.bidding_zone_codes(spark, folder)
-    weather_rows = history.withColumn("zone", F.explode(F.array(*[F.lit(z) for z in zones])))
-    return (weather_rows.join(prices, ["zone", "ts"], "full")
-            .join(prices.select("zone").distinct(), "zone", "left_semi")
+    return (per_zone(materialize(history), prices).join(prices, ["zone", "ts"], "full")
             .select("zone", "ts", "gti_weighted", "wind_weighted", "sunshine_weighted",
                     "temperature", "price"))
 
@@ -223,17 +224,10 @@ def build_model_table(features: DataFrame, sun_scale: float = DEFAULT_SUN_SCALE,
     return out.select(*keys, *MODEL_TABLE_COLUMNS)
 
 
-def build_zone_features(stitched: DataFrame, prices: DataFrame, zones: list[str]) -> DataFrame:
-    """Feature tables of several zones at once, keyed by ``zone``.
-
-    The stitched weather is repeated per known zone (a fixed dimension),
-    full-joined to the hourly prices on (zone, ts), and kept for zones with
-    prices.
-    """
-    weather_rows = stitched.withColumn("zone", F.explode(F.array(*[F.lit(z) for z in zones])))
+def build_zone_features(stitched: DataFrame, prices: DataFrame) -> DataFrame:
+    """Feature tables of all zones with prices at once, keyed by ``zone``."""
     prices = prices.select("zone", "ts", "price")
-    return (weather_rows.join(prices, ["zone", "ts"], "full")
-            .join(prices.select("zone").distinct(), "zone", "left_semi")
+    return (per_zone(stitched, prices).join(prices, ["zone", "ts"], "full")
             .select("zone", *FEATURE_COLUMNS))
 
 
@@ -241,7 +235,7 @@ def zone_model_tables(spark: SparkSession, folder: str) -> DataFrame:
     """The prepared model table of every bidding zone with prices, keyed by zone."""
     stitched = materialize(weather.stitch_history_forecast(spark, folder))
     prices = materialize(market.hourly_prices(spark, folder))
-    features = build_zone_features(stitched, prices, market.bidding_zone_codes(spark, folder))
+    features = build_zone_features(stitched, prices)
     return materialize(build_model_table(features, keys=["zone"]))
 
 

@@ -7,17 +7,18 @@ corrected values are resolved per instant (latest fetch wins), and the
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcast.defaults import remembered
 from gridcast.functions.numbers import german_money
 from gridcast.functions.timefmt import day_name, iso_weekday, local_wall_clock, utc_offset_hours
 from gridcast.operators.resample import hourly_mean, latest_values, resample_mean
 from gridcast.sources.market_payloads import (classify_market_payloads, generation_points,
                                               market_rejects, price_points, resolve_areas,
                                               trimmed)
-from gridcast.sources.tables import read_table, spread_payloads
+from gridcast.sources.tables import read_table
 
 # Production types that get their own column in the wide generation table
 # (type name as sent, column name).
@@ -33,9 +34,12 @@ GENERATION_COLUMNS = [
 ]
 
 
-def _payloads(spark: SparkSession, folder: str, endpoint: str, kind: str) -> DataFrame:
+def _payloads(spark: SparkSession, folder: str, endpoint: str, kind: str, area: str | None = None) -> DataFrame:
+    """Classified payloads with their area; with ``area``, no other area's bodies are parsed."""
     payloads = read_table(spark, folder, "market_payloads").where(F.col("endpoint") == endpoint)
-    return resolve_areas(classify_market_payloads(spread_payloads(payloads)),
+    if area is not None:
+        payloads = payloads.where(F.lower(trimmed(F.col("area"))) == area.lower())
+    return resolve_areas(classify_market_payloads(payloads),
                          read_table(spark, folder, "market_areas"), kind)
 
 
@@ -54,31 +58,18 @@ def hourly_prices(spark: SparkSession, folder: str) -> DataFrame:
 
 def zone_prices(spark: SparkSession, folder: str, zone: str) -> DataFrame:
     """Hourly prices of one bidding zone (only its payloads are decoded)."""
-    classified = _payloads(spark, folder, "price", "bidding_zone")
+    classified = _payloads(spark, folder, "price", "bidding_zone", zone)
     return build_hourly_prices(classified.where(F.col("area_code") == zone))
 
 
 def default_zone(spark: SparkSession, folder: str) -> str:
     """The first bidding zone, by code, that has any decodable price."""
-    def compute():
-        classified = _payloads(spark, folder, "price", "bidding_zone")
-        row = (price_points(classified).where(F.col("price").isNotNull())
-               .agg(F.min("area_code").alias("zone")).first())
-        if row is None or row["zone"] is None:
-            raise ValueError("no bidding zone has prices")
-        return row["zone"]
-    return remembered(spark, folder, "default_zone", compute)
-
-
-def bidding_zone_codes(spark: SparkSession, folder: str, limit: int = 1000) -> list[str]:
-    """Codes of the known bidding zones (a fixed, small dimension table)."""
-    def compute():
-        rows = (read_table(spark, folder, "market_areas").where(F.col("kind") == "bidding_zone")
-                .select("area_code").distinct().limit(limit + 1).collect())
-        if len(rows) > limit:
-            raise ValueError(f"more than {limit} bidding zones; expected a small dimension")
-        return sorted(r["area_code"] for r in rows)
-    return remembered(spark, folder, "bidding_zones", compute)
+    classified = _payloads(spark, folder, "price", "bidding_zone")
+    row = (price_points(classified).where(F.col("price").isNotNull())
+           .agg(F.min("area_code").alias("zone")).first())
+    if row is None or row["zone"] is None:
+        raise ValueError("no bidding zone has prices")
+    return row["zone"]
 
 
 def build_hourly_generation(classified: DataFrame) -> DataFrame:
@@ -134,14 +125,16 @@ def market_request_plan(spark: SparkSession, folder: str,
     stored market fetch so that reruns plan the same requests; ``start_date``
     defaults to 400 days before it. A start after the end is an error.
     """
-    if start_date and end_date and start_date > end_date:
-        raise ValueError(f"start_date {start_date} is after end_date {end_date}")
     if end_date is None:
         last = read_table(spark, folder, "market_payloads").agg(
             F.max(F.to_date("fetched_at")).alias("d")).first()["d"]
-        end_date = last.isoformat() if last is not None else None
-    end = F.to_date(F.lit(end_date)) if end_date else F.current_date()
-    start = F.to_date(F.lit(start_date)) if start_date else F.date_sub(end, 400)
+    else:
+        last = dt.date.fromisoformat(end_date)
+    last = last or dt.datetime.now(dt.timezone.utc).date()
+    first = dt.date.fromisoformat(start_date) if start_date else last - dt.timedelta(days=400)
+    if first > last:
+        raise ValueError(f"start_date {first} is after end_date {last}")
+    start, end = F.lit(first), F.lit(last)
     zone = F.col("kind") == "bidding_zone"
     plan = (read_table(spark, folder, "market_areas")
             .select("area_code", "kind",
@@ -152,9 +145,7 @@ def market_request_plan(spark: SparkSession, folder: str,
                    F.col("area_code"),
                    F.lit("&start="), F.date_format("start_date", "yyyy-MM-dd"),
                    F.lit("&end="), F.date_format("end_date", "yyyy-MM-dd"))
-    checked = F.when(F.col("start_date") <= F.col("end_date"), url).otherwise(
-        F.raise_error(F.lit("start_date is after end_date")))
-    return plan.select("area_code", "endpoint", "start_date", "end_date", checked.alias("url"))
+    return plan.select("area_code", "endpoint", "start_date", "end_date", url.alias("url"))
 
 
 def validate_market_areas(spark: SparkSession, folder: str) -> DataFrame:
@@ -256,11 +247,17 @@ def payload_rejects(spark: SparkSession, folder: str) -> DataFrame:
             .select("source_table", "fetch_id", "endpoint", "status", "fetched_at", "reason"))
 
 
+RENEWABLES = ("solar", "wind_onshore", "wind_offshore")
+
+
 def build_residual_load(wide: DataFrame) -> DataFrame:
     """Load minus solar and wind generation per country and hour, the demand
-    the dispatchable plants must cover; NULL when load or any of the three
-    renewable types is missing."""
-    residual = F.col("load") - F.col("solar") - F.col("wind_onshore") - F.col("wind_offshore")
+    the dispatchable plants must cover; NULL when load or any renewable type that
+    the country reports is missing. A type it never reports counts as 0."""
+    ever = wide.groupBy("country").agg(*[F.count(c).alias(f"_{c}") for c in RENEWABLES])
+    wide = wide.join(ever, "country").withColumns(
+        {c: F.when(F.col(f"_{c}") == 0, 0.0).otherwise(F.col(c)) for c in RENEWABLES})
+    residual = F.col("load") - sum((F.col(c) for c in RENEWABLES[1:]), F.col(RENEWABLES[0]))
     renewable_share = F.when(F.col("load") > 0, (F.col("load") - residual) / F.col("load"))
     return wide.select("country", "ts", "load", "solar", "wind_onshore", "wind_offshore",
                        residual.alias("residual_load"), renewable_share.alias("renewable_share"))

@@ -30,7 +30,7 @@ def build_annual_shares(cells: DataFrame) -> DataFrame:
     """Long rows (workbook, row, year, category, share) from annual-share sheets."""
     sheet = _first_sheet(cells, "annual_shares").where(
         (F.col("row") >= 2) & F.col("col").between(0, 2))
-    present = F.when(F.trim(F.col("value")) != "", F.col("value"))
+    present = F.when(F.col("value").rlike(r"\S"), F.col("value"))
     rows = (sheet.groupBy("workbook", "row")
             .agg(*[F.max(F.when(F.col("col") == c, present)).alias(f"c{c}") for c in (0, 1, 2)])
             .where(F.col("c0").isNotNull() & F.col("c1").isNotNull() & F.col("c2").isNotNull()))

@@ -68,18 +68,3 @@ def keep_rows(df: DataFrame, condition: Column) -> DataFrame:
     flag = "_keep_row"
     return (df.select("*", F.explode(F.when(condition, F.array(F.lit(True)))).alias(flag))
               .drop(flag))
-
-
-def spread_payloads(payloads: DataFrame) -> DataFrame:
-    """Spread raw payload rows over the cluster before parsing when the scan
-    yields fewer splits than there are task slots (a few large files).
-
-    Parsing JSON bodies is the CPU-heavy step; with many input files the scan
-    is already parallel and nothing changes. The spread hashes on
-    ``fetch_id``, so it is deterministic under task retries and puts repeated
-    copies of a payload together.
-    """
-    slots = payloads.sparkSession.sparkContext.defaultParallelism
-    if payloads.rdd.getNumPartitions() >= slots:
-        return payloads
-    return payloads.repartition(slots, "fetch_id")

@@ -76,7 +76,10 @@ def explode_weather(classified: DataFrame, endpoint: str) -> DataFrame:
     ts and the endpoint's measures. Repeated payload rows are not removed here.
     """
     required = WEATHER_REQUIRED[endpoint]
-    arrays = [F.sequence(F.lit(0), F.size("parsed.hourly.time") - 1).alias("pos"),
+    # sequence() counts down when the end lies before the start, so empty arrays need their own case.
+    hours = F.size("parsed.hourly.time")
+    positions = F.when(hours > 0, F.sequence(F.lit(0), hours - 1)).otherwise(F.array().cast("array<int>"))
+    arrays = [positions.alias("pos"),
               F.col("parsed.hourly.time").alias("time_text")]
     arrays += [F.col(f"parsed.hourly.{name}").alias(HOURLY_FIELDS[name]) for name in required]
     rows = (keep_rows(classified.where(F.col("endpoint") == endpoint), F.col("reason").isNull())

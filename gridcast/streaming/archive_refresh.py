@@ -15,9 +15,10 @@ REJECT_COLUMNS = ["fetch_id", "endpoint", "status", "fetched_at", "reason"]
 
 def payload_archive_rows(payloads: DataFrame, sites: DataFrame) -> DataFrame:
     """Archive-shaped rows of decodable history payloads: batch_id = fetch_id,
-    api_call_ts = fetched_at, coordinates and region from the site table."""
+    api_call_ts = fetched_at, coordinates and region from the site table. Rows
+    whose hour cannot be read are left out."""
     classified = classify_weather_payloads(payloads.where(F.col("endpoint") == "archive"))
-    rows = build_archive_rows(explode_weather(classified, "archive"), sites)
+    rows = build_archive_rows(explode_weather(classified, "archive").where(F.col("ts").isNotNull()), sites)
     site_coords = sites.select("site_id", F.col("lat").alias("_lat"), F.col("lon").alias("_lon"))
     return (rows.join(site_coords, "site_id", "left")
             .withColumn("lat", F.col("_lat")).withColumn("lon", F.col("_lon"))

@@ -344,3 +344,41 @@ def test_cluster_settings():
     assert int(conf["spark.sql.files.maxPartitionBytes"]) == 256 * 1024 * 1024
     with pytest.raises(ValueError):
         cluster_settings(0)
+
+
+def test_empty_hourly_arrays_give_no_rows(spark):
+    """A service answer without hours, made up for the test."""
+    from gridcast.sources.schemas import WEATHER_PAYLOADS
+    from gridcast.sources.weather_payloads import classify_weather_payloads, explode_weather
+    names = ("time", "temperature_2m", "sunshine_duration", "global_tilted_irradiance", "wind_speed_100m")
+    body = '{"latitude": 1, "longitude": 2, "hourly": {%s}}' % ", ".join(f'"{n}": []' for n in names)
+    row = {"fetch_id": 1, "site_id": 1, "endpoint": "archive", "status": 200, "body": body}
+    payloads = spark.createDataFrame([tuple(row.get(f.name) for f in WEATHER_PAYLOADS.fields)],
+                                     ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in WEATHER_PAYLOADS.fields))
+    assert explode_weather(classify_weather_payloads(payloads), "archive").count() == 0
+
+
+def test_only_decimal_text_is_a_number(spark):
+    from pyspark.sql import functions as F
+
+    from gridcast.functions.numbers import parse_decimal
+    texts = ["12", " 1.5\t", "-.5", "12d", "1.5f", "0x1p3", "NaN", "Infinity", "1,5", ""]
+    found = spark.createDataFrame([(t,) for t in texts], "t string").select(parse_decimal(F.col("t"))).collect()
+    assert [r[0] for r in found] == [12.0, 1.5, -0.5] + [None] * 7
+
+
+def test_start_after_the_default_end_is_an_error(spark, small):
+    import pytest
+
+    from gridcast.plans.market import market_request_plan
+    with pytest.raises(ValueError, match="after end_date"):
+        market_request_plan(spark, small, start_date="2030-01-01")
+
+
+def test_weather_is_spread_over_any_number_of_zones(spark):
+    from pyspark.sql import functions as F
+
+    from gridcast.plans.features import per_zone
+    series = spark.range(3).select((F.lit("2025-01-01").cast("timestamp") + F.make_dt_interval(hours="id")).alias("ts"))
+    prices = spark.range(1001).select(F.concat(F.lit("Z-"), "id").alias("zone"))
+    assert per_zone(series, prices).distinct().count() == 3003
