@@ -20,6 +20,9 @@ from gridcast.session import materialize
 #: Labelled rows that a model is fitted on, at most.
 TRAINING_ROWS = 20_000
 
+#: Partitions of their statistics, a few megabytes that the fit passes over many times.
+TRAINING_PARTS = 4
+
 #: A rule is a tuple of (statistic, is above, threshold).
 Rule = tuple[tuple[str, bool, float], ...]
 
@@ -112,11 +115,14 @@ def fit_rules(rows: DataFrame, trees: int = 20, depth: int = 3, penalty: float =
 
 
 def training_rows(docs: DataFrame, labels: DataFrame, label: str, allowed: Column, limit: int) -> DataFrame:
-    """(text, label) of at most ``limit`` labelled documents, chosen by a hash of their doc_id."""
+    """(text, label) of at most ``limit`` labelled documents, chosen by a hash of their doc_id.
+
+    The limit bounds the chosen labels, so they are broadcast and no text is shuffled.
+    """
     chosen = (labels.where(allowed & F.col(label).isNotNull())
                     .select("doc_id", F.col(label).cast("int").alias("label"))
                     .orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit))
-    return docs.select("doc_id", "text").join(chosen, "doc_id").select("text", "label")
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "label")
 
 
 def held_out(folds: int, fold: int) -> Column:
@@ -128,7 +134,7 @@ def quality_model(spark: SparkSession, folder: str, limit: int = TRAINING_ROWS)
     """An ensemble fitted on the labelled documents of ``folder`` outside the held-out fold."""
     rows = training_rows(read(spark, folder, "documents"), read(spark, folder, "labels"),
                          "quality", ~held_out(5, 0), limit)
-    return fit_rules(materialize(with_statistics(rows, "label")))
+    return fit_rules(materialize(with_statistics(rows, "label").repartition(TRAINING_PARTS)))
 
 
 def score_quality(docs: DataFrame, model: RuleEnsemble, threshold: float = 0.3) -> DataFrame:
