@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import base64
 import os
+from codecs import charmap_decode
 from collections.abc import Iterator
+from struct import pack
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -21,14 +23,14 @@ from gridcast.llm.tables import read
 #: Splits a text into the pieces that are encoded one by one.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Byte b is written as the character with code point BYTE_BASE + b: printable, never white space.
-BYTE_BASE = 0x100
+#: Byte b is written as the character with code point 256 + b: printable, never white space.
+BYTE_CHARACTERS = "".join(map(chr, range(256, 512)))
 
-#: Encoded pieces remembered by one task; the store is emptied when it is full.
-CACHED_PIECES = 300_000
+#: Encoded pieces remembered by one task; the store is emptied before it would grow beyond.
+CACHED_PIECES = 500_000
 
-#: Bytes of text that are encoded before their results are handed back to Spark.
-BATCH_BYTES = 8_000_000
+#: Characters of text that are encoded together, a single longer text aside.
+BATCH_CHARS = 2_000_000
 
 
 def read_ranks(path: str) -> list[bytes]:
@@ -42,7 +44,7 @@ def read_ranks(path: str) -> list[bytes]:
 
 
 def as_characters(data: bytes) -> str:
-    return "".join(chr(BYTE_BASE + b) for b in data)
+    return charmap_decode(data, "strict", BYTE_CHARACTERS)[0]
 
 
 def serialise_model(tokens: list[bytes]) -> bytes:
@@ -65,31 +67,37 @@ def serialise_model(tokens: list[bytes]) -> bytes:
     return model.SerializeToString()
 
 
-class PieceCodec(dict):
-    """Maps a piece of text to its packed ids (little-endian unsigned 32 bit), encoding it on first use."""
+class PieceCodec:
+    """Encodes texts to packed ids (little-endian unsigned 32 bit) and remembers the pieces it has met."""
 
     def __init__(self, model: bytes, tokens: list[bytes]):
         import regex
         import sentencepiece
 
-        super().__init__()
         self.pieces = regex.compile(SPLIT_PATTERN).findall
         self.processor = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.tokens = tokens
         self.whole = {token: rank for rank, token in enumerate(tokens)}
-
-    def __missing__(self, piece: str) -> bytes:
-        data = piece.encode()
-        rank = self.whole.get(data)
-        ids = self.processor.encode(as_characters(data)) if rank is None else [rank]
-        packed = b"".join(i.to_bytes(4, "little") for i in ids)
-        if len(self) >= CACHED_PIECES:
-            self.clear()
-        self[piece] = packed
-        return packed
-
-    def encode(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, self.pieces(text)))
+        self.known: dict[str, bytes] = {}
+
+    def learn(self, pieces: set[str]) -> None:
+        """Encode the pieces that aren't known yet, all in one call."""
+        if len(self.known) + len(pieces.difference(self.known)) > CACHED_PIECES:
+            self.known.clear()
+        merged = []
+        for piece in pieces.difference(self.known):
+            rank = self.whole.get(piece.encode())
+            if rank is None:
+                merged.append(piece)
+            else:
+                self.known[piece] = pack("<I", rank)
+        coded = self.processor.encode([as_characters(p.encode()) for p in merged], num_threads=1)
+        self.known.update((piece, pack(f"<{len(ids)}I", *ids)) for piece, ids in zip(merged, coded))
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        split = [self.pieces(text) for text in texts]
+        self.learn(set().union(*split))
+        return [b"".join(map(self.known.__getitem__, pieces)) for pieces in split]
 
     def decode(self, packed: bytes) -> bytes:
         return b"".join(map(self.tokens.__getitem__, memoryview(packed).cast("I")))
@@ -108,22 +116,22 @@ def encode_and_decode(docs: DataFrame, tokens: list[bytes]) -> DataFrame:
         codec = PieceCodec(*vocabulary.value)
         names = ["doc_id", "token_ids", "decoded"]
 
-        def batch(ids, packed, decoded):
+        def batch(ids: list[int | None], texts: list[str]) -> pa.RecordBatch:
+            packed = codec.encode(texts)
+            decoded = [codec.decode(p) for p in packed]
             return pa.RecordBatch.from_arrays(
                 [pa.array(ids, pa.int64()), pa.array(packed, pa.binary()), pa.array(decoded, pa.binary())], names)
 
         for rows in batches:
-            ids, packed, decoded, held = [], [], [], 0
+            ids, texts, held = [], [], 0
             for doc_id, text in zip(rows.column(0), rows.column(1)):
-                text = text.as_py() or ""
                 ids.append(doc_id.as_py())
-                packed.append(codec.encode(text))
-                decoded.append(codec.decode(packed[-1]))
-                held += len(text)
-                if held >= BATCH_BYTES:
-                    yield batch(ids, packed, decoded)
-                    ids, packed, decoded, held = [], [], [], 0
-            yield batch(ids, packed, decoded)
+                texts.append(text.as_py() or "")
+                held += len(texts[-1])
+                if held >= BATCH_CHARS:
+                    yield batch(ids, texts)
+                    ids, texts, held = [], [], 0
+            yield batch(ids, texts)
 
     chosen = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     return chosen.mapInArrow(run, "doc_id long, token_ids binary, decoded binary")
