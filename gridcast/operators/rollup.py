@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridcast.operators.scalars import attach_one_row
+
 # Measures averaged per region and hour.
 REGION_MEASURES = ("temperature", "wind_speed", "sunshine_s", "gti")
 
@@ -38,14 +40,22 @@ def region_hourly_means(readings: DataFrame, measures: Sequence[str] = REGION_ME
                  F.count(F.lit(1)).alias("n_sites")))
 
 
-def attach_weights(region_rows: DataFrame, weights: DataFrame) -> DataFrame:
+def attach_weights(region_rows: DataFrame, weights: DataFrame, missing_year: str = "zero") -> DataFrame:
     """Add ``sun_weight`` and ``wind_weight`` by (UTC year of ts, region).
 
-    A missing (year, region) row or a NULL weight gives 0. The weight table is
-    one row per year and region, so it is broadcast.
+    A missing (year, region) row or a NULL weight gives 0. With
+    ``missing_year="latest"``, hours after the last year that has weights take
+    that year's. The weight table is one row per year and region, so it is
+    broadcast.
     """
+    if missing_year not in ("zero", "latest"):
+        raise ValueError(f"missing_year must be 'zero' or 'latest', not {missing_year!r}")
     w = weights.select("year", "region", "sun_weight", "wind_weight")
-    return (region_rows.withColumn("year", F.year("ts"))
+    rows = region_rows.withColumn("year", F.year("ts"))
+    if missing_year == "latest":
+        rows = (attach_one_row(rows, weights.agg(F.max("year").alias("last_year")))
+                .withColumn("year", F.least("year", "last_year")).drop("last_year"))
+    return (rows
             .join(F.broadcast(w), ["year", "region"], "left")
             .drop("year")
             .withColumn("sun_weight", F.coalesce("sun_weight", F.lit(0.0)))

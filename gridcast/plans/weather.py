@@ -92,21 +92,25 @@ def regional_weather_daily(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- national series ---------------------------------------------------------------
 
-def build_national_history(snapshot: DataFrame, sites: DataFrame,
-                           weights: DataFrame) -> DataFrame:
+def build_national_history(snapshot: DataFrame, sites: DataFrame, weights: DataFrame,
+                           missing_year: str = "zero") -> DataFrame:
     """National hourly history from deduplicated site readings."""
     regions = weighted_features(attach_weights(
-        build_region_hourly_means(snapshot, sites), weights))
+        build_region_hourly_means(snapshot, sites), weights, missing_year))
     return (national_rollup(regions, ["temperature", "wind_speed", "sunshine_s", "gti"])
             .withColumn("source", F.lit("history"))
             .select(*HISTORY_COLUMNS))
 
 
-def national_weather_history(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored site archive as one national, region-weighted hourly series."""
+def national_weather_history(spark: SparkSession, folder: str, missing_year: str = "zero") -> DataFrame:
+    """The stored site archive as one national, region-weighted hourly series.
+
+    Years without weights count 0, or with ``missing_year="latest"`` as the
+    last year that has them.
+    """
     return build_national_history(archive_snapshot(spark, folder),
                                   read_table(spark, folder, "weather_sites"),
-                                  read_table(spark, folder, "region_weights"))
+                                  read_table(spark, folder, "region_weights"), missing_year)
 
 
 def latest_forecast_rows(forecast_rows: DataFrame) -> DataFrame:
@@ -115,8 +119,8 @@ def latest_forecast_rows(forecast_rows: DataFrame) -> DataFrame:
     return keep_latest(forecast_rows, ["site_id", "ts"], ["fetched_at", "fetch_id"])
 
 
-def build_national_forecast(forecast_rows: DataFrame, sites: DataFrame,
-                            weights: DataFrame) -> DataFrame:
+def build_national_forecast(forecast_rows: DataFrame, sites: DataFrame, weights: DataFrame,
+                            missing_year: str = "zero") -> DataFrame:
     """National hourly forecast from decoded forecast site rows.
 
     A region's hub-height wind is the mean of its 80 m and 120 m means.
@@ -127,7 +131,7 @@ def build_national_forecast(forecast_rows: DataFrame, sites: DataFrame,
         ["temperature", "wind_speed_80m", "wind_speed_120m", "sunshine_s", "gti"])
     regions = regions.withColumn(
         "wind_speed", hub_height_wind(F.col("wind_speed_80m"), F.col("wind_speed_120m")))
-    regions = weighted_features(attach_weights(regions, weights))
+    regions = weighted_features(attach_weights(regions, weights, missing_year))
     return (national_rollup(regions, ["temperature", "wind_speed", "wind_speed_80m",
                                       "wind_speed_120m", "sunshine_s", "gti"])
             .withColumn("source", F.lit("forecast"))
@@ -139,11 +143,14 @@ def decoded_forecast_rows(spark: SparkSession, folder: str) -> DataFrame:
     return explode_weather(classify_weather_payloads(payloads), "forecast")
 
 
-def national_weather_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    """The latest site forecasts as one national, region-weighted hourly series."""
+def national_weather_forecast(spark: SparkSession, folder: str, missing_year: str = "zero") -> DataFrame:
+    """The latest site forecasts as one national, region-weighted hourly series.
+
+    ``missing_year`` is that of ``national_weather_history``.
+    """
     return build_national_forecast(decoded_forecast_rows(spark, folder),
                                    read_table(spark, folder, "weather_sites"),
-                                   read_table(spark, folder, "region_weights"))
+                                   read_table(spark, folder, "region_weights"), missing_year)
 
 
 def build_stitched(history: DataFrame, forecast: DataFrame) -> DataFrame:

@@ -51,13 +51,15 @@ def _sites(spark):
                                  "site_id long, region string")
 
 
-@pytest.mark.parametrize("year,gti_w,wind_w", [(2025, 250.0, 37.0), (2026, 0.0, 0.0)])
-def test_region_means_then_weights(spark, year, gti_w, wind_w):
+@pytest.mark.parametrize("year,missing_year,gti_w,wind_w", [
+    (2025, "zero", 250.0, 37.0), (2026, "zero", 0.0, 0.0),
+    (2025, "latest", 250.0, 37.0), (2027, "latest", 250.0, 37.0), (2024, "latest", 0.0, 0.0)])
+def test_region_means_then_weights(spark, year, missing_year, gti_w, wind_w):
     ts = dt.datetime(year, 3, 1, 12)
     call = ts + dt.timedelta(days=1)
     snapshot = _archive_rows(spark, [(1, ts, 100.0, 10.0, call, 1), (2, ts, 300.0, 20.0, call, 2),
                                      (3, ts, 400.0, 30.0, call, 3), (4, ts, 600.0, 50.0, call, 4)])
-    row = build_national_history(snapshot, _sites(spark), _weights(spark, 2025)).first()
+    row = build_national_history(snapshot, _sites(spark), _weights(spark, 2025), missing_year).first()
     assert row["gti_weighted"] == pytest.approx(gti_w)
     assert row["wind_weighted"] == pytest.approx(wind_w)
     assert row["gti"] == pytest.approx(400.0)
