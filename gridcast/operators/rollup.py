@@ -44,8 +44,8 @@ def attach_weights(region_rows: DataFrame, weights: DataFrame, missing_year: str
     """Add ``sun_weight`` and ``wind_weight`` by (UTC year of ts, region).
 
     A missing (year, region) row or a NULL weight gives 0. With
-    ``missing_year="latest"``, hours after the last year that has weights take
-    that year's. The weight table is one row per year and region, so it is
+    ``missing_year="latest"``, a year without any row takes the weights of the
+    latest earlier year that has some. The weight table is one row per year and region, so it is
     broadcast.
     """
     if missing_year not in ("zero", "latest"):
@@ -53,8 +53,9 @@ def attach_weights(region_rows: DataFrame, weights: DataFrame, missing_year: str
     w = weights.select("year", "region", "sun_weight", "wind_weight")
     rows = region_rows.withColumn("year", F.year("ts"))
     if missing_year == "latest":
-        rows = (attach_one_row(rows, weights.agg(F.max("year").alias("last_year")))
-                .withColumn("year", F.least("year", "last_year")).drop("last_year"))
+        known = F.array_max(F.filter("known_years", lambda y: y <= F.col("year")))
+        rows = (attach_one_row(rows, weights.agg(F.collect_set("year").alias("known_years")))
+                .withColumn("year", F.coalesce(known, "year")).drop("known_years"))
     return (rows
             .join(F.broadcast(w), ["year", "region"], "left")
             .drop("year")

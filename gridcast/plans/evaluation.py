@@ -14,8 +14,12 @@ from pyspark.sql import functions as F
 
 from gridcast.operators import metrics
 from gridcast.plans import market
-from gridcast.session import materialize
 from gridcast.plans.features import default_origin, first_rows_of_local_day
+from gridcast.plans.nightly import merged_archive
+from gridcast.plans.weather import decode_forecast_payloads
+from gridcast.session import materialize
+from gridcast.sources.schemas import WEATHER_MEASURES
+from gridcast.sources.tables import read_table
 
 # Stand-in models: name and how many hours earlier the copied price lies.
 NAIVE_MODELS = (("naive_24", 24), ("naive_168", 168))
@@ -76,3 +80,28 @@ def comparison_table(spark: SparkSession, folder: str, day: dt.date | None = Non
     rows = evaluation_rows(spark, folder, day)
     return rows.select("zone", "ts", F.col("price").alias("market"),
                        *[name for name, _ in NAIVE_MODELS])
+
+
+def build_forecast_accuracy(forecasts: DataFrame, observed: DataFrame, sites: DataFrame) -> DataFrame:
+    """Bias and error of site forecasts per region, measure and days between fetch and hour.
+
+    ``forecasts`` may hold several fetches of an hour, and all of them count;
+    ``observed`` holds one row per site and hour.
+    """
+    seen = observed.select("site_id", "ts", F.struct(*WEATHER_MEASURES).alias("seen"))
+    pairs = F.inline(F.array(*[F.struct(F.lit(m).alias("measure"), (F.col(m) - F.col(f"seen.{m}")).alias("error"))
+                               for m in WEATHER_MEASURES]))
+    error = F.col("error")
+    return (forecasts.where(F.col("ts").isNotNull()).join(seen, ["site_id", "ts"])
+            .join(sites.select("site_id", "region"), "site_id")
+            .select("region", F.date_diff(F.to_date("ts"), F.to_date("fetched_at")).alias("lead_day"), pairs)
+            .where(error.isNotNull())
+            .groupBy("region", "measure", "lead_day")
+            .agg(F.count("*").alias("n_pairs"), F.avg(error).alias("bias"), F.avg(F.abs(error)).alias("mae"),
+                 F.sqrt(F.avg(error * error)).alias("rmse")))
+
+
+def weather_forecast_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored weather forecasts against the weather later observed."""
+    return build_forecast_accuracy(decode_forecast_payloads(spark, folder), merged_archive(spark, folder),
+                                   read_table(spark, folder, "weather_sites"))

@@ -286,18 +286,25 @@ def wind_band_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_scenario_grid(stitched: DataFrame, scenarios: DataFrame, as_of) -> DataFrame:
-    """One row per (scenario, hour) with scenario-modified weighted sun and wind.
+    """One row per (scenario, hour) with scenario-modified weighted sun and wind."""
+    return scenario_weather(stitched, scenarios, as_of).drop("start")
+
+
+def scenario_weather(stitched: DataFrame, scenarios: DataFrame, as_of, period: str = "month") -> DataFrame:
+    """The scenario grid with each scenario's ``start``; ``period`` (month or week)
+    is the calendar slot of the solar envelope.
 
     Scenario hours come from generating each scenario's hour range and
     equi-joining it to the series on ts, so no row pairing is left to a cross
     product; the envelopes are joined by calendar slot.
     """
     stitched = materialize(stitched)
-    profile = peak_profile(stitched, "month").select("month", "hour", "gti_peak")
+    profile = peak_profile(stitched, period).select(period, "hour", "gti_peak")
     band = wind_band(stitched).select("hour", "wind_min", "wind_max")
+    slot = F.month("ts") if period == "month" else F.weekofyear("ts")
     series = (stitched.select("ts", "gti_weighted", "wind_weighted", "sunshine_weighted",
-                              F.month("ts").alias("month"), F.hour("ts").alias("hour"))
-              .join(F.broadcast(profile), ["month", "hour"], "left")
+                              slot.alias(period), F.hour("ts").alias("hour"))
+              .join(F.broadcast(profile), [period, "hour"], "left")
               .join(F.broadcast(band), "hour", "left"))
     bounds = stitched.agg(F.min("ts").alias("_lo"), F.max("ts").alias("_hi"))
     default_start = F.lit(as_of).cast("timestamp") - F.expr("INTERVAL 7 DAYS")
@@ -311,7 +318,7 @@ def build_scenario_grid(stitched: DataFrame, scenarios: DataFrame, as_of) -> Dat
     wind_sim = wind_scenario(F.col("wind_min"), F.col("wind_max"), F.col("wind_factor"))
     after = F.col("ts") >= F.col("_start")
     return grid.select(
-        "scenario_id", "ts",
+        "scenario_id", "ts", F.col("_start").alias("start"),
         F.when(after, gti_sim).otherwise(F.col("gti_weighted")).alias("gti_weighted_sc"),
         F.when(after, wind_sim).otherwise(F.col("wind_weighted")).alias("wind_weighted_sc"),
         gti_sim.alias("gti_sim"),

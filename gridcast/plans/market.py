@@ -266,3 +266,27 @@ def build_residual_load(wide: DataFrame) -> DataFrame:
 def residual_load_hourly(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly residual load per country from the generation payloads."""
     return build_residual_load(generation_wide(spark, folder))
+
+
+def build_capture_prices(prices: DataFrame, generation: DataFrame) -> DataFrame:
+    """Per zone, production type and UTC month: the output-weighted price beside the plain mean.
+
+    A zone belongs to the country its code begins with. Only hours with both a
+    price and an output count.
+    """
+    country = F.lower(F.split_part("zone", F.lit("-"), F.lit(1)))
+    priced = prices.where(F.col("price").isNotNull()).select("zone", "ts", "price", country.alias("country"))
+    output = generation.where(F.col("mw").isNotNull()).select(F.lower("country").alias("country"), "ts",
+                                                              "production_type", "mw")
+    sums = (priced.join(output, ["country", "ts"])
+            .groupBy("zone", "production_type", F.trunc("ts", "month").alias("month"))
+            .agg(F.count("*").alias("n_hours"), F.sum("mw").alias("energy_mwh"), F.avg("price").alias("mean_price"),
+                 F.sum(F.col("mw") * F.col("price")).alias("earned")))
+    return (sums.withColumn("capture_price", F.when(F.col("energy_mwh") != 0, F.col("earned") / F.col("energy_mwh")))
+                .withColumn("capture_rate", F.when(F.col("mean_price") != 0, F.col("capture_price") / F.col("mean_price")))
+                .drop("earned"))
+
+
+def capture_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """What each kind of generation earns per zone and month, against the mean price."""
+    return build_capture_prices(hourly_prices(spark, folder), hourly_generation(spark, folder))

@@ -106,7 +106,7 @@ def national_weather_history(spark: SparkSession, folder: str, missing_year: str
     """The stored site archive as one national, region-weighted hourly series.
 
     Years without weights count 0, or with ``missing_year="latest"`` as the
-    last year that has them.
+    latest earlier year that has them.
     """
     return build_national_history(archive_snapshot(spark, folder),
                                   read_table(spark, folder, "weather_sites"),
@@ -177,10 +177,9 @@ DECODED_FORECAST = ["fetch_id", "pos", "site_id", "fetched_at", "ts", "temperatu
 
 
 def _decoded(spark: SparkSession, folder: str, endpoint: str) -> DataFrame:
-    payloads = (read_table(spark, folder, "weather_payloads")
-                .where(F.col("endpoint") == endpoint)
-                .dropDuplicates(["fetch_id"]))
-    return explode_weather(classify_weather_payloads(payloads), endpoint)
+    # Copies of a payload are dropped after decoding, so no JSON body is shuffled.
+    payloads = read_table(spark, folder, "weather_payloads").where(F.col("endpoint") == endpoint)
+    return explode_weather(classify_weather_payloads(payloads), endpoint).dropDuplicates(["fetch_id", "pos"])
 
 
 def decode_history_payloads(spark: SparkSession, folder: str) -> DataFrame:

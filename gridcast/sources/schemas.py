@@ -5,7 +5,7 @@ Nothing is inferred: readers pass these to ``spark.read.schema`` and
 as a silently different table.
 """
 
-from pyspark.sql.types import (ArrayType, BooleanType, DateType, DoubleType, IntegerType,
+from pyspark.sql.types import (ArrayType, BinaryType, BooleanType, DateType, DoubleType, IntegerType,
                                LongType, StringType, StructField, StructType, TimestampType)
 
 
@@ -40,6 +40,8 @@ SCENARIOS = _struct(("scenario_id", S), ("sun_scale", D), ("wind_factor", D), ("
 
 WORKBOOK_CELLS = _struct(("workbook", S), ("sheet", I), ("row", I), ("col", I), ("value", S))
 
+WORKBOOK_FILES = _struct(("workbook", S), ("content", BinaryType()))
+
 TABLES = {
     "weather_sites": WEATHER_SITES,
     "region_weights": REGION_WEIGHTS,
@@ -49,6 +51,7 @@ TABLES = {
     "market_areas": MARKET_AREAS,
     "scenarios": SCENARIOS,
     "workbook_cells": WORKBOOK_CELLS,
+    "workbook_files": WORKBOOK_FILES,
 }
 
 # Measures of a weather reading; NaN in these means "missing".

@@ -17,7 +17,7 @@ JOBS = {
     "daily_price_report": market.daily_price_report,
 }
 
-from gridcast.plans import audits  # noqa: E402
+from gridcast.plans import audits
 
 JOBS.update({
     "site_high_water": audits.site_high_water,
@@ -42,7 +42,7 @@ JOBS.update({
     "regional_weather_daily": weather.regional_weather_daily,
 })
 
-from gridcast.plans import features  # noqa: E402
+from gridcast.plans import features
 
 JOBS.update({
     "build_feature_table": features.build_feature_table,
@@ -57,7 +57,7 @@ JOBS.update({
     "scenario_feature_grid": features.scenario_feature_grid,
 })
 
-from gridcast.plans import evaluation  # noqa: E402
+from gridcast.plans import evaluation
 
 JOBS.update({
     "error_metrics": evaluation.error_metrics,
@@ -78,7 +78,7 @@ JOBS.update({
     "feature_audit": features.feature_audit,
 })
 
-from gridcast.plans import workbooks  # noqa: E402
+from gridcast.plans import workbooks
 
 JOBS.update({
     "annual_shares": workbooks.annual_shares,
@@ -89,7 +89,7 @@ JOBS.update({
     "compact_archive": weather.compact_archive,
 })
 
-from gridcast.streaming import archive_refresh as refresh  # noqa: E402
+from gridcast.streaming import archive_refresh as refresh
 
 JOBS.update({
     "archive_refresh": refresh.archive_refresh,
@@ -99,3 +99,11 @@ JOBS.update({
     "site_daily_completeness": audits.site_daily_completeness,
     "residual_load_hourly": market.residual_load_hourly,
 })
+
+from gridcast.plans import nightly
+
+JOBS.update({
+    "capture_prices": market.capture_prices,
+    "nightly_refresh": nightly.nightly_refresh,
+    "weather_forecast_accuracy": evaluation.weather_forecast_accuracy,
+})

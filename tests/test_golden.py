@@ -384,3 +384,16 @@ def test_weather_is_spread_over_any_number_of_zones(spark):
     series = spark.range(3).select((F.lit("2025-01-01").cast("timestamp") + F.make_dt_interval(hours="id")).alias("ts"))
     prices = spark.range(1001).select(F.concat(F.lit("Z-"), "id").alias("zone"))
     assert per_zone(series, prices).distinct().count() == 3003
+
+
+def test_capture_price_weighs_hours_by_output(spark):
+    from gridcast.plans.market import build_capture_prices
+    hours = [dt.datetime(2025, 1, 1, h) for h in range(3)]
+    prices = spark.createDataFrame([("AB-1", hours[0], 50.0), ("AB-1", hours[1], 10.0), ("AB-1", hours[2], None)],
+                                   "zone string, ts timestamp, price double")
+    output = spark.createDataFrame([("ab", "Solar", hours[0], 10.0), ("ab", "Solar", hours[1], 30.0),
+                                    ("ab", "Solar", hours[2], 99.0), ("ab", "Load", hours[0], 0.0)],
+                                   "country string, production_type string, ts timestamp, mw double")
+    got = {r["production_type"]: tuple(r)[3:] for r in build_capture_prices(prices, output).collect()}
+    assert got["Solar"] == (2, 40.0, 30.0, 20.0, 20.0 / 30.0)
+    assert got["Load"] == (1, 0.0, 50.0, None, None)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from gridcast.plans.workbooks import build_annual_shares
 from gridcast.sources.fetch import FetchPolicy, fetch_payloads, weather_requests
-from gridcast.sources.spreadsheets import read_workbooks
+from gridcast.sources.spreadsheets import read_workbooks, scan_workbooks
 from gridcast.sources.weather_payloads import classify_weather_payloads, explode_weather
 
 
@@ -117,3 +117,26 @@ def test_fetch_market_requests(spark, small):
     hourly = build_hourly_prices(classified).collect()
     zones = plan.where(F.col("endpoint") == "price").count()
     assert len(hourly) == zones and all(r["price"] == 15.0 and r["n_values"] == 2 for r in hourly)
+
+
+def test_scan_of_odd_cells_and_damaged_files(spark):
+    """Made-up sheet: cells without references, rich text with phonetic hints, formulas, flags and empty text."""
+    ns = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
+    path = os.path.join(tempfile.mkdtemp(prefix="workbooks-"), "odd.xlsx")
+    _xlsx(path, [(0, 0, "unused")])
+    with zipfile.ZipFile(path) as zf:
+        parts = {name: zf.read(name) for name in zf.namelist()}
+    parts["xl/worksheets/sheet1.xml"] = (
+        f'<worksheet {ns}><sheetData><row><c t="b"><v>1</v></c><c t="inlineStr"><is><r><t>a </t></r><r><t>B</t></r>'
+        '<rPh sb="0" eb="1"><t>hint</t></rPh></is></c></row><row r="3"><c r="C3"><f>1+1</f><v>2</v></c><c><v>45000</v></c>'
+        '<c s="4"/><c><f>A1</f></c><c t="str"><f>A1</f><v></v></c></row></sheetData></worksheet>').encode()
+    with zipfile.ZipFile(path, "w") as zf:
+        for name, data in parts.items():
+            zf.writestr(name, data)
+    with open(path, "rb") as file:
+        good = file.read()
+    files = spark.createDataFrame([("good", good), ("cut", good[:200]), ("none", None)], "workbook string, content binary")
+    rows = scan_workbooks(files).collect()
+    cells = sorted((r["row"], r["col"], r["value"]) for r in rows if r["kind"] == "cell")
+    assert cells == [(0, 0, "1"), (0, 1, "a B"), (2, 2, "2"), (2, 3, "45000"), (2, 6, "")]
+    assert sorted(r["workbook"] for r in rows if r["kind"] == "reject" and r["reason"]) == ["cut", "none"]
