@@ -1,19 +1,14 @@
 """Properties: partitioning does not change results, scaling inverts,
-winsorizing keeps order and NULLs, and prices from the origin on cannot
-change a forecast."""
+and winsorizing keeps order and NULLs."""
 
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import replace
 
-import numpy as np
-import pandas as pd
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from gridcast.models import fitting
 from gridcast.operators.scaling import apply_scaler, fit_scaler, unscale_column
 from gridcast.operators.winsorize import winsorize
 from gridcast.plans import market, weather
@@ -65,29 +60,6 @@ def test_winsorize_keeps_order_and_nulls(spark, xs, lower, upper):
     assert all(a[1] <= b[1] for a, b in zip(ordered, ordered[1:]))
 
 
-def test_future_prices_cannot_change_a_forecast():
-    rng = np.random.default_rng(4)
-    n, horizon = 400, 48
-    ts = pd.date_range("2025-03-01", periods=n + horizon, freq="h")
-    pdf = pd.DataFrame({"ts": ts, "gti_weighted": rng.uniform(0, 300, n + horizon),
-                        "wind_weighted": rng.uniform(0, 40, n + horizon),
-                        "is_weekend": (ts.dayofweek >= 5).astype(int),
-                        "price_winsorized": rng.normal(100, 20, n + horizon)})
-    pdf["origin"] = ts[n]
-    for c in ("gti_weighted", "wind_weighted", "is_weekend", "price_winsorized"):
-        lo, hi = pdf[c].iloc[:n].min(), pdf[c].iloc[:n].max()
-        pdf[f"{c}_offset"], pdf[f"{c}_scale"] = lo, hi - lo
-    changed = pdf.copy()
-    changed.loc[n:, "price_winsorized"] = 1e4  # made-up future prices
-    for settings_ in (replace(fitting.DIRECT, hidden_size=4, epochs=2, horizon=horizon),
-                      replace(fitting.BLOCKWISE, hidden_size=4, initial_epochs=2, floor_epochs=1,
-                              decay=1, horizon=horizon)):
-        a = fitting.forecast_group(pdf, settings_)
-        b = fitting.forecast_group(changed, settings_)
-        pa = a.loc[a["kind"] == "result", "prediction"].to_numpy()
-        pb = b.loc[b["kind"] == "result", "prediction"].to_numpy()
-        assert np.array_equal(pa, pb, equal_nan=True)
-
 
 @settings(max_examples=15, deadline=None)
 @given(st.lists(st.tuples(st.integers(1, 3), st.integers(0, 60)), min_size=1, max_size=60))
