@@ -7,6 +7,8 @@ Every stage groups by the content itself beside its digest.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,28 +17,42 @@ from gridcast.llm.tables import SPACE, read, text_of
 #: Tasks over which the copies of one text are spread before they are merged for good.
 SALTS = 16
 
+#: A rank is the number of code points times ID_PLACES plus a place for the doc_id: LAST_ID - doc_id, or 0 without one.
+LAST_ID, ID_PLACES = Decimal(2 ** 63), Decimal(2 ** 65)
+
 
 def content() -> Column:
     """The text without white space; NULL counts as empty."""
     return F.regexp_replace(text_of(), f"{SPACE}+", "")
 
 
+def rank() -> Column:
+    """Higher for more code points, then for the smaller doc_id. One number, unlike a struct, can be
+    merged by hashing, without sorting whole texts."""
+    place = F.coalesce(F.lit(LAST_ID) - F.col("doc_id").cast("long"), F.lit(0))
+    return (F.char_length(text_of()) * F.lit(ID_PLACES) + place).cast("decimal(38,0)")
+
+
+def ranked_id(best: str) -> Column:
+    """The doc_id in a rank."""
+    place = F.col(best) % F.lit(ID_PLACES)
+    return F.when(place > 0, (F.lit(LAST_ID) - place).cast("long"))
+
+
 def keepers(docs: DataFrame) -> DataFrame:
     """(text_sha256, keep_id, group_size): one row per distinct content.
 
     The row with the most code points in its original text is kept, of equals
     the one with the smallest doc_id.
     """
-    # The complement turns the largest into the smallest doc_id without overflow.
-    rank = F.struct(F.char_length(text_of()).alias("chars"), F.bitwise_not(F.col("doc_id").cast("long")).alias("order"))
-    salted = (docs.select(content().alias("content"), rank.alias("best"),
+    salted = (docs.select(content().alias("content"), rank().alias("best"),
                           F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).alias("salt"))
                   .select(F.sha2("content", 256).alias("text_sha256"), "*")
                   .groupBy("text_sha256", "salt", "content")
                   .agg(F.max("best").alias("best"), F.count("*").alias("n")))
     return (salted.groupBy("text_sha256", "content")
                   .agg(F.max("best").alias("best"), F.sum("n").alias("group_size"))
-                  .select("text_sha256", F.bitwise_not("best.order").alias("keep_id"), "group_size"))
+                  .select("text_sha256", ranked_id("best").alias("keep_id"), "group_size"))
 
 
 def exact_duplicates(docs: DataFrame) -> DataFrame:
