@@ -7,7 +7,6 @@ from __future__ import annotations
 
 import os
 
-import duckdb
 import pytest
 
 from gridcast.session import build_session, checkpoint_dir
@@ -44,16 +43,3 @@ def odd(data_root) -> str:
     if not os.path.isdir(path):
         pytest.skip("no odd-rows folder")
     return path
-
-
-TABLE_NAMES = ("weather_sites", "region_weights", "weather_archive", "weather_payloads",
-               "market_payloads", "market_areas", "scenarios", "workbook_cells")
-
-
-def duck(folder: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with every table of ``folder`` as a view, clock on UTC."""
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for name in TABLE_NAMES:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
-    return con
