@@ -65,9 +65,10 @@ def _spanning_links(prints: np.ndarray, max_bits: int) -> list[tuple[int, int]]:
     """Links that connect what pairs within ``max_bits`` connect: at most one fewer than the rows.
 
     Each row seeds a search through the rows not reached yet, so every row is
-    compared once with those still open.
+    compared once with those still open. Bits are counted on unsigned numbers:
+    of negative ones numpy counts those of the absolute value.
     """
-    links, open_ = [], prints
+    links, open_ = [], prints.view(np.uint64)
     while len(open_):
         frontier, open_ = [open_[0]], open_[1:]
         while frontier and len(open_):
@@ -75,7 +76,7 @@ def _spanning_links(prints: np.ndarray, max_bits: int) -> list[tuple[int, int]]:
             near = np.bitwise_count(open_ ^ at) <= max_bits
             if near.any():
                 found = open_[near]
-                links += [(int(at), int(x)) for x in found]
+                links += [(int(at.view(np.int64)), x) for x in found.view(np.int64).tolist()]
                 frontier += list(found)
                 open_ = open_[~near]
     return links

@@ -58,20 +58,31 @@ def test_near_duplicates(docs, rows):
 
 
 def test_dense_blocks_lose_no_link(spark):
+    """Any bit may differ, the sign bit included."""
     rng = np.random.default_rng(3)
-    base = rng.integers(-2**62, 2**62, 6)
-    close = {int(b ^ sum(1 << int(k) for k in rng.choice(64, rng.integers(0, 4), replace=False)) % 2**63)
-             for b in base for _ in range(60)}
-    values = np.array(sorted(close))
-    links = near_links(spark.createDataFrame([(int(v),) for v in values], "fingerprint long"))
+    base = rng.integers(0, 2**64, 6, dtype=np.uint64).tolist()
+    close = sorted({b ^ sum(1 << int(k) for k in rng.choice(64, rng.integers(0, 4), replace=False))
+                    for b in base for _ in range(60)} | {b ^ 1 << 63 ^ 1 << k for b in base for k in (0, 30)})
+    signed = {v: v - (1 << 64) if v >> 63 else v for v in close}
+    names = {v: v for v in close}
+    for i, a in enumerate(close):
+        for b in close[:i]:
+            if (a ^ b).bit_count() <= 3 and names[a] != names[b]:
+                old, new = names[a], names[b]
+                names = {k: new if v == old else v for k, v in names.items()}
+    groups = defaultdict(set)
+    for v, name in names.items():
+        groups[name].add(signed[v])
+    expected = {v: min(members) for members in groups.values() for v in members}
+
+    links = near_links(spark.createDataFrame([(v,) for v in signed.values()], "fingerprint long"))
     found = {r["node"]: r["component"] for r in connected_components(links).collect()}
-    names = {int(v): int(v) for v in values}
-    for a, b in _spanning_links(values, 3):
-        old, new = names[b], names[a]
-        names = {k: new if v == old else v for k, v in names.items()}
-    for v in values:
-        mates = {int(w) for w in values if names[int(w)] == names[int(v)]}
-        assert {int(w) for w in values if found.get(int(w), int(w)) == found.get(int(v), int(v))} == mates
+    assert {v: found.get(v, v) for v in signed.values()} == expected
+
+
+def test_links_across_the_sign_bit():
+    values = np.array([5, 5 ^ -2**63 ^ 1, 5 ^ -2**63 ^ 2**30], np.int64)
+    assert len(_spanning_links(values, 2)) == 2
 
 
 def test_components_of_a_long_chain(spark):
