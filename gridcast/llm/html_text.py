@@ -2,8 +2,10 @@
 
 Every page scores its containers by the text they hold and votes for the best
 ones by generalised path: the tags and classes from the body down, without
-digits. The paths that win on a host then say where each of its pages keeps the
-article; a page without them falls back to its own best container.
+digits. From the best container a page climbs to what holds the rest of the
+article, such as the headline beside the body. The paths that win on a host then
+say where each of its pages keeps the article; a page without them falls back to
+its own.
 """
 
 from __future__ import annotations
@@ -37,6 +39,9 @@ CONTAINERS = frozenset("article body div main section td".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
+#: Words of a header's class, id or role that tell an article's header from the site's.
+ARTICLE_WORDS = frozenset("article entry post story title".split())
+
 #: Share of a container's text that counts for the container around it.
 FADE = 0.75
 
@@ -52,7 +57,8 @@ class PageBlocks(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[tuple[str, int, tuple[str, ...]]] = []
-        self.open: list[tuple[str, tuple[str, ...], bool]] = []  # tag, container paths, skipped
+        # Tag, container paths, skipped, inside an article's header.
+        self.open: list[tuple[str, tuple[str, ...], bool, bool]] = []
         self.text: list[str] = []
         self.linked = 0
 
@@ -65,23 +71,28 @@ class PageBlocks(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
             self.flush()
-            if any(t == "p" for t, _, _ in self.open[-6:]) or tag == "li":
+            if any(t[0] == "p" for t in self.open[-6:]) or tag == "li":
                 self.close_implied(tag)
         elif tag in ("br", "td", "th"):
             self.text.append(" ")
         if tag in VOID:
             return
-        paths, skipped = self.open[-1][1:] if self.open else ((), False)
+        paths, skipped, heads = self.open[-1][1:] if self.open else ((), False, False)
         given = {k: v or "" for k, v in attrs}
         names = " ".join(given.get(k, "") for k in ("class", "id", "role"))
-        marked = tag not in ("html", "body") and not SKIPPED_WORDS.isdisjoint(w.lower() for w in _name_words(names))
+        words = {w.lower() for w in _name_words(names)}
+        marks = SKIPPED_WORDS & words if tag not in ("html", "body") else frozenset()
         hidden = "hidden" in given or given.get("aria-hidden") == "true" or "display:none" in given.get("style", "").replace(" ", "")
-        in_article = any(t == "article" for t, _, _ in self.open)
-        skipped = skipped or tag in SKIPPED_TAGS or marked or hidden or (tag == "header" and not in_article)
+        if tag == "header" or marks == {"header"}:
+            if any(t[0] in ("article", "main") for t in self.open) or not ARTICLE_WORDS.isdisjoint(words):
+                heads, marks = True, marks - {"header"}
+            else:
+                skipped = True
+        skipped = skipped or tag in SKIPPED_TAGS or bool(marks) or hidden
         if tag in CONTAINERS:
             kind = ".".join([tag, *sorted(re.sub(r"\d+", "", given.get("class", "")).split())])
             paths = (*paths, f"{paths[-1]}>{kind}" if paths else kind)
-        self.open.append((tag, paths, skipped))
+        self.open.append((tag, paths, skipped, heads))
 
     def close_implied(self, tag: str) -> None:
         """A block ends an open paragraph, and a list item the one before it."""
@@ -103,9 +114,9 @@ class PageBlocks(HTMLParser):
     def handle_data(self, data: str) -> None:
         if self.open and self.open[-1][2]:
             return
-        # Of a header inside an article only the headings belong to the text.
-        tags = [t for t, _, _ in self.open]
-        if "header" in tags and HEADINGS.isdisjoint(tags):
+        # Of an article's header only the headings belong to the text.
+        tags = [t[0] for t in self.open]
+        if self.open and self.open[-1][3] and HEADINGS.isdisjoint(tags):
             return
         self.text.append(data)
         if "a" in tags:
@@ -130,33 +141,57 @@ def container_scores(blocks) -> Counter:
     return scores
 
 
+def article_path(blocks) -> str | None:
+    """Path of the container that holds the whole article; None without containers.
+
+    It is the article or main element around the best-scoring container, or
+    that container itself, widened to the outermost one around it whose further
+    text is not mostly links. Nothing outside an article or main element is taken.
+    """
+    scores = container_scores(blocks)
+    if not scores:
+        return None
+    best = max(scores, key=lambda p: (scores[p], p))
+    around = next(paths[:paths.index(best) + 1] for _, _, paths in blocks if best in paths)
+    kinds = [path[len(outer) + bool(outer):].split(".")[0] for outer, path in zip(("", *around), around)]
+    marked = [i for i, kind in enumerate(kinds) if kind in ("article", "main")]
+    found = kinds.index("article") if "article" in kinds else marked[0] if marked else len(around) - 1
+    start = around[found]
+    for i in range(marked[0] if marked else 0, found):
+        more = [(len(text), linked) for text, linked, paths in blocks if around[i] in paths and start not in paths]
+        if more and 2 * sum(linked for _, linked in more) <= sum(size for size, _ in more):
+            return around[i]
+    return start
+
+
 def text_in(blocks, path: str) -> str:
     return "\n".join(text for text, _, paths in blocks if path in paths)
 
 
 def main_text(html: str | None, host_paths) -> str:
-    """The text at the first of the host's paths that holds half of what the page's own best one does."""
+    """The text at the first of the host's paths that holds half of what the page's own article does."""
     blocks = blocks_of(html)
-    scores = container_scores(blocks)
-    if not scores:
+    own = article_path(blocks)
+    if own is None:
         return "\n".join(text for text, _, _ in blocks)
-    own = max(scores, key=lambda p: (scores[p], p))
-    for path in host_paths if host_paths is not None else ():
-        if scores[path] >= scores[own] / 2:
-            return text_in(blocks, path)
-    return text_in(blocks, own)
+
+    def size(path: str) -> int:
+        return sum(max(0, len(text) - linked) for text, linked, paths in blocks if path in paths)
+
+    least = max(1, size(own) / 2)
+    return text_in(blocks, next((p for p in (host_paths if host_paths is not None else ()) if size(p) >= least), own))
 
 
 def host_votes(pages: DataFrame) -> DataFrame:
-    """(host, paths): the container paths that most of a host's pages find best, first choice first."""
+    """(host, paths): the container paths where most of a host's pages find their article, first choice first."""
 
     def vote(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             votes: Counter = Counter()
             for host, html in zip(batch["host"], batch["html"]):
-                scores = container_scores(blocks_of(html))
-                if scores:
-                    votes[host, max(scores, key=lambda p: (scores[p], p))] += 1
+                path = article_path(blocks_of(html))
+                if path is not None:
+                    votes[host, path] += 1
             yield pd.DataFrame([(h, p, n) for (h, p), n in votes.items()], columns=["host", "path", "votes"])
 
     cast = pages.select("host", "html").mapInPandas(vote, "host string, path string, votes long")

@@ -100,3 +100,17 @@ def test_page_text(spark):
         spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
     article = "Head & line\nFirst part of it\nSecond <part>"
     assert found == {0: article, 1: article, 2: article, 3: article, 10: "", 11: "", 12: "", 13: "plain & simple"}
+
+
+@pytest.mark.parametrize("page", [
+    "<article><h1>Head</h1><p>Lead</p><div class='entry-content'><p>{long}</p></div></article><div>Other</div>",
+    "<article><header class='entry-header'><h1>Head</h1><p>by me</p></header><div><p>Lead</p></div><div class='b'>{long}</div></article>",
+    "<main><h1>Head</h1><article><p>Lead</p><div class='text'>{long}</div></article></main><div>Other</div>",
+    "<div class='page'><div class='post-header'><h1>Head</h1></div><div class='lead'>Lead</div><div class='text'>{long}</div></div>"
+    "<div class='more'><a href='/a'>Another article</a></div>"])
+def test_article_keeps_headline_and_lead(page):
+    long = "A sentence of the article. " * 40
+    html = f"<html><body>{page.format(long=long)}</body></html>"
+    path = html_text.article_path(html_text.blocks_of(html))
+    for host_paths in (None, [path]):
+        assert html_text.main_text(html, host_paths) == f"Head\nLead\n{long.strip()}"
