@@ -14,6 +14,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from math import prod
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -23,17 +24,17 @@ from gridcast.llm.tables import read
 from gridcast.session import materialize
 
 #: Elements that never hold article text.
-SKIPPED_TAGS = frozenset(("head script style noscript template nav footer aside form button select textarea "
+SKIPPED_TAGS = frozenset(("head script style noscript template nav footer aside button select textarea "
                           "iframe object svg canvas menu dialog").split())
 
-#: Words of a class, id or role that mark page furniture.
+#: Words of a class, id or role that mark page furniture, unless most of the page's text stands there.
 SKIPPED_WORDS = frozenset(("ad ads advert adverts advertisement sponsor sponsored promo promotion sidebar comment "
                            "comments disqus cookie cookies consent notice notices banner menu nav navbar navigation "
                            "breadcrumb breadcrumbs footer header masthead share sharing social related recommended "
                            "newsletter subscribe subscription popup modal overlay widget toolbar pagination pager "
                            "contentinfo complementary search alert dialog").split())
 
-BLOCKS = frozenset(("address article blockquote body center dd details div dl dt fieldset figcaption figure h1 h2 h3 "
+BLOCKS = frozenset(("address article blockquote body center dd details div dl dt fieldset figcaption figure form h1 h2 h3 "
                     "h4 h5 h6 header hr html li main ol p pre section summary table tbody tfoot thead tr ul").split())
 CONTAINERS = frozenset("article body div main section td".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -42,23 +43,38 @@ HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Words of a header's class, id or role that tell an article's header from the site's.
 ARTICLE_WORDS = frozenset("article entry post story title".split())
 
+#: Elements within a line of text; marked ones are never a page's layout.
+INLINE = frozenset("a abbr b bdi cite code del em font i ins label mark q s small span strong sub sup time u".split())
+
+#: Share of the text in a marked element that counts against the text outside.
+MARKED = 0.05
+
 #: Share of a container's text that counts for the container around it.
 FADE = 0.75
 
 #: Paths kept per host, and hosts whose paths may be broadcast.
 HOST_PATHS, BROADCAST_HOSTS = 3, 100_000
 
+#: Of a marked element: its number, and the share of its text that counts among marked ones.
+Mark = tuple[int, float]
+
 _name_words = re.compile(r"[A-Z]?[a-z]+|[A-Z]+").findall
 
 
 class PageBlocks(HTMLParser):
-    """Collects (text, link characters, paths of the containers around it, outermost first)."""
+    """Collects (text, link characters, paths of the containers around it, outermost first), with the marks around it.
+
+    ``within`` has for each block the marked elements around it and the number
+    of the article or main element inside the last of them, or 0.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[tuple[str, int, tuple[str, ...]]] = []
-        # Tag, container paths, skipped, inside an article's header.
-        self.open: list[tuple[str, tuple[str, ...], bool, bool]] = []
+        self.within: list[tuple[tuple[Mark, ...], int]] = []
+        # Tag, container paths, skipped, inside an article's header, marks, article.
+        self.open: list[tuple[str, tuple[str, ...], bool, bool, tuple[Mark, ...], int]] = []
+        self.count = 0
         self.text: list[str] = []
         self.linked = 0
 
@@ -66,6 +82,7 @@ class PageBlocks(HTMLParser):
         text = " ".join("".join(self.text).split())
         if text:
             self.blocks.append((text, self.linked, self.open[-1][1] if self.open else ()))
+            self.within.append(self.open[-1][4:] if self.open else ((), 0))
         self.text, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -77,7 +94,8 @@ class PageBlocks(HTMLParser):
             self.text.append(" ")
         if tag in VOID:
             return
-        paths, skipped, heads = self.open[-1][1:] if self.open else ((), False, False)
+        paths, skipped, heads, around, article = self.open[-1][1:] if self.open else ((), False, False, (), 0)
+        self.count += 1
         given = {k: v or "" for k, v in attrs}
         names = " ".join(given.get(k, "") for k in ("class", "id", "role"))
         words = {w.lower() for w in _name_words(names)}
@@ -88,11 +106,16 @@ class PageBlocks(HTMLParser):
                 heads, marks = True, marks - {"header"}
             else:
                 skipped = True
-        skipped = skipped or tag in SKIPPED_TAGS or bool(marks) or hidden
+        skipped = skipped or tag in SKIPPED_TAGS or hidden or (bool(marks) and tag in INLINE)
+        if (marks or tag == "form") and not skipped:
+            self.flush()
+            around, article = (*around, (self.count, MARKED ** (len(marks) / max(1, len(words))))), 0
+        elif tag in ("article", "main"):
+            article = self.count
         if tag in CONTAINERS:
             kind = ".".join([tag, *sorted(re.sub(r"\d+", "", given.get("class", "")).split())])
             paths = (*paths, f"{paths[-1]}>{kind}" if paths else kind)
-        self.open.append((tag, paths, skipped, heads))
+        self.open.append((tag, paths, skipped, heads, around, article))
 
     def close_implied(self, tag: str) -> None:
         """A block ends an open paragraph, and a list item the one before it."""
@@ -108,6 +131,8 @@ class PageBlocks(HTMLParser):
             self.flush()
         for i in range(len(self.open) - 1, -1, -1):
             if self.open[i][0] == tag:
+                if self.open[-1][4] != (self.open[i - 1][4] if i else ()):
+                    self.flush()
                 del self.open[i:]
                 return
 
@@ -123,12 +148,35 @@ class PageBlocks(HTMLParser):
             self.linked += len(data)
 
 
+def layout_marks(blocks, within) -> set[Mark]:
+    """Marked elements that are the page's layout around its article, and no furniture.
+
+    Text is summed by the marks around it. The sum that counts most is let in
+    if it, or one article or main element of it, outweighs all text let in so far.
+    """
+    sizes: Counter = Counter()
+    articles: dict[tuple[Mark, ...], Counter] = {}
+    for (text, linked, _), (marks, article) in zip(blocks, within):
+        size = max(0, len(text) - linked)
+        sizes[marks] += size
+        if article:
+            articles.setdefault(marks, Counter())[article] += size
+    kept: set[Mark] = set()
+    always = free = sizes.pop((), 0)
+    for marks in sorted(sizes, key=lambda m: -sizes[m] * prod(share for _, share in m)):
+        if not kept.issuperset(marks) and max(MARKED * sizes[marks], *articles.get(marks, {0: 0}).values(), 0) > free:
+            kept.update(marks)
+            free = always + sum(size for m, size in sizes.items() if kept.issuperset(m))
+    return kept
+
+
 def blocks_of(html: str | None) -> list[tuple[str, int, tuple[str, ...]]]:
     parser = PageBlocks()
     parser.feed(html or "")
     parser.close()
     parser.flush()
-    return parser.blocks
+    kept = layout_marks(parser.blocks, parser.within)
+    return [b for b, (marks, _) in zip(parser.blocks, parser.within) if kept.issuperset(marks)]
 
 
 def container_scores(blocks) -> Counter:
@@ -205,8 +253,9 @@ def host_votes(pages: DataFrame) -> DataFrame:
 def extract_text(pages: DataFrame) -> DataFrame:
     """(page_id, url, text) for every row: the article, one line per block.
 
-    NULL and empty pages, and pages with nothing but furniture, have the empty
-    text. Pages without a host in their url vote together.
+    NULL and empty pages, and pages with nothing but menus, footers and the
+    like, have the empty text. Elements only named like furniture are left out
+    unless they hold nearly all of a page's text. Pages without a host in their url vote together.
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^\w+://(?:[^/@]*@)?([^/:?#]+)", 1)), F.lit(""))
     hosted = pages.select("page_id", "url", "html", host.alias("host"))

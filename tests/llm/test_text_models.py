@@ -114,3 +114,14 @@ def test_article_keeps_headline_and_lead(page):
     path = html_text.article_path(html_text.blocks_of(html))
     for host_paths in (None, [path]):
         assert html_text.main_text(html, host_paths) == f"Head\nLead\n{long.strip()}"
+
+
+@pytest.mark.parametrize("page", [
+    "<form id='aspnetForm'><div class='sidebar'>Also read this</div><div>{article}</div><div class='comments'>{noise}</div></form>",
+    "<div class='content with-sidebar'>{article}</div><div class='sidebar'>Also read this</div><div class='comments'>{noise}</div>",
+    "<div class='no-sidebar'><div class='page-widget'>{article}</div></div><div>(c) us <a href='/'>and all our friends</a></div>",
+    "<p>A long line about this site and those who write it. <a href='/'>{noise}</a></p><div class='page-widget'><main>{article}</main></div>"])
+def test_layout_named_like_furniture_keeps_its_article(page):
+    long = "A sentence of the article. " * 40
+    html = page.format(article=f"<h1>Head</h1><p>{long}</p>", noise="I disagree. " * 120)
+    assert html_text.main_text(f"<html><body>{html}</body></html>", None) == f"Head\n{long.strip()}"
