@@ -3,7 +3,8 @@
 The lexicon holds the terms of middling document frequency. A fingerprint has
 one hash per lexicon subset, over the document's sorted distinct terms in that
 subset. Subsets differ in density: dense ones tell close versions apart, sparse
-ones still agree when much of a text has changed.
+ones still agree when much of a text has changed. Texts with hardly a lexicon term,
+such as those in a rare language, are told apart by all their terms.
 """
 
 from __future__ import annotations
@@ -14,11 +15,18 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridcast.llm.tables import read, text_of
+from gridcast.session import materialize
 
-#: Documents, as a share of all, that a lexicon term occurs in. The lower bound also bounds the
+#: Distinct texts, as a share of all, that a lexicon term occurs in. The lower bound also bounds the
 #: lexicon: with T distinct terms in the average text it holds at most T / LEAST_SHARE terms.
 LEAST_SHARE, MOST_SHARE = 0.005, 0.1
 
+#: Lexicon terms, and their share of a text's distinct terms, below which all its terms are used.
+LEAST_TERMS, LEAST_PART = 5, 0.1
+
+#: Repeated texts whose marks may be broadcast.
+BROADCAST_COPIES = 1_000_000
+
 #: A density of n splits the lexicon at random into n subsets, of which SUBSETS at most are used.
 DENSITIES, SUBSETS = (4, 16, 64, 256), 16
 
@@ -28,17 +36,30 @@ RANGE_ROWS = 5_000
 
 def terms(text: Column) -> Column:
     """Distinct lower-case runs of letters and digits, as 64-bit hashes."""
-    return F.array_distinct(F.transform(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda t: F.xxhash64(t)))
+    found = F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
+    return F.array_distinct(F.transform(found, lambda t: F.xxhash64(t)))
 
 
 def lexicon(docs: DataFrame) -> DataFrame:
-    """(term, id): terms whose document frequency, counted over all documents, lies in the band."""
-    rows = docs.count()
-    counts = docs.select(F.explode(terms(text_of())).alias("term")).groupBy("term").count()
+    """(term, id): terms whose document frequency lies in the band; copies of a text count as one document."""
+    texts = docs.select(text_of().alias("text")).withColumn("mark", F.xxhash64("text"))
+    marks = texts.groupBy("mark").count()
+    rows = marks.count()
+    copied = materialize(marks.where("count > 1").select("mark", (1 / F.col("count")).alias("part")))
+    small = copied.count() <= BROADCAST_COPIES
+    shares = texts.join(F.broadcast(copied) if small else copied, "mark", "left")
+    counts = (shares.select(F.coalesce("part", F.lit(1.0)).alias("part"), F.explode(terms(F.col("text"))).alias("term"))
+                    .groupBy("term").agg(F.round(F.sum("part"), 6).alias("count")))
     return counts.where(F.col("count").between(LEAST_SHARE * rows, MOST_SHARE * rows)).select(
         "term", F.hash("term").alias("id"))
 
 
+def telling(known: Column, every: Column) -> Column:
+    """The ids of a text's lexicon terms, or of all its terms where those are too few."""
+    least = F.greatest(F.lit(float(LEAST_TERMS)), LEAST_PART * F.size(every))
+    return F.when(F.size(known) >= least, known).otherwise(every)
+
+
 def once(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body`` of ``value``, which is then computed once and not in every pass of the body's own loops."""
     return F.element_at(F.transform(F.array(value), body), 1)
@@ -128,22 +149,30 @@ def edited(text: Column, other: Column) -> Column:
 def fingerprint_report(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's fingerprint beside that of its half-replaced text and of the next document.
 
-    Documents without a lexicon term share the fingerprint of zeros. Repeated
+    Only documents without any term share the fingerprint of zeros. Repeated
     rows stay repeated. A single document follows itself.
     """
     docs = read(spark, folder, "documents")
     pairs = with_next(docs).withColumn("edited", edited(F.col("text"), F.coalesce("next_text", F.lit(""))))
 
-    def tagged(text: str, which: int) -> Column:
-        return F.transform(terms(F.col(text)), lambda t: F.struct(F.lit(which).alias("which"), t.alias("term")))
+    no_ids = F.lit(None).cast("array<int>")
+
+    def tagged(found: str, which: int) -> Column:
+        return F.transform(found, lambda t: F.struct(F.lit(which).alias("which"), t.alias("term"),
+                                                     no_ids.alias("all_own"), no_ids.alias("all_changed")))
+
+    def all_ids(found: str) -> Column:
+        return F.transform(found, lambda t: F.hash(t))
 
-    # The None term keeps documents without any lexicon term.
-    none = F.array(F.struct(F.lit(2).alias("which"), F.lit(None).cast("long").alias("term")))
+    # The None term keeps documents without any lexicon term, and carries the ids of all terms.
+    none = F.array(F.struct(F.lit(2).alias("which"), F.lit(None).cast("long").alias("term"),
+                            all_ids("own_terms").alias("all_own"), all_ids("changed_terms").alias("all_changed")))
     # The digest is taken before the terms are listed row by row, so once per document.
     known_of = ["part", "place", "guest", "doc_id", "n_chars", "edited_sha256"]
     found = (pairs.withColumns({"n_chars": F.char_length("text").cast("long"), "edited_sha256": F.sha2("edited", 256),
-                                "all": F.concat(none, tagged("text", 0), tagged("edited", 1))})
-                  .select(*known_of, "all").select(*known_of, F.explode("all").alias("t")))
+                                "own_terms": terms(F.col("text")), "changed_terms": terms(F.col("edited"))})
+                  .select(*known_of, F.concat(none, tagged("own_terms", 0), tagged("changed_terms", 1)).alias("all"))
+                  .select(*known_of, F.explode("all").alias("t")))
     known = F.broadcast(lexicon(docs))
     kept = found.join(known, F.col("t.term") == known["term"], "left").where("id is not null or t.which = 2")
 
@@ -151,8 +180,9 @@ def fingerprint_report(spark: SparkSession, folder: str) -> DataFrame:
         return F.collect_list(F.when(F.col("t.which") == which, F.col("id")))
 
     prints = (kept.groupBy("part", "place")
-                  .agg(*[F.any_value(c).alias(c) for c in known_of[2:]], ids(0).alias("own"), ids(1).alias("changed"))
-                  .withColumns({c: subset_hashes(F.col(c)) for c in ("own", "changed")}))
+                  .agg(*[F.any_value(c).alias(c) for c in known_of[2:]], ids(0).alias("own"), ids(1).alias("changed"),
+                       *[F.any_value(f"t.{c}", True).alias(c) for c in ("all_own", "all_changed")])
+                  .withColumns({c: subset_hashes(telling(F.col(c), F.col(f"all_{c}"))) for c in ("own", "changed")}))
     after = F.lead("own").over(Window.partitionBy("part").orderBy("place"))
     return prints.withColumn("after", after).where("not guest").select(
         "doc_id", "n_chars", "edited_sha256",

@@ -75,6 +75,27 @@ def test_subset_hashes_ignore_order_and_tell_likeness(spark):
     assert same == 1 and 1 > close > 0.1 > apart and none == 0
 
 
+def test_texts_outside_the_lexicon_are_told_apart(spark, tmp_path):
+    """Two made-up texts share no word with each other or with the rest; another is repeated."""
+    rng = random.Random(6)
+    words = [f"word{i}" for i in range(300)]
+    rows = [(i, " ".join(rng.sample(words, 12))) for i in range(400)]
+    rows += [(1000 + k, " ".join(f"rare{k}x{i}" for i in range(40))) for k in range(2)] + [(1002, None), (1003, "--")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = {r["doc_id"]: r for r in imatch.fingerprint_report(spark, str(tmp_path)).collect()}
+    assert len(found) == len(rows)
+    assert len({found[i]["fingerprint"] for i in (1000, 1001, 1002)}) == 3
+    assert found[1001]["near_next"] < 0.1 and found[1003]["near_next"] == 1
+    assert set(found[1002]["fingerprint"]) == {"0"}
+
+
+def test_copies_count_once_in_the_lexicon(spark):
+    rows = [("copied text",)] * 200 + [(f"copied {i}",) for i in range(5)] + [(f"other {i}",) for i in range(200)]
+    terms = spark.createDataFrame(rows, "text string")
+    found = {r["term"] for r in imatch.lexicon(terms).collect()}
+    assert spark.range(1).select(F.xxhash64(F.lit("copied"))).first()[0] in found
+
+
 def test_license_notices(spark, docs, no_docs):
     filler = "some words that say nothing about it at all " * 30
     texts = [filler + "Released under the MIT License." + filler, "licensed under the\napache license version 2 0",
