@@ -107,6 +107,24 @@ def test_license_notices(spark, docs, no_docs):
     assert licenses.license_notices(no_docs).count() == 0 == licenses.license_notices(docs).count()
 
 
+def test_relatives_of_a_license_are_told_apart(spark):
+    gnu = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} Public "
+           "License as published by the Free Software Foundation, either version {} of the License, or (at your option) "
+           "any later version. ")
+    cc = "This work is licensed under a Creative Commons Attribution-{} 4.0 International License."
+    texts = {gnu.format("General", 2): {"GPL-2.0"}, gnu.format("General", 3): {"GPL-3.0"},
+             gnu.format("Lesser General", 3): {"LGPL-3.0"}, gnu.format("Affero General", 3): {"AGPL-3.0"},
+             gnu.format("General", 2) + gnu.format("General", 3): {"GPL-2.0", "GPL-3.0"},
+             cc.format("NonCommercial"): {"CC-BY-NC-4.0"}, cc.format("NonCommercial-NoDerivatives"): {"CC-BY-NC-ND-4.0"},
+             "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby "
+             "granted, provided that the above copyright notice and this permission notice appear in all copies.": {"ISC"}}
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {i: set() for i in range(len(texts))}
+    for row in licenses.license_notices(table).collect():
+        found[row["doc_id"]].add(row["license"])
+    assert list(found.values()) == list(texts.values())
+
+
 PAGE = """<html><head><title>T</title><script>var t="</p>";</script></head><body><nav><a href=/>Home</a></nav>
 <div class="wrap"><div class="side-bar sidebar"><p>Also read this long list of other things on the site</p></div>
 <div class="post post-{n}"><h1>Head &amp; line</h1><p>First <b>part<br>of  it</b><p>Second &lt;part&gt;
