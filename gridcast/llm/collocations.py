@@ -187,7 +187,7 @@ def _tell(phrases: DataFrame) -> tuple[Broadcast, bool]:
     """The most frequent ids of ``phrases`` for all tasks, at most TOLD_IDS, and whether these are all."""
     rows = phrases.count()
     listed = phrases.select("id", "a") if rows <= TOLD_IDS else phrases.select("id", "a").orderBy(F.desc("a"), "id").limit(TOLD_IDS)
-    ids = listed.toPandas().sort_values(["a", "id"], ascending=[False, True])["id"].to_numpy(np.int64).view(np.uint64)
+    ids = listed.toArrow().sort_by([("a", "descending"), ("id", "ascending")])["id"].to_numpy().view(np.uint64)
     return phrases.sparkSession.sparkContext.broadcast(ids), rows <= TOLD_IDS
 
 

@@ -74,9 +74,9 @@ def _size_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _frequency_table(sized: DataFrame) -> np.ndarray:
     """How many sets fall on each cell: 4 MB at any corpus size."""
     counts = (sized.where("cells is not null").select(F.explode(F.arrays_zip("cells", "counts")).alias("c"))
-                   .groupBy("c.cells").agg(F.sum("c.counts").alias("n")).toPandas())
+                   .groupBy("c.cells").agg(F.sum("c.counts").alias("n")).toArrow())
     table = np.zeros(1 << CELL_BITS, np.uint32)
-    table[counts["cells"].to_numpy(np.int64)] = np.minimum(counts["n"].to_numpy(np.int64), 2**32 - 1)
+    table[counts["cells"].to_numpy()] = np.minimum(counts["n"].to_numpy(), 2**32 - 1)
     return table
 
 
