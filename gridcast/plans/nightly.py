@@ -57,18 +57,20 @@ def input_audit(rows: DataFrame, name: str, key: str) -> DataFrame:
 
 
 def nightly_refresh(spark: SparkSession, folder: str, start_date: dt.date | None = None,
-                    end_date: dt.date | None = None, output: str | None = None) -> DataFrame:
+                    end_date: dt.date | None = None, output: str | None = None,
+                    archive_store: str | None = None) -> DataFrame:
     """Merge new fetches into the archive and rebuild the hourly table of every zone.
 
     Written under ``output`` (by default a new folder under the checkpoint
     folder): the merged ``archive``, the ``features`` that are returned, an
     ``audit`` of the inputs, and the ``rejects``. ``start_date`` and
-    ``end_date`` (UTC, both included) choose rows and change none.
+    ``end_date`` (UTC, both included) choose rows and change none. With the
+    same ``archive_store`` every night, the archive there is kept and only months with new rows are written.
     """
     output = output or scratch_path(spark, "nightly")
     stored, payloads, sites = (read_table(spark, folder, t) for t in ("weather_archive", "weather_payloads",
                                                                        "weather_sites"))
-    archive = refresh_archive(spark, stored, payloads, sites, f"{output}/archive")
+    archive = refresh_archive(spark, stored, payloads, sites, archive_store or f"{output}/archive")
     table = current_zone_hours(spark, folder, archive)
     day = F.to_date("ts")
     if start_date is not None:

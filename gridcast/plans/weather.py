@@ -18,6 +18,7 @@ from gridcast.sources.schemas import WEATHER_ARCHIVE
 from gridcast.sources.tables import read_table, with_nan_as_null
 from gridcast.sources.weather_payloads import (classify_weather_payloads, explode_weather,
                                                hub_height_wind)
+from gridcast.streaming.monthly_archive import MonthlyArchive
 
 ARCHIVE_COLUMNS = [f.name for f in WEATHER_ARCHIVE.fields]
 HISTORY_COLUMNS = ["ts", "temperature", "wind_speed", "sunshine_s", "gti", "sun_weight",
@@ -102,13 +103,16 @@ def build_national_history(snapshot: DataFrame, sites: DataFrame, weights: DataF
             .select(*HISTORY_COLUMNS))
 
 
-def national_weather_history(spark: SparkSession, folder: str, missing_year: str = "zero") -> DataFrame:
+def national_weather_history(spark: SparkSession, folder: str, missing_year: str = "zero",
+                             archive_store: str | None = None) -> DataFrame:
     """The stored site archive as one national, region-weighted hourly series.
 
     Years without weights count 0, or with ``missing_year="latest"`` as the
-    latest earlier year that has them.
+    latest earlier year that has them. With ``archive_store``, the merged months there are read
+    instead of the appended batches, which then need no ranking.
     """
-    return build_national_history(archive_snapshot(spark, folder),
+    archive = MonthlyArchive(spark, archive_store).read() if archive_store else archive_snapshot(spark, folder)
+    return build_national_history(archive,
                                   read_table(spark, folder, "weather_sites"),
                                   read_table(spark, folder, "region_weights"), missing_year)
 

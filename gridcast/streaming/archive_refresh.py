@@ -9,6 +9,7 @@ from gridcast.plans.weather import ARCHIVE_COLUMNS, build_archive_rows, build_ar
 from gridcast.sources.schemas import WEATHER_ARCHIVE, WEATHER_PAYLOADS
 from gridcast.sources.weather_payloads import classify_weather_payloads, explode_weather, weather_rejects
 from gridcast.streaming.logs import append_batch, read_log, run_stream
+from gridcast.streaming.monthly_archive import MonthlyArchive
 
 REJECT_COLUMNS = ["fetch_id", "endpoint", "status", "fetched_at", "reason"]
 
@@ -34,25 +35,21 @@ def merge_archive(archive: DataFrame, new_rows: DataFrame) -> DataFrame:
                                   .unionByName(new_rows.select(*ARCHIVE_COLUMNS)))
 
 
-def write_version(df: DataFrame, path: str) -> DataFrame:
-    """Write a merged archive as a new version folder and return the written copy.
-
-    Range partitioning on (site_id, ts) keeps each file to a contiguous run of
-    sites and hours while splitting a hot site over several tasks.
-    """
-    df.repartitionByRange("site_id", "ts").sortWithinPartitions("site_id", "ts") \
-      .write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.schema(WEATHER_ARCHIVE).parquet(path)
-
-
 def refresh_archive(spark: SparkSession, archive: DataFrame, payloads: DataFrame,
                     sites: DataFrame, output: str, rejects_output: str | None = None) -> DataFrame:
-    """Batch refresh: merge all decodable history payloads, write the result as
-    a new version at ``output`` and the rejected payloads at ``rejects_output``."""
+    """Merge all decodable history payloads into the monthly archive at ``output``; the merged archive.
+
+    A new archive starts from ``archive``. One that exists already goes on from
+    its own rows, and only months with new rows are written. The rejected payloads go to ``rejects_output``.
+    """
     if rejects_output:
         weather_rejects(classify_weather_payloads(payloads.where(F.col("endpoint") == "archive"))) \
             .write.mode("errorifexists").parquet(rejects_output)
-    return write_version(merge_archive(archive, payload_archive_rows(payloads, sites)), output)
+    months = MonthlyArchive(spark, output)
+    if not months.merged_days():
+        months.merge(archive)
+    months.merge(payload_archive_rows(payloads, sites))
+    return months.read()
 
 
 def stream_archive_refresh(spark: SparkSession, landing: str, sites: DataFrame, log_path: str,
@@ -83,11 +80,11 @@ def current_archive(spark: SparkSession, archive: DataFrame, log_path: str) -> D
 
 def archive_refresh(spark: SparkSession, folder: str, output: str | None = None,
                     rejects_output: str | None = None) -> DataFrame:
-    """Merge the stored history payloads into the stored archive as a new version.
+    """Merge the stored history payloads into the stored archive, month by month.
 
-    The new version and the rejected payloads are written to fresh folders
-    (by default under the session's checkpoint folder); the written archive
-    is returned. Rerunning on its own output merges nothing new.
+    The archive at ``output`` and the rejected payloads are by default new
+    folders under the session's checkpoint folder; the merged archive is
+    returned. Running again with the same ``output`` writes only months with new rows.
     """
     from gridcast.session import scratch_path
     from gridcast.sources.tables import read_table
