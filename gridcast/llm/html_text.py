@@ -34,6 +34,14 @@ SKIPPED_WORDS = frozenset(("ad ads advert adverts advertisement sponsor sponsore
                            "newsletter subscribe subscription popup modal overlay widget toolbar pagination pager "
                            "contentinfo complementary search alert dialog").split())
 
+#: Words that an id may have beside those without naming a topic of the article: site-footer is furniture, footer-design a topic.
+PLACE_WORDS = frozenset(("site page main top bottom left right primary secondary global inner outer list box bar area section "
+                         "wrapper wrap container content block panel links link form items posts articles stories thread slot "
+                         "unit widget signup user reader column col region zone group mobile desktop sticky fixed the my").split())
+
+#: Containers, and marked elements, around a block that are told apart; deeper ones count as part of the last.
+DEEPEST = 100
+
 BLOCKS = frozenset(("address article blockquote body center dd details div dl dt fieldset figcaption figure form h1 h2 h3 "
                     "h4 h5 h6 header hr html li main ol p pre section summary table tbody tfoot thead tr ul").split())
 CONTAINERS = frozenset("article body div main section td".split())
@@ -72,8 +80,8 @@ class PageBlocks(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.blocks: list[tuple[str, int, tuple[str, ...]]] = []
         self.within: list[tuple[tuple[Mark, ...], int]] = []
-        # Tag, container paths, skipped, inside an article's header, marks, article.
-        self.open: list[tuple[str, tuple[str, ...], bool, bool, tuple[Mark, ...], int]] = []
+        # Tag, container paths, skipped, inside an article's header, marks, article, inside a heading, inside a link.
+        self.open: list[tuple[str, tuple[str, ...], bool, bool, tuple[Mark, ...], int, bool, bool]] = []
         self.count = 0
         self.text: list[str] = []
         self.linked = 0
@@ -82,9 +90,14 @@ class PageBlocks(HTMLParser):
         text = " ".join("".join(self.text).split())
         if text:
             self.blocks.append((text, self.linked, self.open[-1][1] if self.open else ()))
-            self.within.append(self.open[-1][4:] if self.open else ((), 0))
+            self.within.append(self.open[-1][4:6] if self.open else ((), 0))
         self.text, self.linked = [], 0
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """A declaration that HTML does not know is a comment up to the next >."""
+        end = self.rawdata.find(">", i)
+        return end + 1 if end >= 0 else len(self.rawdata)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
             self.flush()
@@ -94,12 +107,16 @@ class PageBlocks(HTMLParser):
             self.text.append(" ")
         if tag in VOID:
             return
-        paths, skipped, heads, around, article = self.open[-1][1:] if self.open else ((), False, False, (), 0)
+        paths, skipped, heads, around, article, heading, link = (
+            self.open[-1][1:] if self.open else ((), False, False, (), 0, False, False))
         self.count += 1
         given = {k: v or "" for k, v in attrs}
-        names = " ".join(given.get(k, "") for k in ("class", "id", "role"))
-        words = {w.lower() for w in _name_words(names)}
-        marks = SKIPPED_WORDS & words if tag not in ("html", "body") else frozenset()
+        kinds, topic = ({w.lower() for w in _name_words(" ".join(given.get(k, "") for k in names))}
+                        for names in (("class", "role"), ("id",)))
+        words = kinds | topic
+        # Sections and headings of an article often have their title as id.
+        telling = words if topic <= SKIPPED_WORDS | PLACE_WORDS else kinds
+        marks = SKIPPED_WORDS & telling if tag not in HEADINGS and tag not in ("html", "body") else frozenset()
         hidden = "hidden" in given or given.get("aria-hidden") == "true" or "display:none" in given.get("style", "").replace(" ", "")
         if tag == "header" or marks == {"header"}:
             if any(t[0] in ("article", "main") for t in self.open) or not ARTICLE_WORDS.isdisjoint(words):
@@ -109,13 +126,13 @@ class PageBlocks(HTMLParser):
         skipped = skipped or tag in SKIPPED_TAGS or hidden or (bool(marks) and tag in INLINE)
         if (marks or tag == "form") and not skipped:
             self.flush()
-            around, article = (*around, (self.count, MARKED ** (len(marks) / max(1, len(words))))), 0
+            around, article = (*around[:DEEPEST], (self.count, MARKED ** (len(marks) / max(1, len(words))))), 0
         elif tag in ("article", "main"):
             article = self.count
-        if tag in CONTAINERS:
+        if tag in CONTAINERS and len(paths) < DEEPEST:
             kind = ".".join([tag, *sorted(re.sub(r"\d+", "", given.get("class", "")).split())])
             paths = (*paths, f"{paths[-1]}>{kind}" if paths else kind)
-        self.open.append((tag, paths, skipped, heads, around, article))
+        self.open.append((tag, paths, skipped, heads, around, article, heading or tag in HEADINGS, link or tag == "a"))
 
     def close_implied(self, tag: str) -> None:
         """A block ends an open paragraph, and a list item the one before it."""
@@ -140,11 +157,10 @@ class PageBlocks(HTMLParser):
         if self.open and self.open[-1][2]:
             return
         # Of an article's header only the headings belong to the text.
-        tags = [t[0] for t in self.open]
-        if self.open and self.open[-1][3] and HEADINGS.isdisjoint(tags):
+        if self.open and self.open[-1][3] and not self.open[-1][6]:
             return
         self.text.append(data)
-        if "a" in tags:
+        if self.open and self.open[-1][7]:
             self.linked += len(data)
 
 

@@ -164,3 +164,24 @@ def test_layout_named_like_furniture_keeps_its_article(page):
     long = "A sentence of the article. " * 40
     html = page.format(article=f"<h1>Head</h1><p>{long}</p>", noise="I disagree. " * 120)
     assert html_text.main_text(f"<html><body>{html}</body></html>", None) == f"Head\n{long.strip()}"
+
+
+def test_sections_named_after_their_topic_stay():
+    """An id that is a title marks no furniture; real comments and side boxes do."""
+    long = "A sentence of the manual. " * 30
+    page = (f"<html><body><div class='sidebar' id='side'>Also read this</div><article><h1>Manual</h1><p>{long}</p>"
+            "<section id='search-algorithms'><h2 id='comments'>Comments</h2><p>Text on comments</p></section>"
+            "<h2 id='related-work'>Related work</h2><p>Others</p><section id='related-posts'>More posts</section></article>"
+            "<section id='comments'><p>I disagree.</p></section><div id='site-footer'>(c) us</div></body></html>")
+    assert html_text.main_text(page, None) == f"Manual\n{long.strip()}\nComments\nText on comments\nRelated work\nOthers"
+
+
+@pytest.mark.parametrize("odd", ["<![x[b]]>", "<![1]>", "<![CDATA[x]]>", "<!x>", "<!>", "<?x?>", "</>", "<![if !IE]>"])
+def test_malformed_declarations(odd):
+    assert html_text.main_text(f"<body><p>One</p>{odd}<p>Two</p></body>", None).replace("]]>", "").split() == ["One", "Two"]
+    assert html_text.main_text(f"<p>One</p>{odd[:-1]}", None).startswith("One")
+
+
+def test_deeply_nested_pages_keep_all_text():
+    page = "".join(f"<div class='c{'x' * (i % 7)}'>t{i} " for i in range(5_000))
+    assert html_text.main_text(f"<body>{page}", None).split() == [f"t{i}" for i in range(5_000)]
