@@ -3,26 +3,26 @@
 The lexicon holds the terms of middling document frequency. A fingerprint has
 one hash per lexicon subset, over the document's sorted distinct terms in that
 subset. Subsets differ in density: dense ones tell close versions apart, sparse
-ones still agree when much of a text has changed. Texts with hardly a lexicon term,
-such as those in a rare language, are told apart by all their terms.
+ones still agree when much of a text has changed. Texts with few lexicon terms, such as
+those in a rare language, are filled up with other terms.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridcast.llm.tables import read, text_of
+from gridcast.llm.tables import text_of
 from gridcast.session import materialize
 
 #: Distinct texts, as a share of all, that a lexicon term occurs in. The lower bound also bounds the
 #: lexicon: with T distinct terms in the average text it holds at most T / LEAST_SHARE terms.
 LEAST_SHARE, MOST_SHARE = 0.005, 0.1
 
-#: Lexicon terms, and their share of a text's distinct terms, below which all its terms are used.
-LEAST_TERMS, LEAST_PART = 5, 0.1
+#: Terms that a text is told by at least, if it has them. With fewer lexicon terms, others fill up.
+LEAST_TERMS = 32
 
 #: Repeated texts whose marks may be broadcast.
 BROADCAST_COPIES = 1_000_000
@@ -30,9 +30,6 @@ BROADCAST_COPIES = 1_000_000
 #: A density of n splits the lexicon at random into n subsets, of which SUBSETS at most are used.
 DENSITIES, SUBSETS = (4, 16, 64, 256), 16
 
-#: Documents ordered by doc_id within one task.
-RANGE_ROWS = 5_000
-
 
 def terms(text: Column) -> Column:
     """Distinct lower-case runs of letters and digits, as 64-bit hashes."""
@@ -54,10 +51,18 @@ def lexicon(docs: DataFrame) -> DataFrame:
         "term", F.hash("term").alias("id"))
 
 
-def telling(known: Column, every: Column) -> Column:
-    """The ids of a text's lexicon terms, or of all its terms where those are too few."""
-    least = F.greatest(F.lit(float(LEAST_TERMS)), LEAST_PART * F.size(every))
-    return F.when(F.size(known) >= least, known).otherwise(every)
+def spare_ids(found: Column) -> Column:
+    """The LEAST_TERMS lowest ids of a text's terms, whatever their frequency."""
+    return F.slice(F.array_sort(F.array_distinct(F.transform(found, lambda t: F.hash(t)))), 1, LEAST_TERMS)
+
+
+def telling(known: Column, spare: Column) -> Column:
+    """The ids of a text's lexicon terms, filled up with others to LEAST_TERMS.
+
+    The lowest ids come first, so a text that loses or gains a term changes by a term or two.
+    """
+    missing = F.greatest(F.lit(0), LEAST_TERMS - F.size(known))
+    return F.concat(known, F.slice(F.array_except(spare, known), F.lit(1), missing))
 
 
 def once(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -92,100 +97,26 @@ def printed(hashes: Column) -> Column:
     return F.concat_ws("", F.transform(hashes, lambda h: F.lpad(F.hex(h.cast("long").bitwiseAND(0xFFFFFFFF)), 8, "0")))
 
 
-def _ranges(docs: DataFrame) -> list[int]:
-    """Least doc_ids of ranges with about RANGE_ROWS documents each, ascending."""
-    rows = docs.count()
-    cuts = rows // RANGE_ROWS
-    if not cuts:
-        return []
-    shares = [i / (cuts + 1) for i in range(1, cuts + 1)]
-    found = docs.agg(F.percentile_approx("doc_id", shares, 100 * (cuts + 1))).first()[0]
-    return sorted(set(found or []))
-
+def fingerprints(rows: DataFrame, keys: list[str], texts: list[str], known: DataFrame) -> DataFrame:
+    """``rows`` without their ``texts``, but with the subset hashes of each under its name.
 
-def _range_of(doc_id: Column, cuts: list[int]) -> Column:
-    """Number of cuts at or below ``doc_id``, by binary search; -1 for a NULL doc_id."""
-    if not cuts:
-        return F.when(doc_id.isNull(), -1).otherwise(0)
-    steps = [1 << k for k in reversed(range(len(cuts).bit_length()))]
-    table = F.lit(cuts)
-
-    def step(low: Column, width: Column) -> Column:
-        return F.when(F.get(table, low + width - 1) <= doc_id, low + width).otherwise(low)
-
-    return F.when(doc_id.isNull(), -1).otherwise(F.aggregate(F.lit(steps), F.lit(0), step))
-
-
-def with_next(docs: DataFrame) -> DataFrame:
-    """(part, place, guest, doc_id, text, next_text): every document beside its follower.
-
-    Documents follow each other by descending doc_id, NULL last; after the last
-    comes the first. They are ordered range by range. The first document of
-    each range is also a guest at the end of the range before it, so its text
-    and fingerprint can be compared there.
-    """
-    docs = docs.select(F.col("doc_id").cast("long"), text_of().alias("text"))
-    part = _range_of(F.col("doc_id"), _ranges(docs))
-    placed = docs.withColumn("part", part)
-    # One row per range: (its first document, the range that comes before it).
-    firsts = (placed.groupBy("part").agg(F.max(F.struct("doc_id", F.xxhash64("text").alias("mark"))).alias("first"))
-                    .orderBy(F.desc("part")).collect())
-    hosts = [(row["first"]["doc_id"], row["first"]["mark"], firsts[i - 1]["part"]) for i, row in enumerate(firsts)]
-    guests = docs.sparkSession.createDataFrame(hosts, "id long, mark long, part int")
-    invited = (docs.join(F.broadcast(guests), F.col("doc_id").eqNullSafe(F.col("id")) & (F.xxhash64("text") == F.col("mark")))
-                   .select("doc_id", "text", "part").dropDuplicates(["part"]))
-    order = Window.partitionBy("part").orderBy("guest", F.desc_nulls_last("doc_id"), F.desc(F.xxhash64("text")))
-    return (placed.withColumn("guest", F.lit(False)).unionByName(invited.withColumn("guest", F.lit(True)))
-                  .select("part", F.row_number().over(order).alias("place"), "guest", "doc_id", "text",
-                          F.lead("text").over(order).alias("next_text")))
-
-
-def edited(text: Column, other: Column) -> Column:
-    """``text`` with its last half replaced by the first as many code points of ``other``."""
-    half = F.floor(F.char_length(text) / 2).cast("int")
-    return F.concat(F.substring(text, F.lit(1), F.char_length(text) - half), F.substring(other, F.lit(1), half))
-
-
-def fingerprint_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's fingerprint beside that of its half-replaced text and of the next document.
-
-    Only documents without any term share the fingerprint of zeros. Repeated
-    rows stay repeated. A single document follows itself.
+    ``keys`` identify a row, ``known`` is the lexicon. Terms are looked up row by
+    row and gathered again by the keys. A NULL text counts as empty.
     """
-    docs = read(spark, folder, "documents")
-    pairs = with_next(docs).withColumn("edited", edited(F.col("text"), F.coalesce("next_text", F.lit(""))))
-
-    no_ids = F.lit(None).cast("array<int>")
-
-    def tagged(found: str, which: int) -> Column:
-        return F.transform(found, lambda t: F.struct(F.lit(which).alias("which"), t.alias("term"),
-                                                     no_ids.alias("all_own"), no_ids.alias("all_changed")))
-
-    def all_ids(found: str) -> Column:
-        return F.transform(found, lambda t: F.hash(t))
-
-    # The None term keeps documents without any lexicon term, and carries the ids of all terms.
-    none = F.array(F.struct(F.lit(2).alias("which"), F.lit(None).cast("long").alias("term"),
-                            all_ids("own_terms").alias("all_own"), all_ids("changed_terms").alias("all_changed")))
-    # The digest is taken before the terms are listed row by row, so once per document.
-    known_of = ["part", "place", "guest", "doc_id", "n_chars", "edited_sha256"]
-    found = (pairs.withColumns({"n_chars": F.char_length("text").cast("long"), "edited_sha256": F.sha2("edited", 256),
-                                "own_terms": terms(F.col("text")), "changed_terms": terms(F.col("edited"))})
-                  .select(*known_of, F.concat(none, tagged("own_terms", 0), tagged("changed_terms", 1)).alias("all"))
-                  .select(*known_of, F.explode("all").alias("t")))
-    known = F.broadcast(lexicon(docs))
-    kept = found.join(known, F.col("t.term") == known["term"], "left").where("id is not null or t.which = 2")
-
-    def ids(which: int) -> Column:
-        return F.collect_list(F.when(F.col("t.which") == which, F.col("id")))
-
-    prints = (kept.groupBy("part", "place")
-                  .agg(*[F.any_value(c).alias(c) for c in known_of[2:]], ids(0).alias("own"), ids(1).alias("changed"),
-                       *[F.any_value(f"t.{c}", True).alias(c) for c in ("all_own", "all_changed")])
-                  .withColumns({c: subset_hashes(telling(F.col(c), F.col(f"all_{c}"))) for c in ("own", "changed")}))
-    after = F.lead("own").over(Window.partitionBy("part").orderBy("place"))
-    return prints.withColumn("after", after).where("not guest").select(
-        "doc_id", "n_chars", "edited_sha256",
-        printed(F.col("own")).alias("fingerprint"), printed(F.col("changed")).alias("edited_fingerprint"),
-        likeness(F.col("own"), F.col("changed")).alias("near_edited"),
-        likeness(F.col("own"), F.col("after")).alias("near_next"))
+    others = [c for c in rows.columns if c not in texts]
+
+    def tagged(which: int, name: str) -> Column:
+        return F.transform(f"_terms_{name}", lambda t: F.struct(F.lit(which).alias("which"), t.alias("term")))
+
+    # One entry without a term keeps rows that have none.
+    every = F.concat(F.array(F.struct(F.lit(-1).alias("which"), F.lit(None).cast("long").alias("term"))),
+                     *[tagged(i, name) for i, name in enumerate(texts)])
+    found = (rows.withColumns({f"_terms_{name}": terms(text_of(name)) for name in texts})
+                 .withColumns({f"_spare_{name}": spare_ids(F.col(f"_terms_{name}")) for name in texts}))
+    spares = [f"_spare_{name}" for name in texts]
+    listed = found.select(*others, *spares, F.explode(every).alias("_t"))
+    listed_terms = F.broadcast(known.select(F.col("term").alias("_term"), F.col("id").alias("_id")))
+    kept = listed.join(listed_terms, F.col("_t.term") == F.col("_term"), "left").where("_id is not null or _t.which < 0")
+    ids = [F.collect_list(F.when(F.col("_t.which") == i, F.col("_id"))).alias(name) for i, name in enumerate(texts)]
+    gathered = kept.groupBy(*keys).agg(*[F.any_value(c).alias(c) for c in [*others, *spares] if c not in keys], *ids)
+    return gathered.withColumns({name: subset_hashes(telling(F.col(name), F.col(f"_spare_{name}"))) for name in texts}).drop(*spares)

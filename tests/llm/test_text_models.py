@@ -52,19 +52,6 @@ def test_swap_penalty_frees_group_mentions(spark, docs, rows):
     assert toxicity.fit(train.limit(0)).score(None) == pytest.approx(0.5)
 
 
-def test_followers_and_edited_text(spark, docs, rows, monkeypatch):
-    monkeypatch.setattr(imatch, "RANGE_ROWS", 7)
-    table = spark.createDataFrame([(i, f"text {i} " * (i % 5)) for i in range(0, 300, 3)], "doc_id long, text string")
-    texts = {r["doc_id"]: r["text"] for r in table.collect()}
-    order = sorted(texts, reverse=True)
-    found = imatch.with_next(table).where("not guest").collect()
-    assert {r["doc_id"]: r["next_text"] for r in found} == {a: texts[b] for a, b in zip(order, order[1:] + order[:1])}
-    assert len(found) == len(order)
-    assert imatch.with_next(docs).where("not guest").count() == len(rows)
-    edited = spark.createDataFrame([("abcde", "xyz"), ("abcdef", "x"), ("", "x")], "a string, b string")
-    assert [r[0] for r in edited.select(imatch.edited(F.col("a"), F.col("b"))).collect()] == ["abcxy", "abcx", ""]
-
-
 def test_subset_hashes_ignore_order_and_tell_likeness(spark):
     rng = random.Random(4)
     a = rng.sample(range(10**6), 200)
@@ -75,18 +62,33 @@ def test_subset_hashes_ignore_order_and_tell_likeness(spark):
     assert same == 1 and 1 > close > 0.1 > apart and none == 0
 
 
-def test_texts_outside_the_lexicon_are_told_apart(spark, tmp_path):
-    """Two made-up texts share no word with each other or with the rest; another is repeated."""
-    rng = random.Random(6)
-    words = [f"word{i}" for i in range(300)]
-    rows = [(i, " ".join(rng.sample(words, 12))) for i in range(400)]
-    rows += [(1000 + k, " ".join(f"rare{k}x{i}" for i in range(40))) for k in range(2)] + [(1002, None), (1003, "--")]
-    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
-    found = {r["doc_id"]: r for r in imatch.fingerprint_report(spark, str(tmp_path)).collect()}
-    assert len(found) == len(rows)
-    assert len({found[i]["fingerprint"] for i in (1000, 1001, 1002)}) == 3
-    assert found[1001]["near_next"] < 0.1 and found[1003]["near_next"] == 1
-    assert set(found[1002]["fingerprint"]) == {"0"}
+def marks(spark, texts, known):
+    table = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
+    found = imatch.fingerprints(table, ["id"], ["text"], known)
+    return {r["id"]: r["text"] for r in found.collect()}
+
+
+def alike(a, b):
+    return sum(x == y != 0 for x, y in zip(a, b)) / max(1, sum(bool(x or y) for x, y in zip(a, b)))
+
+
+def test_likeness_fades_as_lexicon_terms_run_out(spark):
+    """Texts that share 49 of 50 terms are alike, however many of these the lexicon has."""
+    words = [f"w{i}" for i in range(50)]
+    for size in (0, 1, 4, 5, 6, 31, 32, 33, 50):
+        known = spark.createDataFrame([(w,) for w in words[:size]], "w string").select(
+            F.xxhash64("w").alias("term"), F.hash(F.xxhash64("w")).alias("id"))
+        found = marks(spark, [" ".join(words)] + [" ".join(words[:i] + ["new"] + words[i + 1:]) for i in (0, 3, 31, 49)], known)
+        assert min(alike(found[0], found[i]) for i in range(1, 5)) > 0.4
+
+
+def test_texts_outside_the_lexicon_are_told_apart(spark, docs, rows):
+    """Made-up texts without a word in common; those without any word share the fingerprint of zeros."""
+    none = imatch.lexicon(docs.limit(0))
+    found = marks(spark, [" ".join(f"rare{k}x{i}" for i in range(40)) for k in range(2)] + ["one", None, "--"], none)
+    assert alike(found[0], found[1]) < 0.1 and any(found[2]) and found[3] == found[4] and not any(found[3])
+    numbered = docs.withColumn("key", F.monotonically_increasing_id())
+    assert imatch.fingerprints(numbered, ["key"], ["text"], imatch.lexicon(docs)).count() == len(rows)
 
 
 def test_copies_count_once_in_the_lexicon(spark):
