@@ -77,22 +77,15 @@ class PieceCodec:
         self.pieces = regex.compile(SPLIT_PATTERN).findall
         self.processor = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.tokens = tokens
-        self.whole = {token: rank for rank, token in enumerate(tokens)}
         self.known: dict[str, bytes] = {}
 
     def learn(self, pieces: set[str]) -> None:
         """Encode the pieces that aren't known yet, all in one call."""
         if len(self.known) + len(pieces.difference(self.known)) > CACHED_PIECES:
             self.known.clear()
-        merged = []
-        for piece in pieces.difference(self.known):
-            rank = self.whole.get(piece.encode())
-            if rank is None:
-                merged.append(piece)
-            else:
-                self.known[piece] = pack("<I", rank)
-        coded = self.processor.encode([as_characters(p.encode()) for p in merged], num_threads=1)
-        self.known.update((piece, pack(f"<{len(ids)}I", *ids)) for piece, ids in zip(merged, coded))
+        new = list(pieces.difference(self.known))
+        coded = self.processor.encode([as_characters(p.encode()) for p in new], num_threads=1)
+        self.known.update((piece, pack(f"<{len(ids)}I", *ids)) for piece, ids in zip(new, coded))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         split = [self.pieces(text) for text in texts]

@@ -28,7 +28,7 @@ Rule = tuple[tuple[str, bool, float], ...]
 
 
 def statistics(text: Column) -> dict[str, Column]:
-    """Statistics of a whole text, each 0 for the empty text."""
+    """Statistics of a whole text. For the empty text the mean word size and the shares of distinct words and lines are 1, others 0."""
     size = F.greatest(F.char_length(text), F.lit(1))
 
     def share(pattern: str) -> Column:

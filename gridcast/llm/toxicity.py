@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from gridcast.llm.quality import held_out, training_rows
 from gridcast.llm.tables import read
+from gridcast.session import materialize
 
 #: Identity terms; each is swapped for the next of its row.
 IDENTITY_TERMS = (
@@ -167,5 +168,6 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7
 def toxicity_scores(spark: SparkSession, folder: str, limit: int = TRAINING_ROWS) -> DataFrame:
     """Toxicity score of every document, learned from labels outside the held-out fold."""
     docs = read(spark, folder, "documents")
-    rows = training_rows(docs, read(spark, folder, "labels"), "toxic", ~held_out(3, 1), limit)
+    # The sample is kept, so that fitting passes over it and not over the corpus.
+    rows = materialize(training_rows(docs, read(spark, folder, "labels"), "toxic", ~held_out(3, 1), limit))
     return score_toxicity(docs, fit(rows)).select("doc_id", held_out(3, 1).alias("held_out"), "score", "predicted")

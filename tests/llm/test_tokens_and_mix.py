@@ -29,6 +29,15 @@ def test_ids_and_round_trip(docs, rows, coder):
     assert Counter((r[0], bytes(r[1]), bytes(r[2])) for r in found) == expected
 
 
+@needs_ranks
+def test_every_token_is_encoded_by_the_model(coder):
+    """The model finds each token of the vocabulary from its characters, as the reference encoder does."""
+    tokens = byte_bpe.read_ranks(RANKS)
+    codec = byte_bpe.PieceCodec(byte_bpe.serialise_model(tokens), tokens)
+    texts = [t.decode() for t in tokens if t.isascii()]
+    assert codec.encode(texts) == [np.array(coder.encode_ordinary(t), "<u4").tobytes() for t in texts]
+
+
 @needs_ranks
 def test_totals_follow_inserts_revisions_and_deletes(spark, coder, tmp_path):
     def doc(text, source="a"):
