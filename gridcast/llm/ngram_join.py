@@ -35,11 +35,14 @@ from gridcast.session import materialize
 LEAST_PERCENT = 90
 
 #: Cells of the frequency table. Shingles share cells by the top bits of their hash.
-CELL_BITS = 20
+CELL_BITS = 18
 
 #: Sets that share a column and are paired one by one. Those of a fuller column go to one block instead.
 PAIRED_ROWS = 64
 
+#: Rows of the matrix in blocks that may be broadcast, at some fifty bytes each; beyond, they are joined by shuffling.
+BROADCAST_ROWS = 1_000_000
+
 #: Sets and shingles that one task multiplies; larger blocks are cut into parts, and every two parts meet in a task.
 PART_ROWS, PART_SHINGLES = 2_048, 1 << 20
 
@@ -72,7 +75,7 @@ def _size_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _frequency_table(sized: DataFrame) -> np.ndarray:
-    """How many sets fall on each cell: 4 MB at any corpus size."""
+    """How many sets fall on each cell: 1 MB at any corpus size."""
     counts = (sized.where("cells is not null").select(F.explode(F.arrays_zip("cells", "counts")).alias("c"))
                    .groupBy("c.cells").agg(F.sum("c.counts").alias("n")).toArrow())
     table = np.zeros(1 << CELL_BITS, np.uint32)
@@ -106,7 +109,7 @@ def possible_pairs(columns: DataFrame, percent: int) -> DataFrame:
     entries = columns.select("row", "n", F.posexplode("shingles").alias("pos", "shingle"))
     shared = materialize(entries.groupBy("shingle").agg(F.count("*").alias("rows"), F.min("row").alias("first"))
                                 .where("rows > 1"))
-    used = entries.join(shared, "shingle")
+    used = materialize(entries.join(shared, "shingle"))
     full = used.where((F.col("rows") > PAIRED_ROWS) & (F.col("row") != F.col("first"))).select(
         F.col("first").alias("a"), F.col("row").alias("b"))
     sparse = used.where(F.col("rows") <= PAIRED_ROWS)
@@ -149,19 +152,25 @@ def multiply(rows: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tup
     return found
 
 
-def linked_rows(blocks: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """(a, b) links over all columns, for ``blocks`` (row, block, n) and ``sets`` (row, shingles)."""
+def placed_rows(blocks: DataFrame) -> DataFrame:
+    """``blocks`` (row, block, n, ...) with the parts ``lo`` and ``hi`` of the block that meet in a task."""
     parts = F.greatest(F.ceil(F.count("*") / PART_ROWS), F.ceil(F.sum("n") / PART_SHINGLES)).cast("int")
-    placed = (blocks.join(blocks.groupBy("block").agg(parts.alias("parts")), "block")
-                    .withColumn("own", F.pmod(F.xxhash64("row"), F.col("parts")).cast("int"))
-                    .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-                    .select("row", "block", F.least("own", "other").alias("lo"), F.greatest("own", "other").alias("hi")))
+    return (blocks.join(blocks.groupBy("block").agg(parts.alias("parts")), "block")
+                  .withColumn("own", F.pmod(F.xxhash64("row"), F.col("parts")).cast("int"))
+                  .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+                  .withColumns({"lo": F.least("own", "other"), "hi": F.greatest("own", "other")})
+                  .drop("parts", "own", "other"))
+
+
+def linked_rows(sets: DataFrame, percent: int) -> DataFrame:
+    """(a, b) links over all columns, for ``sets`` (row, block, lo, hi, shingles)."""
 
     def run(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.drop_duplicates("row")
         found = multiply(group["row"].to_numpy(), [s.view(np.uint64) for s in group["shingles"]], percent)
         return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
-    return placed.join(sets, "row").groupBy("block", "lo", "hi").applyInPandas(run, "a long, b long")
+    return sets.groupBy("block", "lo", "hi").applyInPandas(run, "a long, b long")
 
 
 def similar_documents(docs: DataFrame, percent: int = LEAST_PERCENT) -> DataFrame:
@@ -182,26 +191,30 @@ def similar_documents(docs: DataFrame, percent: int = LEAST_PERCENT) -> DataFram
     rows = materialize(marks.where("n > 0").groupBy("mark", "n").agg(F.min("doc_id").alias("head"))
                             .withColumn("row", F.monotonically_increasing_id()))
 
-    def sets(part: DataFrame, choose) -> DataFrame:
+    def sets(part: DataFrame, choose, wanted: DataFrame) -> DataFrame:
+        """``wanted`` rows with the chosen shingles of their sets, each from the document that names it."""
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for words in word_hashes(batch.column(1)):
+                for doc_id, words in zip(batch.column(0), word_hashes(batch.column(1))):
                     found = shingle_set(words)
                     if len(found):
                         yield pa.RecordBatch.from_arrays(
-                            [pa.array([xxh3_128_digest(found.tobytes())], pa.binary()),
-                             pa.array([choose(found).view(np.int64)], pa.list_(pa.int64()))], names=["mark", "shingles"])
+                            [pa.array([doc_id.as_py()], pa.int64()), pa.array([xxh3_128_digest(found.tobytes())], pa.binary()),
+                             pa.array([choose(found).view(np.int64)], pa.list_(pa.int64()))],
+                            names=["doc_id", "digest", "shingles"])
 
-        return part.mapInArrow(run, "mark binary, shingles array<long>").dropDuplicates(["mark"])
+        found = part.mapInArrow(run, "doc_id long, digest binary, shingles array<long>")
+        return found.join(wanted, (F.col("digest") == F.col("mark")) & F.col("doc_id").eqNullSafe(F.col("head")))
 
-    columns = materialize(sets(docs, lambda s: rarest(s, load.value, percent)).join(rows, "mark")
-                          .select("row", "n", "shingles"))
+    columns = materialize(sets(docs, lambda s: rarest(s, load.value, percent), rows).select("row", "n", "shingles"))
     blocks = connected_components(possible_pairs(columns, percent)).toDF("row", "block")
-    blocks = materialize(blocks.join(rows, "row"))
-    heads = blocks.select(F.col("head").alias("_head")).distinct()
+    placed = materialize(placed_rows(materialize(blocks.join(rows, "row"))))
+    heads = placed.select(F.col("head").alias("_head")).distinct()
+    if placed.count() <= BROADCAST_ROWS:
+        placed, heads = F.broadcast(placed), F.broadcast(heads)
     texts = docs.join(heads, docs["doc_id"].eqNullSafe(heads["_head"]), "left_semi")
-    wanted = sets(texts, lambda s: s).join(blocks.select("mark", "row"), "mark").select("row", "shingles")
-    reach = connected_components(linked_rows(blocks.select("row", "block", "n"), wanted, percent)).toDF("row", "component")
+    reach = connected_components(linked_rows(sets(texts, lambda s: s, placed).select("row", "block", "lo", "hi", "shingles"), percent))
+    reach = reach.toDF("row", "component")
 
     named = rows.join(reach, "row", "left").withColumn("component", F.coalesce("component", "row"))
     ids = named.groupBy("component").agg(F.min("head").alias("component_id"))
