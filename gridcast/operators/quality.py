@@ -54,3 +54,15 @@ def duplicate_counts(df: DataFrame, keys: Sequence[str], ts: str = "ts") -> Data
             .select(*keys, "n_rows", "n_keys",
                     (F.col("n_rows") - F.col("n_keys")).alias("n_removed"),
                     (F.col("n_rows") - F.col("_distinct")).alias("n_copies")))
+
+
+def input_audit(rows: DataFrame, name: str, key: str) -> DataFrame:
+    """One row: stored rows, (key, hour) pairs stored more than once, the rows that keeping one of each
+    removes, and hours missing inside the series."""
+    hours = rows.groupBy(key, "ts").agg(F.count("*").alias("copies"))
+    repeated = hours.agg(F.coalesce(F.sum("copies"), F.lit(0)).alias("n_rows"),
+                         F.count(F.when(F.col("copies") > 1, True)).alias("repeated_keys"),
+                         F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).alias("removed_rows"))
+    missing = span_report(rows, [key]).agg(F.coalesce(F.sum("missing_hours"), F.lit(0)).alias("missing_hours"))
+    name = F.lit(name).alias("input_name")
+    return repeated.select(name, "*").join(missing.select(name, "*"), "input_name")

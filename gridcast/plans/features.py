@@ -16,13 +16,13 @@ from pyspark.sql.types import TimestampType
 
 from gridcast.functions.timefmt import day_name, is_weekend, local_wall_clock
 from gridcast.operators.profiles import peak_profile, wind_band, wind_scenario
-from gridcast.operators.quality import span_report
+from gridcast.operators.quality import input_audit, span_report
 from gridcast.operators.scalars import attach_one_row
 from gridcast.operators.scaling import MODEL_COLUMNS, apply_scaler, fit_scaler
 from gridcast.operators.sequences import TARGET, last_rows_before, preceding_windows, sequence_samples
 from gridcast.operators.winsorize import winsorize
 from gridcast.plans import market, weather
-from gridcast.session import materialize
+from gridcast.session import materialize, scratch_path
 from gridcast.sources.tables import read_table
 
 FEATURE_COLUMNS = ["ts", "source", "temperature", "wind_speed", "wind_speed_80m",
@@ -74,25 +74,33 @@ def build_features(stitched: DataFrame, prices: DataFrame) -> DataFrame:
             .select(*FEATURE_COLUMNS))
 
 
+def feature_rows(spark: SparkSession, folder: str, zone: str | None = None) -> DataFrame:
+    """The feature table of one bidding zone, without writing it."""
+    return build_features(weather.stitch_history_forecast(spark, folder),
+                          market.zone_prices(spark, folder, zone or market.default_zone(spark, folder)))
+
+
 def build_feature_table(spark: SparkSession, folder: str, zone: str | None = None,
                         output: str | None = None) -> DataFrame:
     """The central hourly feature table for one bidding zone.
 
-    With ``output``, the table is also written there as Parquet and the
-    written copy is returned.
+    It is written to ``output``, by default a new folder under the checkpoint
+    folder, and the written copy returned. An audit of the inputs goes to ``output`` with "-audit" at its end.
     """
-    zone = zone or market.default_zone(spark, folder)
-    table = build_features(weather.stitch_history_forecast(spark, folder),
-                           market.zone_prices(spark, folder, zone))
-    if output:
-        table.write.mode("errorifexists").parquet(output)
-        return spark.read.parquet(output)
-    return table
+    zone, output = zone or market.default_zone(spark, folder), output or scratch_path(spark, "features")
+    table = feature_rows(spark, folder, zone)
+    table.write.mode("errorifexists").parquet(output)
+    forecast = weather.decoded_forecast_rows(spark, folder).where(F.col("ts").isNotNull())
+    prices = market.zone_prices(spark, folder, zone).where(F.col("price").isNotNull()).withColumn("zone", F.lit(zone))
+    (input_audit(read_table(spark, folder, "weather_archive"), "weather_archive", "site_id")
+     .unionByName(input_audit(forecast, "weather_forecast", "site_id"))
+     .unionByName(input_audit(prices, "prices", "zone")).write.parquet(f"{output}-audit"))
+    return spark.read.schema(table.schema).parquet(output)
 
 
 def feature_freshness(spark: SparkSession, folder: str, zone: str | None = None) -> DataFrame:
     """Where history ends, where the forecast begins and where prices end."""
-    table = build_feature_table(spark, folder, zone)
+    table = feature_rows(spark, folder, zone)
     return table.agg(
         F.min(F.when(F.col("source") == "forecast", F.col("ts"))).alias("first_forecast_ts"),
         F.max(F.when(F.col("source") == "history", F.col("ts"))).alias("last_history_ts"),
@@ -113,7 +121,7 @@ def feature_audit(spark: SparkSession, folder: str, zone: str | None = None) ->
     """Size, repeated hours, span and missing hours of each feature-table input."""
     zone = zone or market.default_zone(spark, folder)
     history = materialize(weather.national_weather_history(spark, folder))
-    forecast = materialize(weather.national_weather_forecast(spark, folder))
+    forecast = materialize(weather.forecast_series(spark, folder))
     prices = materialize(market.zone_prices(spark, folder, zone))
     table = build_features(weather.build_stitched(history, forecast), prices)
     overlap = (forecast.select("ts").distinct()
@@ -132,7 +140,7 @@ def feature_audit(spark: SparkSession, folder: str, zone: str | None = None) ->
 def per_zone(series: DataFrame, prices: DataFrame) -> DataFrame:
     """The hourly ``series`` once for every zone in ``prices``: each zone's hours are listed and
     joined to the series by hour."""
-    bounds = series.agg(F.min("ts").alias("_lo"), F.max("ts").alias("_hi"))
+    bounds = series.agg(F.date_trunc("hour", F.min("ts")).alias("_lo"), F.max("ts").alias("_hi"))
     hours = attach_one_row(prices.select("zone").distinct(), bounds).select(
         "zone", F.explode(F.sequence("_lo", "_hi", F.expr("INTERVAL 1 HOUR"))).alias("ts"))
     return hours.join(series, "ts")
@@ -153,7 +161,7 @@ def zone_weather_price_hourly(spark: SparkSession, folder: str) -> DataFrame:
 
 def transition_window(spark: SparkSession, folder: str, zone: str | None = None) -> DataFrame:
     """Feature rows from seven days before to seven days after the first forecast hour."""
-    table = materialize(build_feature_table(spark, folder, zone))
+    table = materialize(feature_rows(spark, folder, zone))
     t0 = table.agg(F.min(F.when(F.col("source") == "forecast", F.col("ts"))).alias("_t0"))
     week = F.expr("INTERVAL 7 DAYS")
     return (attach_one_row(table, t0)
@@ -167,7 +175,7 @@ def evaluation_window(spark: SparkSession, folder: str, zone: str | None = None,
     """The first ``rows`` feature rows from the first hour of local (Berlin) day ``day``."""
     zone = zone or market.default_zone(spark, folder)
     day = day or default_origin(spark, folder).date()
-    table = materialize(build_feature_table(spark, folder, zone))
+    table = materialize(feature_rows(spark, folder, zone))
     return first_rows_of_local_day(table, day, rows).select(
         "ts", "price", "gti_weighted", "wind_weighted")
 
@@ -243,13 +251,12 @@ def prepare_model_table(spark: SparkSession, folder: str, zone: str | None = Non
                         output: str | None = None) -> DataFrame:
     """Feature table plus calendar flags, winsorized target and default envelopes.
 
-    With ``output`` the prepared table is written there and read back.
+    The prepared table is written to ``output``, by default a new folder under
+    the checkpoint folder, and read back.
     """
-    table = build_model_table(build_feature_table(spark, folder, zone))
-    if output:
-        table.write.mode("errorifexists").parquet(output)
-        return spark.read.parquet(output)
-    return table
+    table, output = build_model_table(feature_rows(spark, folder, zone)), output or scratch_path(spark, "model-table")
+    table.write.mode("errorifexists").parquet(output)
+    return spark.read.schema(table.schema).parquet(output)
 
 
 def winsorize_prices(spark: SparkSession, folder: str, lower_limit: float = 0.002,
@@ -306,7 +313,7 @@ def scenario_weather(stitched: DataFrame, scenarios: DataFrame, as_of, period: s
                               slot.alias(period), F.hour("ts").alias("hour"))
               .join(F.broadcast(profile), [period, "hour"], "left")
               .join(F.broadcast(band), "hour", "left"))
-    bounds = stitched.agg(F.min("ts").alias("_lo"), F.max("ts").alias("_hi"))
+    bounds = stitched.agg(F.date_trunc("hour", F.min("ts")).alias("_lo"), F.max("ts").alias("_hi"))
     default_start = F.lit(as_of).cast("timestamp") - F.expr("INTERVAL 7 DAYS")
     scenario_hours = (attach_one_row(scenarios, bounds)
                       .select("scenario_id", "sun_scale", "wind_factor",
@@ -337,7 +344,7 @@ def scenario_feature_grid(spark: SparkSession, folder: str, as_of=None) -> DataF
 # --- scaling and row windows -------------------------------------------------------------
 
 def _model_rows(spark, folder, zone):
-    return materialize(build_model_table(build_feature_table(spark, folder, zone)))
+    return materialize(build_model_table(feature_rows(spark, folder, zone)))
 
 
 def _scaled(spark, folder, zone, origin, kind):
@@ -435,7 +442,7 @@ def block_plan(spark: SparkSession, folder: str, zone: str | None = None, origin
     """Blocks of a blockwise forecast and the training epochs of each."""
     zone = zone or market.default_zone(spark, folder)
     origin = origin or default_origin(spark, folder)
-    table = build_feature_table(spark, folder, zone)
+    table = feature_rows(spark, folder, zone)
     horizon = (table.where(F.col("ts") >= F.lit(origin))
                .agg(F.least(F.count(F.lit(1)), F.lit(H)).cast("int").alias("_h")))
     return plan_blocks(horizon, first_block, block, initial, decay, floor)

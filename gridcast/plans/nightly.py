@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcast.operators.quality import span_report
+from gridcast.operators.quality import input_audit
 from gridcast.plans import market, weather
 from gridcast.plans.features import per_zone
 from gridcast.session import materialize, scratch_path
@@ -30,7 +30,7 @@ def current_weather(spark: SparkSession, folder: str, archive: DataFrame) -> Dat
     without region weights take those of the latest earlier year."""
     history = weather.build_national_history(archive, read_table(spark, folder, "weather_sites"),
                                              read_table(spark, folder, "region_weights"), "latest")
-    return weather.build_stitched(history, weather.national_weather_forecast(spark, folder, "latest"))
+    return weather.build_stitched(history, weather.forecast_series(spark, folder, "latest"))
 
 
 def zone_hours(series: DataFrame, prices: DataFrame) -> DataFrame:
@@ -46,16 +46,6 @@ def current_zone_hours(spark: SparkSession, folder: str, archive: DataFrame | No
                       materialize(market.hourly_prices(spark, folder)))
 
 
-def input_audit(rows: DataFrame, name: str, key: str) -> DataFrame:
-    """One row: stored rows, (key, hour) pairs stored more than once, and hours missing inside the series."""
-    hours = rows.groupBy(key, "ts").agg(F.count("*").alias("copies"))
-    repeated = hours.agg(F.coalesce(F.sum("copies"), F.lit(0)).alias("n_rows"),
-                         F.count(F.when(F.col("copies") > 1, True)).alias("repeated_keys"))
-    missing = span_report(rows, [key]).agg(F.coalesce(F.sum("missing_hours"), F.lit(0)).alias("missing_hours"))
-    name = F.lit(name).alias("input_name")
-    return repeated.select(name, "*").join(missing.select(name, "*"), "input_name")
-
-
 def nightly_refresh(spark: SparkSession, folder: str, start_date: dt.date | None = None,
                     end_date: dt.date | None = None, output: str | None = None,
                     archive_store: str | None = None) -> DataFrame:

@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from gridcast.operators.dedup import keep_first, keep_latest
 from gridcast.operators.rollup import (attach_region, attach_weights, national_rollup,
                                        region_hourly_means, weighted_features)
+from gridcast.session import scratch_path
 from gridcast.sources.schemas import WEATHER_ARCHIVE
 from gridcast.sources.tables import read_table, with_nan_as_null
 from gridcast.sources.weather_payloads import (classify_weather_payloads, explode_weather,
-                                               hub_height_wind)
+                                               hub_height_wind, weather_rejects)
 from gridcast.streaming.monthly_archive import MonthlyArchive
 
 ARCHIVE_COLUMNS = [f.name for f in WEATHER_ARCHIVE.fields]
@@ -147,7 +148,7 @@ def decoded_forecast_rows(spark: SparkSession, folder: str) -> DataFrame:
     return explode_weather(classify_weather_payloads(payloads), "forecast")
 
 
-def national_weather_forecast(spark: SparkSession, folder: str, missing_year: str = "zero") -> DataFrame:
+def forecast_series(spark: SparkSession, folder: str, missing_year: str = "zero") -> DataFrame:
     """The latest site forecasts as one national, region-weighted hourly series.
 
     ``missing_year`` is that of ``national_weather_history``.
@@ -157,6 +158,15 @@ def national_weather_forecast(spark: SparkSession, folder: str, missing_year: st
                                    read_table(spark, folder, "region_weights"), missing_year)
 
 
+def national_weather_forecast(spark: SparkSession, folder: str, missing_year: str = "zero",
+                              rejects_output: str | None = None) -> DataFrame:
+    """The national forecast series; forecast payloads that cannot be decoded are written to
+    ``rejects_output``, by default a new folder under the checkpoint folder."""
+    payloads = read_table(spark, folder, "weather_payloads").where(F.col("endpoint") == "forecast")
+    weather_rejects(classify_weather_payloads(payloads)).write.parquet(rejects_output or scratch_path(spark, "forecast-rejects"))
+    return forecast_series(spark, folder, missing_year)
+
+
 def build_stitched(history: DataFrame, forecast: DataFrame) -> DataFrame:
     """History and forecast on one hourly axis; the whole history row wins
     wherever both have the hour, even when its values are NULL."""
@@ -169,7 +179,7 @@ def build_stitched(history: DataFrame, forecast: DataFrame) -> DataFrame:
 def stitch_history_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """National history stitched to the national forecast, history winning."""
     return build_stitched(national_weather_history(spark, folder),
-                          national_weather_forecast(spark, folder))
+                          forecast_series(spark, folder))
 
 
 # --- payload decoding --------------------------------------------------------------
@@ -235,7 +245,6 @@ def compact_archive(spark: SparkSession, folder: str, output: str | None = None,
     the session's checkpoint folder) and the written copy is returned. A
     missing archive path gives an empty table of the archive schema.
     """
-    from gridcast.session import scratch_path
     from gridcast.sources.tables import read_archive, table_path
     archive = read_archive(spark, archive_path or table_path(folder, "weather_archive"))
     output = output or scratch_path(spark, "compact-archive")
