@@ -103,8 +103,8 @@ def possible_pairs(columns: DataFrame, percent: int) -> DataFrame:
     """(a, b): pairs of rows whose components hold every linked pair.
 
     ``columns`` has (row, n, shingles), the rarest shingles of each row in the
-    common order. Overlaps are accumulated per pair. What both rows have after
-    their last shared column is all that can still be added to them.
+    common order. Overlaps are accumulated per pair. All that can still be added to
+    them is what both rows have after their last shared column, and outside their rarest ones.
     """
     entries = columns.select("row", "n", F.posexplode("shingles").alias("pos", "shingle"))
     shared = materialize(entries.groupBy("shingle").agg(F.count("*").alias("rows"), F.min("row").alias("first"))
@@ -115,7 +115,10 @@ def possible_pairs(columns: DataFrame, percent: int) -> DataFrame:
     sparse = used.where(F.col("rows") <= PAIRED_ROWS)
     a, b = (sparse.select("shingle", *[F.col(c).alias(f"{side}_{c}") for c in ("row", "n", "pos")]) for side in "ab")
     alike = (100 * F.least("a_n", "b_n") >= percent * F.greatest("a_n", "b_n")) & (F.col("a_row") < F.col("b_row"))
-    rest = F.least(F.col("a_n") - 1 - F.max("a_pos"), F.col("b_n") - 1 - F.max("b_pos"))
+    after_last = F.least(F.col("a_n") - 1 - F.max("a_pos"), F.col("b_n") - 1 - F.max("b_pos"))
+    # Of the set whose rarest shingles end first, no more of these can be shared, only its other ones.
+    others = F.floor((percent * F.greatest("a_n", "b_n") + 99) / 100) - 1
+    rest = F.least(after_last, others)
     counted = (a.join(b, "shingle").where(alike).groupBy("a_row", "b_row", "a_n", "b_n")
                 .agg((F.count("*") + rest).alias("most")))
     close = counted.where(links(percent, F.col("most"), F.col("a_n"), F.col("b_n")))
