@@ -45,12 +45,21 @@ def _payloads(spark: SparkSession, folder: str, endpoint: str, kind: str, area:
 
 def build_hourly_prices(classified: DataFrame) -> DataFrame:
     """Hourly zone prices from classified price payloads with ``area_code``."""
-    kept = latest_values(price_points(classified).withColumnRenamed("area_code", "zone"),
-                         ["zone"], "price")
+    return hourly_from_points(price_points(classified))
+
+
+def hourly_from_points(points: DataFrame) -> DataFrame:
+    """Hourly zone prices from decoded 15-minute ones, the newest fetch winning."""
+    kept = latest_values(points.withColumnRenamed("area_code", "zone"), ["zone"], "price")
     return (hourly_mean(kept, ["zone"], "price", "price")
             .select("zone", "ts", "price", "n_values"))
 
 
+def fetched_price_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Every fetched 15-minute price of every bidding zone, corrections beside the values they replace."""
+    return price_points(_payloads(spark, folder, "price", "bidding_zone"))
+
+
 def hourly_prices(spark: SparkSession, folder: str) -> DataFrame:
     """15-minute zone prices, corrections resolved, averaged per UTC hour."""
     return build_hourly_prices(_payloads(spark, folder, "price", "bidding_zone"))

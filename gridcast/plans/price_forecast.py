@@ -44,14 +44,18 @@ def save_run(table: DataFrame, path: str, run: str) -> DataFrame:
 
 # --- the coming week ---------------------------------------------------------------------------
 
-def build_next_week(hours: DataFrame, models: DataFrame) -> DataFrame:
-    """Each zone's forecast for the weather hours of the week from its origin on."""
+def week_ahead(hours: DataFrame, models: DataFrame) -> DataFrame:
+    """The weather hours of the week from each model's origin on, with the model's columns and ``prediction``."""
     end = F.col("origin") + F.make_dt_interval(hours=F.lit(HORIZON_HOURS))
     return (hours.where(F.col("features").isNotNull()).join(models, "zone")
                  .where((F.col("ts") >= F.col("origin")) & (F.col("ts") < end))
-                 .select("zone", "ts", "origin", "gti_weighted", "wind_weighted",
-                         is_weekend(F.col("ts")).cast("int").alias("is_weekend"),
-                         predicted_price(F.col("features")).alias("prediction")))
+                 .withColumn("prediction", predicted_price(F.col("features"))))
+
+
+def build_next_week(hours: DataFrame, models: DataFrame) -> DataFrame:
+    """Each zone's forecast for the weather hours of the week from its origin on."""
+    return week_ahead(hours, models).select("zone", "ts", "origin", "gti_weighted", "wind_weighted",
+                                            is_weekend(F.col("ts")).cast("int").alias("is_weekend"), "prediction")
 
 
 def next_week_models(hours: DataFrame) -> DataFrame:

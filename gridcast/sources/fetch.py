@@ -23,6 +23,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -130,3 +131,54 @@ def fetch_payloads(requests: DataFrame, transport: Callable[[str], tuple[int | N
         requests = requests.repartition(parallelism)
     return requests.mapInPandas(
         lambda it: _fetch_partition(it, transport, policy, clock, sleep, columns), schema)
+
+
+def pacer(per_second: float, clock: Callable[[], float] = time.monotonic,
+          sleep: Callable[[float], None] = time.sleep) -> Callable[[], None]:
+    """A function that returns at most ``per_second`` times a second, waiting where it must."""
+    free_at = clock()
+
+    def wait() -> None:
+        nonlocal free_at
+        now = clock()
+        if free_at > now:
+            sleep(free_at - now)
+        free_at = max(free_at, now) + 1 / per_second
+
+    return wait
+
+
+def fetch_outcomes(requests: DataFrame, ask: Callable[[dict, int], tuple[int | None, str | None]], keys: list[str],
+                   attempts: int = 3, backoff_s: float = 0.5, per_second: float = 10.0, connections: int = 8) -> DataFrame:
+    """One row per request: its ``keys``, how many ``tries`` it took, the last ``status`` and the ``body`` of a success.
+
+    ``ask(request, attempt)`` gives a status and a body, or None for both when
+    no response came; it is repeated until the status is 200. A request that
+    never succeeds keeps its row, with a NULL body. The requests are dealt
+    to ``connections`` tasks that share ``per_second`` evenly, so all sites together stay
+    within it. Write the result right away, as a task that is run again asks again.
+    """
+    from gridcast.session import ship_package
+    ship_package(requests.sparkSession)
+
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wait = pacer(per_second / connections)
+        for batch in batches:
+            found = []
+            for request in batch.to_pylist():
+                for attempt in range(1, attempts + 1):
+                    wait()
+                    status, body = ask(request, attempt)
+                    if status == 200:
+                        break
+                    if backoff_s and attempt < attempts:
+                        time.sleep(backoff_s * 2 ** (attempt - 1))
+                found.append((attempt, status, body if status == 200 else None))
+            tries, statuses, bodies = zip(*found) if found else ((), (), ())
+            yield pa.RecordBatch.from_arrays(
+                [*[batch.column(k) for k in keys], pa.array(tries, pa.int32()), pa.array(statuses, pa.int32()),
+                 pa.array(bodies, pa.string())], [*keys, "tries", "status", "body"])
+
+    types = dict(requests.dtypes)
+    schema = ", ".join(f"`{k}` {types[k]}" for k in keys) + ", tries int, status int, body string"
+    return requests.repartition(connections).mapInArrow(fetch, schema)

@@ -107,3 +107,9 @@ JOBS.update({
     "nightly_refresh": nightly.nightly_refresh,
     "weather_forecast_accuracy": evaluation.weather_forecast_accuracy,
 })
+
+from gridcast.plans import fetching
+
+JOBS.update({
+    "weather_fetch": fetching.weather_fetch,
+})
