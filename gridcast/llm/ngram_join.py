@@ -2,43 +2,42 @@
 
 The incidence matrix has a row per distinct shingle set and a column per
 shingle. Its product with its own transpose holds every overlap count, of which
-only those that reach the least Jaccard similarity matter. Two bounds from the set sizes keep
-the rest from being computed:
+only those that reach the least Jaccard similarity matter. Two steps keep the
+rest from being computed:
 
-* A linked pair shares a shingle among the rarest tenth of either set, so a first
-  product over those columns finds all pairs that can link. It accumulates
-  their overlap and drops those that the rest of the smaller set cannot lift to the least similarity.
+* The columns are dealt into a few more segments than two linked rows can
+  differ in, so linked rows are equal in at least one whole segment. Rows that are equal nowhere are never compared.
+  A segment holds about ten shingles of a row, so texts that only share common phrases seldom meet, in a corpus of any size.
 * What is left falls into small blocks of rows, and only inside a block are
   overlaps counted over all columns.
-
-Rare is what a table of fixed size counts as rare. Its counts decide only how
-much work is done: any order of the columns gives the same links.
 """
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from gridcast.llm.components import connected_components
 from gridcast.llm.tables import read
-from gridcast.llm.wordhash import shingle_set, word_hashes
+from gridcast.llm.wordhash import MIX, shingle_set, word_hashes
 from gridcast.session import materialize
 
 #: Two sets link when they share at least this percentage of their union.
 LEAST_PERCENT = 90
 
-#: Cells of the frequency table. Shingles share cells by the top bits of their hash.
-CELL_BITS = 18
+#: Segments with fewer shingles of a row than this tell little about it, and are left out where others suffice.
+FEW_SHINGLES = 3
 
-#: Sets that share a column and are paired one by one. Those of a fuller column go to one block instead.
-PAIRED_ROWS = 64
+#: Sets that are equal in a segment and are paired one by one, by size. Where more are equal, they go to one block
+#: instead, so that pairs grow no faster than sets.
+PAIRED_ROWS = 4
 
 #: Rows of the matrix in blocks that may be broadcast, at some fifty bytes each; beyond, they are joined by shuffling.
 BROADCAST_ROWS = 1_000_000
@@ -47,51 +46,47 @@ BROADCAST_ROWS = 1_000_000
 PART_ROWS, PART_SHINGLES = 2_048, 1 << 20
 
 
-def cells(shingles: np.ndarray) -> np.ndarray:
-    return (shingles >> np.uint64(64 - CELL_BITS)).astype(np.int64)
-
-
 def _size_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per document its set's size and digest; at the end, how many sets of the task fall on each cell."""
-    names = ["doc_id", "n", "mark", "cells", "counts"]
-    ints = pa.list_(pa.int32())
-    load = np.zeros(1 << CELL_BITS, np.int32)
+    """Per document its set's size and digest."""
     for batch in batches:
-        sizes, marks, waiting = [], [], []
-        for words in word_hashes(batch.column(1)):
-            found = shingle_set(words)
-            waiting.append(cells(found))
-            sizes.append(len(found))
-            marks.append(xxh3_128_digest(found.tobytes()))
-        load += np.bincount(np.concatenate(waiting), minlength=len(load)).astype(np.int32) if waiting else 0
-        none = pa.nulls(len(sizes), ints)
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(marks, pa.binary()),
-                                          none, none], names=names)
-    used = np.flatnonzero(load).astype(np.int32)
-    for at in range(0, len(used), 1 << 16):
-        part = used[at:at + (1 << 16)]
-        yield pa.RecordBatch.from_arrays([pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), pa.nulls(1, pa.binary()),
-                                          pa.array([part], ints), pa.array([load[part]], ints)], names=names)
-
-
-def _frequency_table(sized: DataFrame) -> np.ndarray:
-    """How many sets fall on each cell: 1 MB at any corpus size."""
-    counts = (sized.where("cells is not null").select(F.explode(F.arrays_zip("cells", "counts")).alias("c"))
-                   .groupBy("c.cells").agg(F.sum("c.counts").alias("n")).toArrow())
-    table = np.zeros(1 << CELL_BITS, np.uint32)
-    table[counts["cells"].to_numpy()] = np.minimum(counts["n"].to_numpy(), 2**32 - 1)
-    return table
-
-
-def least_overlap(size: int, percent: int) -> int:
-    """Shingles that a set of ``size`` shares at least with any set it links with."""
-    return -(-percent * size // 100)
-
-
-def rarest(shingles: np.ndarray, load: np.ndarray, percent: int) -> np.ndarray:
-    """Enough of the rarest shingles, rarest first, that every linked set has one of them among its own."""
-    by_load = np.argsort(load[cells(shingles)], kind="stable")
-    return shingles[by_load[:len(shingles) - least_overlap(len(shingles), percent) + 1]]
+        found = [shingle_set(words) for words in word_hashes(batch.column(1))]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0), pa.array([len(s) for s in found], pa.int64()),
+             pa.array([xxh3_128_digest(s.tobytes()) for s in found], pa.binary())], names=["doc_id", "n", "mark"])
+
+
+@functools.cache
+def divisions(size: int, percent: int) -> list[tuple[int, int, int]]:
+    """(least size, segments, spare ones) of each division that a set of ``size`` takes part in.
+
+    A division is for the links of sets in its range of sizes, with each other and with smaller sets.
+    Two linked sets are equal in more of its segments than are spare. Where only equal sets link, none is needed.
+    """
+    found, least = [], 1
+    while 100 * size >= percent * least:
+        above = least * 4 // 3 + 1
+        differ = 2 * (above - 1) * (100 - percent) // (100 + percent)
+        if size < above and differ:
+            spare = 1 + differ // 16
+            found.append((least, differ + 1 + spare, spare))
+        least = above
+    return found
+
+
+def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
+    """Hashes of the segments of a set, at least one of which any linked set has too."""
+    found = [np.empty(0, np.uint64)]
+    for least, segments, spare in divisions(len(shingles), percent):
+        # Sorted shingles lie in the order of their segments.
+        segment = ((shingles >> np.uint64(32)) * np.uint64(segments)) >> np.uint64(32)
+        starts = np.flatnonzero(np.concatenate(([True], segment[1:] != segment[:-1])))
+        sums = np.zeros(segments, np.uint64)
+        sums[segment[starts]] = np.add.reduceat(shingles ^ (shingles >> np.uint64(29)), starts)
+        hashes = (sums * MIX[0] + np.arange(segments, dtype=np.uint64)) * MIX[1] + np.uint64(least)
+        telling = np.bincount(segment.astype(np.int64), minlength=segments) >= FEW_SHINGLES
+        # Linked sets are equal in more segments than are left out here, of which one is then telling.
+        found.append(hashes[telling] if segments - np.count_nonzero(telling) <= spare else hashes)
+    return np.concatenate(found)
 
 
 def links(percent: int, overlap: Column, a_size: Column, b_size: Column) -> Column:
@@ -99,30 +94,21 @@ def links(percent: int, overlap: Column, a_size: Column, b_size: Column) -> Colu
     return (100 + percent) * overlap >= percent * (a_size + b_size)
 
 
-def possible_pairs(columns: DataFrame, percent: int) -> DataFrame:
+def possible_pairs(hashed: DataFrame, percent: int) -> DataFrame:
     """(a, b): pairs of rows whose components hold every linked pair.
 
-    ``columns`` has (row, n, shingles), the rarest shingles of each row in the
-    common order. Overlaps are accumulated per pair. All that can still be added to
-    them is what both rows have after their last shared column, and outside their rarest ones.
+    ``hashed`` has (row, n, signatures). Rows pair up where they share a signature and are of like size.
     """
-    entries = columns.select("row", "n", F.posexplode("shingles").alias("pos", "shingle"))
-    shared = materialize(entries.groupBy("shingle").agg(F.count("*").alias("rows"), F.min("row").alias("first"))
-                                .where("rows > 1"))
-    used = materialize(entries.join(shared, "shingle"))
+    alike = Window.partitionBy("signature")
+    used = materialize(hashed.select("row", "n", F.explode("signatures").alias("signature"))
+                             .select("*", F.count("*").over(alike).alias("rows"), F.min("row").over(alike).alias("first"))
+                             .where("rows > 1"))
     full = used.where((F.col("rows") > PAIRED_ROWS) & (F.col("row") != F.col("first"))).select(
         F.col("first").alias("a"), F.col("row").alias("b"))
     sparse = used.where(F.col("rows") <= PAIRED_ROWS)
-    a, b = (sparse.select("shingle", *[F.col(c).alias(f"{side}_{c}") for c in ("row", "n", "pos")]) for side in "ab")
-    alike = (100 * F.least("a_n", "b_n") >= percent * F.greatest("a_n", "b_n")) & (F.col("a_row") < F.col("b_row"))
-    after_last = F.least(F.col("a_n") - 1 - F.max("a_pos"), F.col("b_n") - 1 - F.max("b_pos"))
-    # Of the set whose rarest shingles end first, no more of these can be shared, only its other ones.
-    others = F.floor((percent * F.greatest("a_n", "b_n") + 99) / 100) - 1
-    rest = F.least(after_last, others)
-    counted = (a.join(b, "shingle").where(alike).groupBy("a_row", "b_row", "a_n", "b_n")
-                .agg((F.count("*") + rest).alias("most")))
-    close = counted.where(links(percent, F.col("most"), F.col("a_n"), F.col("b_n")))
-    return close.select("a_row", "b_row").union(full.distinct()).toDF("a", "b")
+    a, b = (sparse.select("signature", F.col("row").alias(side), F.col("n").alias(f"{side}_n")) for side in "ab")
+    like_size = 100 * F.least("a_n", "b_n") >= percent * F.greatest("a_n", "b_n")
+    return a.join(b, "signature").where(like_size & (F.col("a") < F.col("b"))).select("a", "b").union(full).distinct()
 
 
 def multiply(rows: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -186,16 +172,13 @@ def similar_documents(docs: DataFrame, percent: int = LEAST_PERCENT) -> DataFram
     NULL doc_id names a component only if all its rows have none.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    sized = materialize(docs.mapInArrow(
-        _size_up, "doc_id long, n long, mark binary, cells array<int>, counts array<int>"))
-    load = docs.sparkSession.sparkContext.broadcast(_frequency_table(sized))
-    marks = sized.where("mark is not null").select("doc_id", "n", "mark")
+    marks = materialize(docs.mapInArrow(_size_up, "doc_id long, n long, mark binary"))
     # Equal sets are one row of the matrix.
     rows = materialize(marks.where("n > 0").groupBy("mark", "n").agg(F.min("doc_id").alias("head"))
                             .withColumn("row", F.monotonically_increasing_id()))
 
-    def sets(part: DataFrame, choose, wanted: DataFrame) -> DataFrame:
-        """``wanted`` rows with the chosen shingles of their sets, each from the document that names it."""
+    def sets(part: DataFrame, made, wanted: DataFrame) -> DataFrame:
+        """``wanted`` rows with what is ``made`` of their sets, each from the document that names it."""
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for doc_id, words in zip(batch.column(0), word_hashes(batch.column(1))):
@@ -203,14 +186,14 @@ def similar_documents(docs: DataFrame, percent: int = LEAST_PERCENT) -> DataFram
                     if len(found):
                         yield pa.RecordBatch.from_arrays(
                             [pa.array([doc_id.as_py()], pa.int64()), pa.array([xxh3_128_digest(found.tobytes())], pa.binary()),
-                             pa.array([choose(found).view(np.int64)], pa.list_(pa.int64()))],
+                             pa.array([made(found).view(np.int64)], pa.list_(pa.int64()))],
                             names=["doc_id", "digest", "shingles"])
 
         found = part.mapInArrow(run, "doc_id long, digest binary, shingles array<long>")
         return found.join(wanted, (F.col("digest") == F.col("mark")) & F.col("doc_id").eqNullSafe(F.col("head")))
 
-    columns = materialize(sets(docs, lambda s: rarest(s, load.value, percent), rows).select("row", "n", "shingles"))
-    blocks = connected_components(possible_pairs(columns, percent)).toDF("row", "block")
+    hashed = sets(docs, lambda s: signatures(s, percent), rows).select("row", "n", F.col("shingles").alias("signatures"))
+    blocks = connected_components(possible_pairs(hashed, percent)).toDF("row", "block")
     placed = materialize(placed_rows(materialize(blocks.join(rows, "row"))))
     heads = placed.select(F.col("head").alias("_head")).distinct()
     if placed.count() <= BROADCAST_ROWS:

@@ -69,6 +69,17 @@ def test_similar_documents(spark, versions, monkeypatch, limits):
     assert Counter(map(tuple, found.collect())) == expected
 
 
+def test_texts_of_common_phrases_share_no_block(spark, monkeypatch):
+    """Each run of three words is in some seventy of these made-up texts, but no two texts are alike."""
+    rng = random.Random(3)
+    rows = [(i, " ".join(rng.choices("abcdefgh", k=60))) for i in range(600)]
+    compared, placed_rows = [], ngram_join.placed_rows
+    monkeypatch.setattr(ngram_join, "placed_rows", lambda blocks: compared.append(blocks.count()) or placed_rows(blocks))
+    found = similar_documents(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert Counter(map(tuple, found.collect())) == joined(rows, 90)
+    assert compared[0] < 60
+
+
 def test_similar_documents_of_odd_rows(docs, rows, no_docs):
     assert Counter(map(tuple, similar_documents(docs).collect())) == joined([r[:2] for r in rows], 90)
     assert similar_documents(no_docs).count() == 0
