@@ -5,6 +5,9 @@ lists, per version, the folder that holds each month. A merge writes only the
 months in which a row changes, then lists them beside the untouched months of the version before. Until that
 list is written, readers see the old version, so a merge that stops halfway
 leaves nothing behind but unused files. One merge runs at a time.
+
+Sorted months take a few bytes a row on disk and many times that in memory, so
+Spark would take them for small enough to broadcast. Their joins name a merge join instead.
 """
 
 from __future__ import annotations
@@ -70,13 +73,14 @@ class MonthlyArchive:
                                          ["api_call_ts", "batch_id"]).withColumn("month", F.expr(MONTH)))
         touched = {r["month"] for r in newest.select("month").distinct().collect()} & known.keys()
         before = self._scan([known[m] for m in sorted(touched)]).select(
-            "site_id", "ts", F.struct("api_call_ts", "batch_id").alias("_fetch"))
+            "site_id", "ts", F.struct("api_call_ts", "batch_id").alias("_fetch")).hint("merge")
         won = newest if not touched else materialize(
             newest.join(before, ["site_id", "ts"], "left")
                   .where(F.col("_fetch").isNull() | (F.struct("api_call_ts", "batch_id") > F.col("_fetch"))))
         written = sorted(r["month"] for r in won.select("month").distinct().collect())
         if written:
-            kept = self._scan([known[m] for m in written if m in known]).join(won, ["site_id", "ts"], "left_anti")
+            kept = self._scan([known[m] for m in written if m in known]).join(
+                won.hint("merge"), ["site_id", "ts"], "left_anti")
             folder = f"{self.root}/data/{uuid.uuid4().hex}"
             # A month spreads over as many tasks as it has sites.
             (kept.withColumn("month", F.expr(MONTH)).unionByName(won.select(*COLUMNS, "month"))
@@ -96,7 +100,7 @@ class MonthlyArchive:
         """
         old, new = self.months(day, before=True), self.months(day)
         written = sorted(m for m in new if new[m] != old.get(m))
-        was = self._scan([old[m] for m in written if m in old]).select("site_id", "ts", F.struct(*WEATHER_MEASURES).alias("_was"))
+        was = self._scan([old[m] for m in written if m in old]).select("site_id", "ts", F.struct(*WEATHER_MEASURES).alias("_was")).hint("merge")
         both = self._scan([new[m] for m in written]).join(was, ["site_id", "ts"], "left")
         now = F.struct(*WEATHER_MEASURES)
         return both.where(~F.col("_was").eqNullSafe(now)).select(

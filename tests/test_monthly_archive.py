@@ -80,3 +80,14 @@ def test_changes_add_up_to_a_full_rebuild(spark, data_root, name):
     rows, files = spark_rows(changes), sorted(os.listdir(f"{store}/changes"))
     assert spark_rows(national_weather_changes(spark, folder, store)) == rows
     assert sorted(os.listdir(f"{store}/changes")) == files
+
+
+def test_changes_broadcast_no_month(spark, small, capsys):
+    """A month on disk looks small enough to broadcast, but is many times larger in memory."""
+    archive = MonthlyArchive(spark, tempfile.mkdtemp(prefix="months-"))
+    archive.merge(read_table(spark, small, "weather_archive"))
+    rows = payload_archive_rows(read_table(spark, small, "weather_payloads"), read_table(spark, small, "weather_sites"))
+    archive.merge(rows, dt.date(2026, 1, 4))
+    archive.changes(dt.date(2026, 1, 4)).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
