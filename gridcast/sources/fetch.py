@@ -37,6 +37,9 @@ WEATHER_VARIABLES = {
 }
 PANEL_TILT_DEG = 35
 
+# Requests whose answers a task holds at a time before it hands them on.
+REQUESTS_HELD = 64
+
 
 @dataclass(frozen=True)
 class FetchPolicy:
@@ -163,7 +166,7 @@ def fetch_outcomes(requests: DataFrame, ask: Callable[[dict, int], tuple[int | N
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wait = pacer(per_second / connections)
-        for batch in batches:
+        for batch in (b.slice(at, REQUESTS_HELD) for b in batches for at in range(0, b.num_rows, REQUESTS_HELD)):
             found = []
             for request in batch.to_pylist():
                 for attempt in range(1, attempts + 1):

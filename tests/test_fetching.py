@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pyarrow as pa
+
 from gridcast.plans.fetching import REQUEST, recorded_answers, replay, site_requests
 from gridcast.sources.fetch import fetch_outcomes, pacer
 
@@ -44,3 +46,20 @@ def test_pacer_spreads_calls_evenly():
     now[0] = 10.0
     wait()
     assert len(waited) == 4
+
+
+def test_answers_are_handed_on_in_small_batches(spark):
+    class Requests:
+        """Stands in for a table of requests and gives back the function that a task runs."""
+        sparkSession, dtypes = spark, [("site_id", "bigint")]
+
+        def repartition(self, connections):
+            return self
+
+        def mapInArrow(self, fetch, schema):
+            return fetch
+
+    fetch = fetch_outcomes(Requests(), lambda request, attempt: (200, "made up"), ["site_id"], per_second=1e9)
+    batches = list(fetch(iter([pa.RecordBatch.from_pydict({"site_id": list(range(1_000))})])))
+    assert [i for b in batches for i in b.column(0).to_pylist()] == list(range(1_000))
+    assert max(b.num_rows for b in batches) <= 64
