@@ -16,7 +16,7 @@ from gridcast.operators.rollup import (attach_region, attach_weights, national_r
                                        region_hourly_means, weighted_features)
 from gridcast.session import scratch_path
 from gridcast.sources.schemas import WEATHER_ARCHIVE
-from gridcast.sources.tables import read_table, with_nan_as_null
+from gridcast.sources.tables import read_archive_by_hour, read_table, with_nan_as_null
 from gridcast.sources.weather_payloads import (classify_weather_payloads, explode_weather,
                                                hub_height_wind, weather_rejects)
 from gridcast.streaming.monthly_archive import MonthlyArchive
@@ -45,7 +45,7 @@ def build_archive_snapshot(archive: DataFrame) -> DataFrame:
 
 def archive_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Current state of the appended site archive, newest fetch winning."""
-    return build_archive_snapshot(read_table(spark, folder, "weather_archive"))
+    return build_archive_snapshot(read_archive_by_hour(spark, folder))
 
 
 # --- region level ----------------------------------------------------------------

@@ -87,9 +87,9 @@ def archive_refresh(spark: SparkSession, folder: str, output: str | None = None,
     returned. Running again with the same ``output`` writes only months with new rows.
     """
     from gridcast.session import scratch_path
-    from gridcast.sources.tables import read_table
+    from gridcast.sources.tables import read_archive_by_hour, read_table
     output = output or scratch_path(spark, "archive-version")
     rejects_output = rejects_output or scratch_path(spark, "archive-rejects")
-    return refresh_archive(spark, read_table(spark, folder, "weather_archive"),
+    return refresh_archive(spark, read_archive_by_hour(spark, folder),
                            read_table(spark, folder, "weather_payloads"),
                            read_table(spark, folder, "weather_sites"), output, rejects_output)

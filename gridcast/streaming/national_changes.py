@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gridcast.plans.weather import build_national_history
 from gridcast.session import materialize, scratch_path
-from gridcast.sources.tables import _exists, read_table
+from gridcast.sources.tables import _exists, read_archive_by_hour, read_table
 from gridcast.sources.weather_payloads import classify_weather_payloads, weather_rejects
 from gridcast.streaming.archive_refresh import payload_archive_rows
 from gridcast.streaming.monthly_archive import MonthlyArchive
@@ -51,7 +51,7 @@ def national_weather_changes(spark: SparkSession, folder: str, store: str | None
     changes, rejects = f"{store}/changes", f"{store}/rejects"
     merged = archive.merged_days()
     if not merged:
-        archive.merge(read_table(spark, folder, "weather_archive"))
+        archive.merge(read_archive_by_hour(spark, folder))
     reported = ({r[0] for r in spark.read.parquet(changes).select("refresh_date").distinct().collect()}
                 if _exists(spark, changes) else set())
     day = F.to_date("fetched_at")
