@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcast.operators.quality import duplicate_counts, missing_runs, span_report
-from gridcast.sources.tables import read_table
+from gridcast.sources.tables import read_archive_by_hour, read_table
 
 DRIFT_LIMIT_DEG = 0.11
 MISSING_COORDINATE = -999.0
@@ -66,7 +66,7 @@ def backfill_plan(spark: SparkSession, folder: str, as_of=None, days: int = 400)
 
 def archive_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per site: repeated stored hours and rows a keep-newest dedup removes."""
-    counts = duplicate_counts(read_table(spark, folder, "weather_archive"), ["site_id"])
+    counts = duplicate_counts(read_archive_by_hour(spark, folder), ["site_id"])
     return counts.withColumn("has_duplicates", F.col("n_removed") > 0)
 
 

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 import tempfile
 
+from gridcast.plans.audits import archive_duplicate_report
+from gridcast.plans.weather import archive_snapshot
 from gridcast.plans.features import build_feature_table, per_zone, prepare_model_table
 from gridcast.plans.weather import national_weather_forecast
 from helpers import spark_rows
@@ -28,3 +31,11 @@ def test_a_reading_off_the_hour_removes_no_other(spark):
     series = spark.createDataFrame([(t, 1.0) for t in times], "ts timestamp, gti double")
     zones = spark.createDataFrame([("A",), ("B",)], "zone string")
     assert per_zone(series, zones).count() == 2 * 23
+
+
+def test_archive_partitions_grow_with_the_table(spark, small, monkeypatch, capsys):
+    monkeypatch.setattr("gridcast.sources.tables.STORED_BYTES", 1_000)
+    for job in (archive_snapshot, archive_duplicate_report):
+        job(spark, small).explain()
+        partitions = re.search(r"hashpartitioning\(site_id\S*, ts\S*, (\d+)\), REPARTITION_BY_NUM", capsys.readouterr().out)
+        assert int(partitions[1]) > 20
