@@ -9,7 +9,7 @@ from gridcast.plans.weather import build_national_forecast, build_national_histo
 from gridcast.sources.schemas import WEATHER_ARCHIVE, WEATHER_PAYLOADS
 from gridcast.sources.weather_payloads import classify_weather_payloads, explode_weather
 from gridcast.streaming.archive_refresh import merge_archive, payload_archive_rows
-from gridcast.streaming.logs import append_batch, read_log, run_stream
+from gridcast.streaming.logs import append_batch, arriving_files, read_log, run_stream
 from pyspark.sql.types import (DoubleType, IntegerType, LongType, StructField, StructType,
                                TimestampType)
 
@@ -26,9 +26,12 @@ FORECAST_ROWS = StructType([StructField(n, t) for n, t in [
 
 
 def stream_weather_refresh(spark: SparkSession, landing: str, sites: DataFrame, history_log: str,
-                           forecast_log: str, checkpoint: str, max_files: int = 1,
+                           forecast_log: str, checkpoint: str, max_files: int | None = 1,
                            available_now: bool = True):
-    """Stream weather payload files: history rows to one log, forecast rows to another."""
+    """Stream weather payload files: history rows to one log, forecast rows to another.
+
+    ``max_files`` files make a batch, or with None all that have arrived.
+    """
     sites = sites.select("site_id", "region", "lat", "lon")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -37,9 +40,7 @@ def stream_weather_refresh(spark: SparkSession, landing: str, sites: DataFrame,
             batch.where(F.col("endpoint") == "forecast")), "forecast")
         append_batch(forecast.select(*FORECAST_ROWS.fieldNames()), forecast_log, batch_id)
 
-    reader = (spark.readStream.schema(WEATHER_PAYLOADS)
-              .option("maxFilesPerTrigger", max_files).parquet(landing))
-    return run_stream(reader, handle, checkpoint, available_now)
+    return run_stream(arriving_files(spark, WEATHER_PAYLOADS, landing, max_files), handle, checkpoint, available_now)
 
 
 def current_national_series(spark: SparkSession, archive: DataFrame, sites: DataFrame,

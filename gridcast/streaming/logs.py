@@ -7,6 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
+def arriving_files(spark: SparkSession, schema: StructType, landing: str, max_files: int | None) -> DataFrame:
+    """Stream of the Parquet files in ``landing``: ``max_files`` a batch, or with None all that have arrived."""
+    reader = spark.readStream.schema(schema)
+    return (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).parquet(landing)
+
+
 def append_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Append one micro-batch's rows to the log at ``path``, tagged with its id.
 

@@ -10,7 +10,7 @@ from gridcast.operators.resample import hourly_mean, latest_values
 from gridcast.sources.market_payloads import (classify_market_payloads, market_rejects, price_points,
                                               resolve_areas)
 from gridcast.sources.schemas import MARKET_PAYLOADS
-from gridcast.streaming.logs import append_batch, read_log, run_stream
+from gridcast.streaming.logs import append_batch, arriving_files, read_log, run_stream
 
 POINTS = StructType([StructField("zone", StringType()), StructField("instant", TimestampType()),
                      StructField("price", DoubleType()), StructField("fetched_at", TimestampType()),
@@ -27,18 +27,19 @@ def batch_points(payloads: DataFrame, areas: DataFrame) -> DataFrame:
 
 
 def stream_prices(spark: SparkSession, landing: str, areas: DataFrame, points_path: str,
-                  rejects_path: str, checkpoint: str, max_files: int = 1,
+                  rejects_path: str, checkpoint: str, max_files: int | None = 1,
                   available_now: bool = True):
-    """Stream market payload files from ``landing`` into a price-point log."""
+    """Stream market payload files from ``landing`` into a price-point log.
+
+    ``max_files`` files make a batch, or with None all that have arrived.
+    """
     areas = areas.select("area_code", "kind")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         append_batch(batch_points(batch, areas), points_path, batch_id)
         append_batch(market_rejects(classify_market_payloads(batch)), rejects_path, batch_id)
 
-    reader = (spark.readStream.schema(MARKET_PAYLOADS)
-              .option("maxFilesPerTrigger", max_files).parquet(landing))
-    return run_stream(reader, handle, checkpoint, available_now)
+    return run_stream(arriving_files(spark, MARKET_PAYLOADS, landing, max_files), handle, checkpoint, available_now)
 
 
 def current_prices(spark: SparkSession, points_path: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
@@ -14,7 +15,7 @@ from gridcast.plans.influence import site_influence
 from gridcast.plans.normals import LEVELS, normals, weather_normals
 from gridcast.plans.weather import archive_snapshot, decode_forecast_payloads, national_weather_history
 from gridcast.sources.tables import read_table
-from gridcast.streaming.forecast_revisions import forecast_revisions, stream_forecast_revisions
+from gridcast.streaming.forecast_revisions import forecast_revisions, revise, stream_forecast_revisions
 from helpers import spark_rows
 from test_streaming import _days, _land
 
@@ -87,3 +88,27 @@ def test_revisions_after_a_restart(spark, data_root, name, files):
     rejected = spark.read.parquet(f"{run}/rejects")
     assert rejected.where("reason is null").count() == 0 < rejected.count()
     assert len(spark_rows(rejected)) <= payloads.where("endpoint = 'forecast'").count()
+
+
+def test_one_call_revises_many_sites():
+    def refresh(at, fetch_id, values):
+        """Both sites forecast noon and 13:00 of 2 January; the measures are the same number."""
+        rows = [(site, at, fetch_id + site, pos, pd.Timestamp(f"2026-01-02 {12 + pos}:00").value // 1000, *[v] * 4)
+                for site in (1, 2) for pos, v in enumerate(values[site])]
+        return pd.DataFrame(rows, columns=["site_id", "fetched_at", "fetch_id", "pos", "ts", *MEASURES]).astype({"fetched_at": "datetime64[ns]"})
+
+    state = SimpleNamespace(hasTimedOut=False, exists=False, getCurrentWatermarkMs=lambda: 0, setTimeoutTimestamp=lambda ms: None)
+    state.update = lambda new: vars(state).update(exists=True, get=new)
+    first = refresh("2026-01-01 03:00", 10, {1: [1.0, None], 2: [5.0, 6.0]})
+    second = refresh("2026-01-01 09:00", 20, {1: [2.0, 3.0], 2: [None, 8.0]})
+    third = refresh("2026-01-02 12:30", 30, {1: [None, 4.0], 2: [None, 9.0]})
+
+    def pairs(*frames):
+        found = pd.concat(revise((0,), iter(frames), state))
+        return sorted(zip(found["site_id"], found["gti_before"], found["gti_after"]))
+
+    assert pairs(second, first, first) == [(1, 1.0, 2.0), (2, 6.0, 8.0)]
+    assert pairs(second, third) == [(1, 3.0, 4.0), (2, 8.0, 9.0)]
+    assert not list(revise((0,), iter([third]), state))
+    held = np.frombuffer(state.get[1], "i8").reshape(2, -1)[:, 1]
+    assert set(held) == {pd.Timestamp("2026-01-02 13:00").value // 1000}
