@@ -100,3 +100,15 @@ def test_weather_stream_restart_keeps_history_over_forecast(spark, small):
     assert spark_rows(streamed) == spark_rows(batch)
     history_hours = history.select("ts")
     assert (streamed.join(history_hours, "ts").where(F.col("source") != "history").count() == 0)
+
+
+def test_all_arrived_weather_files_make_one_batch(spark, small):
+    from gridcast.streaming.history_override import stream_weather_refresh
+    run = tempfile.mkdtemp(prefix="weather-batch-")
+    payloads = read_table(spark, small, "weather_payloads")
+    _land(payloads, f"{run}/landing", _days(payloads))
+    stream_weather_refresh(spark, f"{run}/landing/*", read_table(spark, small, "weather_sites"),
+                           f"{run}/history", f"{run}/forecast", f"{run}/checkpoint", max_files=None)
+    forecast = spark.read.parquet(f"{run}/forecast")
+    assert [r["stream_batch"] for r in forecast.select("stream_batch").distinct().collect()] == [0]
+    assert forecast.select("fetch_id", "pos").distinct().count() == weather.decode_forecast_payloads(spark, small).count()
