@@ -30,9 +30,13 @@ def payload_archive_rows(payloads: DataFrame, sites: DataFrame) -> DataFrame:
 def merge_archive(archive: DataFrame, new_rows: DataFrame) -> DataFrame:
     """Archive plus new rows, one row per (site_id, ts) keeping the latest
     api_call_ts, then highest batch_id. Old rows are never evicted, and merging
-    rows already merged changes nothing."""
+    rows already merged changes nothing.
+
+    All rows of an hour come into one partition, so one shuffle serves this
+    ranking and any means per hour that follow. Rows are sorted only after it.
+    """
     return build_archive_snapshot(archive.select(*ARCHIVE_COLUMNS)
-                                  .unionByName(new_rows.select(*ARCHIVE_COLUMNS)))
+                                  .unionByName(new_rows.select(*ARCHIVE_COLUMNS)).repartition("ts"))
 
 
 def refresh_archive(spark: SparkSession, archive: DataFrame, payloads: DataFrame,

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcast.plans.weather import build_national_forecast, build_national_history, build_stitched
+from gridcast.session import materialize
 from gridcast.sources.schemas import WEATHER_ARCHIVE, WEATHER_PAYLOADS
 from gridcast.sources.weather_payloads import classify_weather_payloads, explode_weather
 from gridcast.streaming.archive_refresh import merge_archive, payload_archive_rows
@@ -49,9 +50,11 @@ def current_national_series(spark: SparkSession, archive: DataFrame, sites: Data
 
     History is the archive merged with all logged history rows; every hour
     that has observed history carries the history row, whichever arrived
-    first, and other hours carry the latest forecast.
+    first, and other hours carry the latest forecast. The history is computed
+    at once, so that only forecasts for the other hours have to be ranked.
     """
     archive_now = merge_archive(archive, read_log(spark, history_log, WEATHER_ARCHIVE))
-    history = build_national_history(archive_now, sites, weights)
-    forecast = build_national_forecast(read_log(spark, forecast_log, FORECAST_ROWS), sites, weights)
+    history = materialize(build_national_history(archive_now, sites, weights))
+    ahead = read_log(spark, forecast_log, FORECAST_ROWS).join(F.broadcast(history.select("ts")), "ts", "left_anti")
+    forecast = build_national_forecast(ahead.repartition("site_id", "ts"), sites, weights)
     return build_stitched(history, forecast).select(*OUTPUT_COLUMNS)

@@ -112,3 +112,20 @@ def test_all_arrived_weather_files_make_one_batch(spark, small):
     forecast = spark.read.parquet(f"{run}/forecast")
     assert [r["stream_batch"] for r in forecast.select("stream_batch").distinct().collect()] == [0]
     assert forecast.select("fetch_id", "pos").distinct().count() == weather.decode_forecast_payloads(spark, small).count()
+
+
+def test_hours_are_shuffled_once_and_forecasts_ranked_only_without_history(spark, small):
+    from gridcast.streaming.history_override import current_national_series, stream_weather_refresh
+    run = tempfile.mkdtemp(prefix="weather-plan-")
+    payloads, sites, weights, archive = (read_table(spark, small, t) for t in (
+        "weather_payloads", "weather_sites", "region_weights", "weather_archive"))
+    merged = refresh.merge_archive(archive, refresh.payload_archive_rows(payloads, sites))
+    means = weather.build_national_history(merged, sites, weights)
+    plan = means._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(ts") == plan.count("Exchange hashpartitioning(") == 1
+
+    _land(payloads, f"{run}/landing", _days(payloads))
+    stream_weather_refresh(spark, f"{run}/landing/*", sites, f"{run}/history", f"{run}/forecast", f"{run}/checkpoint", max_files=None)
+    series = current_national_series(spark, archive, sites, weights, f"{run}/history", f"{run}/forecast")
+    plan = series._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.rindex("Window ") < plan.index("LeftAnti")
